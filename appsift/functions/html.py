@@ -12,9 +12,11 @@ Markup-free text takes a native fast path; only rows that contain ``<`` or
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -27,6 +29,10 @@ P_CLOSERS = frozenset(
 
 _LEADING_SPACE = " \t\n\r\f"
 
+# Ship this module's code with the UDF, so Python workers need no install of
+# the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class _TextCollector(HTMLParser):
     def __init__(self) -> None:

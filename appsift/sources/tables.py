@@ -38,7 +38,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     lost executor never takes state with it.  The setting must name storage
     every node can reach; there is no machine-local fallback.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return os.path.join(base, *parts)
@@ -49,3 +49,64 @@ def write_batch(df: DataFrame, folder: str, batch_id: str) -> str:
     path = os.path.join(folder, f"batch={batch_id}")
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return path
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, taken from ``spark.checkpoint.dir``.
+
+    Only a local-mode session with no setting gets a scratch folder of its
+    own (there the local disk is the whole cluster); a cluster session must
+    name shared storage.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        import tempfile
+        configured = tempfile.mkdtemp(prefix="appsift-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job, under the shared checkpoint folder."""
+    import uuid
+    ensure_checkpoint_dir(spark)
+    return work_dir(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+class StateTables:
+    """The given tables plus what jobs appended to them, batch by batch.
+
+    ``read(name)`` is the base table unioned with every appended batch under
+    ``state_dir/name``; ``append(name, df, batch)`` writes one batch,
+    replacing an earlier write of the same batch, so a replayed job never
+    appends twice.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, state_dir: str):
+        self.spark = spark
+        self.base_dir = base_dir
+        self.state_dir = state_dir
+
+    def read(self, name: str) -> DataFrame:
+        base = read_table(self.spark, self.base_dir, name)
+        folder = os.path.join(self.state_dir, name)
+        if os.path.isdir(folder) and any(p.startswith("batch=") for p in os.listdir(folder)):
+            added = self.spark.read.schema(base.schema).parquet(folder).select(*base.columns)
+            return base.unionByName(added)
+        return base
+
+    def append(self, name: str, df: DataFrame, batch: str) -> str:
+        return write_batch(df, os.path.join(self.state_dir, name), batch)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a derived table (replacing it) and return it read back."""
+        path = os.path.join(self.state_dir, name)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        return self.spark.read.parquet(path)
