@@ -300,7 +300,16 @@ _ROW_TYPE = ("array<struct<purpose_pos:int,purpose:string,cat_pos:int,category:s
 
 
 def response_summaries(responses: DataFrame) -> DataFrame:
-    """One narrow row per distinct Apple API response.
+    """One narrow row per distinct Apple API response (see ``summarize_responses``).
+
+    Bodies are summarised before copies are collapsed, so only the narrow
+    summaries are shuffled.
+    """
+    return summarize_responses(responses).dropDuplicates(["response_id"])
+
+
+def summarize_responses(responses: DataFrame) -> DataFrame:
+    """A narrow row per Apple API response row.
 
     ``good`` means status 200, valid JSON and every quoted number valid;
     ``found`` lists the distinct app IDs the body answers for (lookup
@@ -325,7 +334,6 @@ def response_summaries(responses: DataFrame) -> DataFrame:
     return (
         df.select("response_id", "kind", "request_id", "fetched_at", "http_status",
                   requested.alias("requested"), found.alias("found"), good.alias("good"))
-        .dropDuplicates(["response_id"])
     )
 
 

@@ -83,10 +83,13 @@ def paid_requests(captures: DataFrame) -> DataFrame:
     ).select("request_id", "_r.*")
 
 
-def country_states(captures: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per (request_id, country): whether the foreign capture says available, unavailable or failed."""
-    ok = classify_responses(responses).filter(F.col("status") == "ok").select("response_id")
-    price_caps = captures.filter(F.col("kind") == "play_price").join(ok, "response_id", "left_semi")
+def country_states(captures: DataFrame) -> DataFrame:
+    """Per (request_id, country): whether the foreign capture says available, unavailable or failed.
+
+    Captures only come from responses whose body is well formed, so every
+    one of them is an ``ok`` response.
+    """
+    price_caps = captures.filter(F.col("kind") == "play_price")
     state = (
         F.when(~F.col("found"), F.lit("unavailable"))
         .when(F.col("error"), F.lit("failed"))
@@ -108,9 +111,13 @@ def country_prices(responses: DataFrame) -> DataFrame:
 
     A request with any foreign capture missing or failed gives no rows.
     """
-    caps = capture_rows(responses)
+    return country_prices_from(capture_rows(responses))
+
+
+def country_prices_from(caps: DataFrame) -> DataFrame:
+    """``country_prices`` over capture rows (see ``capture_rows``)."""
     reqs = paid_requests(caps)
-    states = country_states(caps, responses).filter(F.col("country").isin(*PRICE_COUNTRIES))
+    states = country_states(caps).filter(F.col("country").isin(*PRICE_COUNTRIES))
     available = F.col("state") == "available"
     per_request = states.groupBy("request_id").agg(
         F.count_if(F.col("state") != "failed").alias("_good"),

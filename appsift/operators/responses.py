@@ -180,9 +180,8 @@ def quarantine_reason(kind: Column, http_status: Column, body: Column, envelope_
     )
 
 
-def quarantine_responses(responses: DataFrame) -> DataFrame:
-    """Unusable responses with the first reason that holds; usable ones give no row."""
-    df = distinct_responses(responses, columns=["kind", "http_status", "body", "fetched_at"])
+def quarantine_rows(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` (responses, any copies already removed) that are unusable, with their reason."""
     play = F.col("kind").isin(*PLAY_KINDS)
     body_v = play_body_value(F.col("body"))
     not_ok = ~play_body_ok(body_v)
@@ -197,6 +196,11 @@ def quarantine_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_responses(responses: DataFrame) -> DataFrame:
+    """Unusable responses with the first reason that holds; usable ones give no row."""
+    return quarantine_rows(distinct_responses(responses, columns=["kind", "http_status", "body", "fetched_at"]))
+
+
 def _keep_entry(e: Column) -> Column:
     items = J.as_array(e)
     return F.coalesce(

@@ -44,6 +44,22 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
+def list_dir(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` on any Hadoop file system (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(path))
+
+
+def batch_paths(spark: SparkSession, folder: str, exclude: str | None = None) -> list[str]:
+    """Paths of the ``batch=<id>`` partitions of a state table, optionally leaving one batch out."""
+    names = [n for n in list_dir(spark, folder) if n.startswith("batch=") and n != exclude]
+    return [folder.rstrip("/") + "/" + n for n in names]
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: str) -> str:
     """Write ``df`` as the ``batch=<id>`` partition of a state table, replacing only that batch."""
     path = os.path.join(folder, f"batch={batch_id}")
@@ -94,13 +110,26 @@ class StateTables:
         self.base_dir = base_dir
         self.state_dir = state_dir
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, before: str | None = None) -> DataFrame:
+        """Base rows plus appended batches (only batches other than ``before``, if given).
+
+        A replayed batch passes its own id as ``before`` so it never sees its
+        earlier, partial output.
+        """
         base = read_table(self.spark, self.base_dir, name)
+        added = self.appended(name, base.schema, before)
+        return base if added is None else base.unionByName(added.select(*base.columns))
+
+    def appended(self, name: str, schema=None, before: str | None = None) -> DataFrame | None:
+        """Every appended batch of a table (but ``before``), or None when there is none."""
         folder = os.path.join(self.state_dir, name)
-        if os.path.isdir(folder) and any(p.startswith("batch=") for p in os.listdir(folder)):
-            added = self.spark.read.schema(base.schema).parquet(folder).select(*base.columns)
-            return base.unionByName(added)
-        return base
+        paths = batch_paths(self.spark, folder, exclude=f"batch={before}")
+        if not paths:
+            return None
+        reader = self.spark.read.option("basePath", folder)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
 
     def append(self, name: str, df: DataFrame, batch: str) -> str:
         return write_batch(df, os.path.join(self.state_dir, name), batch)
