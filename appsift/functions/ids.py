@@ -14,7 +14,7 @@ PLAY_ID_PATTERN = r"^[a-z][a-z0-9_]*(\.[a-z][a-z0-9_]*)+\z"
 SIGNED_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Unicode white space at either end of a line (spaces, tabs, CR, NBSP ...).
-_EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+\z"
+_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+\z"
 
 
 def is_valid_play_id(app_id: Column) -> Column:

@@ -53,3 +53,74 @@ def apple_scrape_round(spark: SparkSession, tables_dir: str, run_dir: str | None
     state.append("apple_ids", settled.filter(F.col("outcome") != "pending").select("app_id")
                  .join(known, "app_id", "left_anti"), batch)
     return settled
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names).
+
+_QUOTED_OK = ("(json_type({x}) = 'VARCHAR' AND regexp_full_match({x} ->> '$', '[+-]?[0-9]+') "
+              "AND TRY_CAST(ltrim({x} ->> '$', '+') AS BIGINT) IS NOT NULL)")
+
+_BODIES = """
+b AS (SELECT DISTINCT ON (response_id) response_id, kind, request_id, app_ids, http_status, body FROM responses
+      WHERE kind IN ('apple_lookup', 'apple_privacy')),
+q AS (SELECT *, CASE WHEN kind = 'apple_lookup' THEN
+          flatten(list_transform(json_extract(body, '$.results[*]'), lambda r: list_concat(
+              coalesce(json_extract(r, '$.genreIds[*]'), []),
+              CASE WHEN json_extract(r, '$.fileSizeBytes') IS NULL THEN [] ELSE [json_extract(r, '$.fileSizeBytes')] END)))
+        ELSE json_extract(body, '$.data[*].id') END AS vals
+      FROM b WHERE http_status = 200 AND coalesce(json_valid(body), false))"""
+
+QUOTED_NUMBERS_SQL = f"""
+WITH {_BODIES}
+SELECT response_id, kind, CAST(len(vals) AS BIGINT) AS n_quoted,
+       list_transform(list_filter(vals, lambda x: NOT {_QUOTED_OK.format(x='x')}), lambda x: x ->> '$') AS bad_values,
+       coalesce(list_bool_and(list_transform(vals, lambda x: {_QUOTED_OK.format(x='x')})), true) AS ok
+FROM q
+"""
+
+_ITEMS = """
+l AS (SELECT DISTINCT ON (response_id) response_id, body FROM responses
+      WHERE kind = 'apple_lookup' AND http_status = 200 AND coalesce(json_valid(body), false)),
+r AS (SELECT response_id, json_extract(body, '$.results[*]') AS items FROM l),
+i AS (SELECT response_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS pos, unnest(items) AS item FROM r)"""
+
+BEST_ICON_SQL = f"""
+WITH {_ITEMS}
+SELECT response_id, pos, TRY_CAST(item ->> '$.trackId' AS BIGINT) AS app_id,
+       coalesce(nullif(item ->> '$.artworkUrl512', ''), nullif(item ->> '$.artworkUrl100', ''),
+                nullif(item ->> '$.artworkUrl60', ''), '') AS icon
+FROM i
+"""
+
+LAST_RESULT_PER_APP_SQL = f"""
+WITH {_ITEMS}
+SELECT response_id, TRY_CAST(item ->> '$.trackId' AS BIGINT) AS app_id, CAST(max(pos) AS INTEGER) AS pos,
+       CAST(count(*) AS INTEGER) AS occurrences
+FROM i WHERE item ->> '$.trackId' IS NOT NULL GROUP BY ALL
+"""
+
+_REQUESTS = f"""
+WITH {_BODIES},
+s AS (SELECT b.response_id, b.kind, b.request_id, b.app_ids,
+             coalesce(q.response_id IS NOT NULL AND list_bool_and(list_transform(q.vals, lambda x: {_QUOTED_OK.format(x='x')})),
+                      q.response_id IS NOT NULL) AS good,
+             CASE WHEN b.kind = 'apple_lookup'
+                  THEN list_transform(json_extract(b.body, '$.results[*].trackId'), lambda x: TRY_CAST(x AS BIGINT))
+                  ELSE list_transform(json_extract_string(b.body, '$.data[*].id'), lambda x: TRY_CAST(ltrim(x, '+') AS BIGINT))
+             END AS found
+      FROM b LEFT JOIN q ON b.response_id = q.response_id),
+p AS (SELECT l.request_id, l.app_ids, l.found AS lf, v.found AS pf FROM s l JOIN s v
+      ON l.request_id = v.request_id AND l.kind = 'apple_lookup' AND v.kind = 'apple_privacy' WHERE l.good AND v.good),
+x AS (SELECT DISTINCT request_id, TRY_CAST(unnest(app_ids) AS BIGINT) AS app_id, lf, pf FROM p)"""
+
+ASSEMBLE_APPLE_APPS_SQL = f"""
+{_REQUESTS}
+SELECT request_id, app_id FROM x WHERE list_contains(lf, app_id) AND list_contains(pf, app_id)
+"""
+
+APPLE_NOT_FOUND_SQL = f"""
+{_REQUESTS}
+SELECT request_id, app_id, CASE WHEN NOT list_contains(lf, app_id) AND NOT list_contains(pf, app_id) THEN 'both'
+                                WHEN NOT list_contains(lf, app_id) THEN 'lookup' ELSE 'privacy' END AS missing_from
+FROM x WHERE NOT (list_contains(lf, app_id) AND list_contains(pf, app_id))
+"""

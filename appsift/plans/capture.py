@@ -34,3 +34,25 @@ def quarantine_responses(spark: SparkSession, tables_dir: str, run_dir: str | No
 def route_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sort every capture attempt into scraped, not_found, retry or fatal."""
     return S.route_outcomes(responses(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names).
+
+CLASSIFY_RESPONSES_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (response_id) response_id, kind, http_status, body FROM responses),
+p AS (SELECT *, substr(body, 7) AS rest,
+             starts_with(body, ')]}''' || chr(10) || chr(10)) AS prefixed FROM d)
+SELECT response_id, kind, CASE
+  WHEN http_status IS NULL THEN 'network_error'
+  WHEN kind IN ('play_app', 'play_price') THEN CASE
+    WHEN starts_with(body, '<!DOCTYPE html') THEN 'rate_limited'
+    WHEN prefixed AND coalesce(json_valid(rest), false) AND json_type(rest) = 'ARRAY'
+         AND coalesce(list_bool_and(list_transform(json_extract(rest, '$[*]'), lambda e: json_type(e) = 'ARRAY')), true)
+      THEN 'ok'
+    ELSE 'invalid' END
+  WHEN kind IN ('apple_lookup', 'apple_privacy') THEN CASE
+    WHEN http_status = 200 THEN 'ok' WHEN http_status = 429 THEN 'rate_limited' ELSE 'invalid' END
+  WHEN kind = 'apple_genre' AND http_status = 200 THEN 'ok'
+  ELSE 'invalid' END AS status
+FROM p
+"""

@@ -49,3 +49,27 @@ def play_prices_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     set_aside.groupBy("rule").agg(F.count("*").alias("rows")).write.mode("overwrite").parquet(
         os.path.join(out, "set_aside_by_rule"))
     return spark.read.schema(exported.schema).parquet(dataset)
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names).
+
+PAID_APPS_SQL = """
+WITH f AS (SELECT app_id, arg_min(data, scraped_when) AS data FROM play_documents GROUP BY app_id),
+x AS (SELECT app_id, TRY_CAST(json_extract_string(data, '$.price') AS DOUBLE) AS price,
+             TRY_CAST(json_extract_string(data, '$.original_price') AS DOUBLE) AS original_price,
+             json_extract_string(data, '$.currency') AS currency FROM f)
+SELECT * FROM x WHERE price > 0 OR coalesce(original_price, 0) > 0
+"""
+
+PRICE_REQUESTS_SQL = f"""
+SELECT app_id, unnest({PR.PRICE_COUNTRIES!r}) AS country FROM ({PAID_APPS_SQL})
+"""
+
+PLAY_PRICES_EXPORT_SQL = """
+WITH g AS (SELECT DISTINCT * FROM play_prices
+           WHERE scraped_when IS NOT NULL AND app_id IS NOT NULL AND country IS NOT NULL AND currency IS NOT NULL
+             AND price IS NOT NULL AND country = lower(country) AND price >= 0),
+w AS (SELECT *, row_number() OVER (PARTITION BY app_id, country ORDER BY scraped_when DESC, price DESC) AS rn FROM g)
+SELECT make_timestamp(scraped_when * 1000000) AS scraped_when, app_id, country, currency, price, original_price
+FROM w WHERE rn = 1
+"""

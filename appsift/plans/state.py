@@ -110,3 +110,140 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def settled_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.settled_conflicts(_t(spark, tables_dir, "play_documents"), _t(spark, tables_dir, "play_tombstones"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their own names).
+# Each states what its job returns, computed independently of the Spark code.
+
+PLAY_ID_RULE_SQL = r"regexp_full_match(lower({col}), '[a-z][a-z0-9_]*(\.[a-z][a-z0-9_]*)+')"
+TRIM_SQL = r"regexp_replace({col}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+
+VALID_ANDROID_IDS_SQL = f"SELECT app_id FROM play_ids WHERE {PLAY_ID_RULE_SQL.format(col='app_id')}"
+
+PLAY_PENDING_APPS_SQL = """
+SELECT DISTINCT app_id FROM play_ids
+WHERE app_id NOT IN (SELECT app_id FROM play_documents)
+  AND app_id NOT IN (SELECT app_id FROM play_tombstones)
+"""
+
+APPLE_PENDING_APPS_SQL = PLAY_PENDING_APPS_SQL.replace("play_", "apple_")
+
+PLAY_NEXT_BATCH_SQL = f"""
+SELECT app_id, CAST(row_number() OVER (ORDER BY app_id) AS INTEGER) AS rank
+FROM ({PLAY_PENDING_APPS_SQL}) ORDER BY app_id LIMIT {PLAY_BATCH}
+"""
+
+APPLE_NEXT_BATCH_SQL = f"""
+SELECT app_id, CAST(row_number() OVER (ORDER BY app_id) AS INTEGER) AS rank
+FROM ({APPLE_PENDING_APPS_SQL}) ORDER BY app_id LIMIT {APPLE_BATCH}
+"""
+
+APPLE_LOOKUP_BATCHES_SQL = f"""
+WITH r AS (SELECT app_id, (row_number() OVER (ORDER BY app_id) - 1) // {APPLE_IDS_PER_REQUEST} AS chunk
+           FROM ({APPLE_PENDING_APPS_SQL}))
+SELECT CAST(chunk AS BIGINT) AS chunk, list(app_id ORDER BY app_id) AS app_ids, CAST(count(*) AS INTEGER) AS n_ids,
+       array_to_string(list(app_id ORDER BY app_id), ',') AS ids_csv
+FROM r GROUP BY chunk
+"""
+
+CRAWL_PROGRESS_SQL = """
+WITH k AS (
+  SELECT 'play' AS store, app_id,
+         app_id NOT IN (SELECT app_id FROM play_documents) AND app_id NOT IN (SELECT app_id FROM play_tombstones) AS pending
+  FROM (SELECT DISTINCT app_id FROM play_ids)
+  UNION ALL
+  SELECT 'apple', CAST(app_id AS VARCHAR),
+         app_id NOT IN (SELECT app_id FROM apple_documents) AND app_id NOT IN (SELECT app_id FROM apple_tombstones)
+  FROM (SELECT DISTINCT app_id FROM apple_ids))
+SELECT store, count(*) AS total, count(*) FILTER (WHERE pending) AS remaining,
+       count(*) - count(*) FILTER (WHERE pending) AS done
+FROM k GROUP BY store
+"""
+
+REGISTER_IDS_SQL = """
+WITH seen AS (
+  SELECT app_id, min(src) AS src FROM (
+    SELECT app_id, 0 AS src FROM play_documents UNION ALL SELECT app_id, 1 FROM play_tombstones) GROUP BY app_id)
+SELECT app_id, CASE WHEN src = 0 THEN 'document' ELSE 'tombstone' END AS source
+FROM seen WHERE app_id NOT IN (SELECT app_id FROM play_ids)
+"""
+
+PLAY_ID_IMPORT_SQL = f"""
+WITH l AS (SELECT path, {TRIM_SQL.format(col='line')} AS app_id FROM id_lines WHERE store = 'play'),
+a AS (SELECT * FROM l WHERE {PLAY_ID_RULE_SQL.format(col='app_id')})
+SELECT app_id, count(*) AS accepted_lines, min(path) AS first_path
+FROM a WHERE app_id NOT IN (SELECT app_id FROM play_ids) GROUP BY app_id
+"""
+
+APPLE_ID_IMPORT_SQL = f"""
+WITH l AS (SELECT path, {TRIM_SQL.format(col='line')} AS t FROM id_lines WHERE store = 'apple'),
+p AS (SELECT path, CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN TRY_CAST(ltrim(t, '+') AS BIGINT) END AS app_id
+      FROM l),
+good AS (SELECT path FROM p GROUP BY path HAVING bool_and(app_id IS NOT NULL))
+SELECT app_id, min(path) AS first_path FROM p
+WHERE path IN (SELECT path FROM good) AND app_id NOT IN (SELECT app_id FROM apple_ids)
+GROUP BY app_id
+"""
+
+DISCOVER_SIMILAR_SQL = f"""
+WITH c AS (
+  SELECT app_id, 0 AS ref FROM play_documents
+  UNION ALL
+  SELECT unnest(json_extract_string(data, '$.similar[*].app_id')) AS app_id, 1 AS ref FROM play_documents)
+SELECT app_id, CAST(sum(ref) AS BIGINT) AS n_refs FROM c
+WHERE {PLAY_ID_RULE_SQL.format(col='app_id')} AND app_id NOT IN (SELECT app_id FROM play_ids)
+GROUP BY app_id
+"""
+
+SIMILAR_EDGES_SQL = """
+WITH f AS (SELECT app_id, arg_min(data, scraped_when) AS data FROM play_documents GROUP BY app_id),
+e AS (SELECT app_id, json_extract_string(data, '$.similar[*].app_id') AS ids FROM f)
+SELECT app_id, CAST(generate_subscripts(ids, 1) - 1 AS INTEGER) AS pos, unnest(ids) AS similar_id FROM e
+"""
+
+SIMILAR_CLOSURE_SQL = f"""
+WITH RECURSIVE
+seeds AS (SELECT DISTINCT app_id FROM (SELECT {TRIM_SQL.format(col='line')} AS app_id FROM id_lines
+                                       WHERE store = 'play') WHERE {PLAY_ID_RULE_SQL.format(col='app_id')}),
+edges AS (SELECT DISTINCT app_id AS src, dst FROM (
+            SELECT app_id, unnest(json_extract_string(data, '$.similar[*].app_id')) AS dst FROM play_documents)
+          WHERE {PLAY_ID_RULE_SQL.format(col='dst')}),
+walk(app_id, hops) USING KEY (app_id) AS (
+  SELECT app_id, 0 FROM seeds
+  UNION
+  SELECT e.dst, w.hops + 1 FROM walk w JOIN edges e ON e.src = w.app_id
+  WHERE e.dst NOT IN (SELECT app_id FROM recurring.walk))
+SELECT app_id, CAST(hops AS INTEGER) AS hops FROM walk
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH pk AS (SELECT *, coalesce(app_id, '') || '/' || coalesce(country, '') AS k FROM play_prices)
+SELECT DISTINCT * FROM (
+  SELECT 'play_prices' AS table_name, k AS row_key, 'not_null' AS rule FROM pk
+  WHERE scraped_when IS NULL OR app_id IS NULL OR country IS NULL OR currency IS NULL OR price IS NULL
+  UNION ALL SELECT 'play_prices', k, 'lower_country' FROM pk WHERE country <> lower(country)
+  UNION ALL SELECT 'play_prices', k, 'non_negative_price' FROM pk WHERE price < 0
+  UNION ALL SELECT 'play_ids', app_id, 'valid_id' FROM play_ids WHERE NOT {PLAY_ID_RULE_SQL.format(col='app_id')}
+  UNION ALL SELECT 'play_ids', app_id, 'unique' FROM play_ids GROUP BY app_id HAVING count(*) > 1
+  UNION ALL SELECT 'play_documents', app_id, 'unique' FROM play_documents GROUP BY app_id HAVING count(*) > 1
+  UNION ALL SELECT 'play_tombstones', app_id, 'unique' FROM play_tombstones GROUP BY app_id HAVING count(*) > 1
+  UNION ALL SELECT 'play_prices', k, 'unique' FROM pk GROUP BY app_id, country, k HAVING count(*) > 1
+  UNION ALL SELECT 'play_documents', app_id, 'foreign_key' FROM play_documents
+            WHERE app_id NOT IN (SELECT app_id FROM play_ids)
+  UNION ALL SELECT 'play_tombstones', app_id, 'foreign_key' FROM play_tombstones
+            WHERE app_id NOT IN (SELECT app_id FROM play_ids)
+  UNION ALL SELECT 'play_prices', k, 'foreign_key' FROM pk
+            WHERE app_id IS NOT NULL AND app_id NOT IN (SELECT app_id FROM play_ids))
+"""
+
+SETTLED_CONFLICTS_SQL = """
+WITH d AS (SELECT app_id, count(*) AS n, min(scraped_when) AS w FROM play_documents GROUP BY app_id),
+t AS (SELECT app_id, count(*) AS n, min(scraped_when) AS w FROM play_tombstones GROUP BY app_id),
+b AS (SELECT coalesce(d.app_id, t.app_id) AS app_id, coalesce(d.n, 0) AS nd, coalesce(t.n, 0) AS nt,
+             d.w AS dw, t.w AS tw FROM d FULL OUTER JOIN t ON d.app_id = t.app_id)
+SELECT app_id, CAST(nd AS BIGINT) AS n_documents, CAST(nt AS BIGINT) AS n_tombstones,
+       CASE WHEN dw IS NULL OR tw < dw THEN 'tombstone' ELSE 'document' END AS winner,
+       least(dw, tw) AS kept_scraped_when
+FROM b WHERE nd > 1 OR (nd > 0 AND nt > 0)
+"""
