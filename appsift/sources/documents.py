@@ -105,3 +105,67 @@ def read_apple_documents(documents: DataFrame) -> DataFrame:
                    epoch_to_ntz(F.col("_row_scraped_when"))).alias("scraped_when"),
         *[F.col(f"r.{n}") for n in names if n not in ("app_id", "scraped_when")],
     )
+
+
+# The exported Play columns, in order; the stored record's ``similar`` list
+# becomes the list of similar app IDs.
+PLAY_EXPORT_COLUMNS = [
+    "app_id", "scraped_when", "title", "description", "summary", "installs", "min_installs", "max_installs",
+    "score", "ratings", "reviews", "histogram", "price", "currency", "sale_end_time", "original_price",
+    "sale_text", "available", "in_app_purchases", "in_app_purchases_range", "min_api", "target_api",
+    "min_android_version", "developer", "developer_id", "developer_email", "developer_website",
+    "developer_address", "privacy_policy", "genre_id", "additional_genre_ids", "teacher_approved_age", "icon",
+    "header_image", "screenshots", "video", "video_image", "content_rating", "content_rating_description",
+    "ad_supported", "released", "updated", "version", "recent_changes", "recent_changes_time", "similar",
+    "permissions", "data_safety",
+]
+
+# The exported Apple columns, in order.
+APPLE_EXPORT_COLUMNS = [
+    "app_id", "scraped_when", "bundle_id", "title", "description", "icon", "genres", "genre_ids",
+    "primary_genre", "primary_genre_id", "content_rating", "content_advisories", "languages", "size",
+    "required_os_version", "released", "updated", "price", "currency", "developer_id", "developer",
+    "developer_url", "developer_website", "score", "reviews", "current_version_score", "current_version_reviews",
+    "screenshots", "supported_devices", "privacy_nutrition_labels",
+]
+
+_NTZ = ("sale_end_time", "released", "updated", "recent_changes_time")
+
+
+def play_export(documents: DataFrame, drop_without_similar: bool = False) -> DataFrame:
+    """The Play app dataset: one row per app (its earliest stored row), 48 typed columns.
+
+    Times become zone-less UTC timestamps and API levels 32-bit integers.
+    ``drop_without_similar`` leaves out apps whose similar list is empty.
+    """
+    typed = read_play_documents(documents)
+    first = typed.groupBy("app_id").agg(F.min_by(F.struct(*[c for c in typed.columns if c != "app_id"]),
+                                                 "scraped_when").alias("_r")).select("app_id", "_r.*")
+    cols = []
+    for c in PLAY_EXPORT_COLUMNS:
+        if c == "similar":
+            cols.append(F.transform("similar", lambda s: s["app_id"]).alias("similar"))
+        elif c in _NTZ:
+            cols.append(_utc_ntz(F.col(c)).alias(c))
+        elif c in ("min_api", "target_api"):
+            cols.append(F.col(c).cast("int").alias(c))
+        else:
+            cols.append(F.col(c))
+    out = first.select(*cols)
+    if drop_without_similar:
+        out = out.filter(F.size("similar") > 0)
+    return out
+
+
+def apple_export(documents: DataFrame) -> DataFrame:
+    """The Apple app dataset: one row per app (its earliest stored row), 30 typed columns."""
+    typed = read_apple_documents(documents)
+    first = typed.groupBy("app_id").agg(F.min_by(F.struct(*[c for c in typed.columns if c != "app_id"]),
+                                                 "scraped_when").alias("_r")).select("app_id", "_r.*")
+    return first.select(*[_utc_ntz(F.col(c)).alias(c) if c in ("released", "updated") else F.col(c)
+                          for c in APPLE_EXPORT_COLUMNS])
+
+
+def _utc_ntz(ts: Column) -> Column:
+    """An instant as the zone-less UTC wall time, whatever the session zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
