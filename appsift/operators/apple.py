@@ -345,9 +345,11 @@ def request_pairs(responses: DataFrame) -> DataFrame:
         "requested", F.col("found").alias("lookup_found"), F.col("good").alias("lookup_good"))
     pv = s.filter(F.col("kind") == "apple_privacy").select(
         "request_id", F.col("response_id").alias("privacy_id"), F.col("found").alias("privacy_found"),
-        F.col("good").alias("privacy_good"))
+        F.col("good").alias("privacy_good"), F.col("requested").alias("privacy_requested"))
+    # Either half names the requested IDs, so a request missing one half still lists them.
     return lk.join(pv, "request_id", "full_outer").withColumn(
-        "good", F.coalesce(F.col("lookup_good") & F.col("privacy_good"), F.lit(False)))
+        "good", F.coalesce(F.col("lookup_good") & F.col("privacy_good"), F.lit(False))).withColumn(
+        "requested", F.coalesce(F.col("requested"), F.col("privacy_requested"))).drop("privacy_requested")
 
 
 def request_outcomes(pairs: DataFrame) -> DataFrame:

@@ -164,7 +164,7 @@ def developer_id(url: Column) -> Column:
     decoded = F.try_url_decode(raw_id)
     numeric_form = url.rlike(r"^/store/apps/dev(\?[^#]*)?(#.*)?\z")
     return (
-        F.when(url.startswith(DEVELOPER_NAME_PREFIX) & ~after_prefix.contains("\n"), after_prefix)
+        F.when(url.startswith(DEVELOPER_NAME_PREFIX), after_prefix)
         .when(numeric_form & (F.coalesce(decoded, F.lit("")) != ""), decoded)
     )
 
@@ -281,8 +281,9 @@ def permission_pairs(v: Column) -> tuple[Column, Column]:
     def entry_pairs(e: Column) -> Column:
         items = J.as_array(e)
         grouped = F.transform(
-            J.map_path(e, "2.#.1"),
-            lambda p: F.struct(_string_or_empty(F.get(items, 0)).alias("group"), _string_or_empty(p).alias("permission")),
+            J.as_array(F.get(items, 2)),
+            lambda p: F.struct(_string_or_empty(F.get(items, 0)).alias("group"),
+                               _string_or_empty(F.get(J.as_array(p), 1)).alias("permission")),
         )
         return (
             F.when(F.size(items) == 4, F.coalesce(grouped, F.array().cast("array<struct<`group`:string,permission:string>>")))

@@ -62,8 +62,9 @@ def capture_rows(responses: DataFrame) -> DataFrame:
         F.when(found, p["price"]).alias("price"), F.when(found, p["original_price"]).alias("original_price"),
         F.when(found, p["currency"]).alias("currency"), F.when(found, f["available"]).alias("available"),
         F.when(found, title.value).alias("title"),
-        F.coalesce(found & (p["error"] | f["error"]), F.lit(False)).alias("error"),
-    )
+        F.coalesce(found & p["error"], F.lit(False)).alias("price_error"),
+        F.coalesce(found & f["error"], F.lit(False)).alias("flag_error"),
+    ).withColumn("error", F.col("price_error") | F.col("flag_error"))
     # A repeated slot overwrites the earlier one: keep the last slot-0 envelope per response.
     return (
         row.groupBy("response_id")
@@ -90,11 +91,13 @@ def country_states(captures: DataFrame) -> DataFrame:
     one of them is an ``ok`` response.
     """
     price_caps = captures.filter(F.col("kind") == "play_price")
+    # Found but not offered in the country means unavailable, even if a price
+    # field is malformed; anything unreadable otherwise fails the country.
     state = (
         F.when(~F.col("found"), F.lit("unavailable"))
-        .when(F.col("error"), F.lit("failed"))
+        .when(F.col("flag_error"), F.lit("failed"))
         .when(~F.col("available"), F.lit("unavailable"))
-        .when(F.col("currency").isNull(), F.lit("failed"))
+        .when(F.col("price_error") | F.col("currency").isNull(), F.lit("failed"))
         .otherwise(F.lit("available"))
     )
     per_capture = price_caps.select("request_id", "country", "response_id", state.alias("state"),
