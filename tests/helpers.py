@@ -51,3 +51,45 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark-only={only_a}\nsql-only={only_b}"
+
+
+RESPONSE_SCHEMA = ("response_id bigint, request_id string, kind string, app_ids array<string>, country string, "
+                   "language string, url string, http_status int, body string, fetched_at timestamp")
+
+PREFIX = ")]}'\n\n"
+
+
+def response(response_id, kind, body, app_ids=("com.example.a",), request_id="r1", country="us",
+             http_status=200, url="/x", fetched_at=None):
+    fetched_at = fetched_at or dt.datetime(2026, 3, 2, 0, 0, response_id % 60)
+    return (response_id, request_id, kind, list(app_ids), country, "en", url, http_status, body, fetched_at)
+
+
+def responses_df(spark, rows):
+    return spark.createDataFrame(rows, RESPONSE_SCHEMA)
+
+
+def payload(values: dict) -> list:
+    """A null-padded positional payload holding ``values`` at their index paths."""
+    root: list = []
+    for path, value in values.items():
+        node = root
+        steps = [int(s) for s in path.split(".")]
+        for i, step in enumerate(steps):
+            while len(node) <= step:
+                node.append(None)
+            if i == len(steps) - 1:
+                node[step] = value
+            else:
+                if node[step] is None:
+                    node[step] = []
+                node = node[step]
+    return root
+
+
+def play_body(entries) -> str:
+    """A batch response body from (payload, slot) pairs; payload None stays JSON null."""
+    import json
+    rows = [["wrb.fr", "Ws7gDc", None if p is None else (p if isinstance(p, str) else json.dumps(p)),
+             None, None, None, slot] for p, slot in entries]
+    return PREFIX + json.dumps(rows)
