@@ -339,7 +339,12 @@ def summarize_responses(responses: DataFrame) -> DataFrame:
 
 def request_pairs(responses: DataFrame) -> DataFrame:
     """Lookup and privacy summaries joined per ``request_id``; ``good`` when both halves are."""
-    s = response_summaries(responses).filter(F.col("request_id").isNotNull())
+    return pairs_from_summaries(response_summaries(responses))
+
+
+def pairs_from_summaries(summaries: DataFrame) -> DataFrame:
+    """``request_pairs`` over already computed response summaries."""
+    s = summaries.filter(F.col("request_id").isNotNull())
     lk = s.filter(F.col("kind") == "apple_lookup").select(
         "request_id", F.col("response_id").alias("lookup_id"), F.col("fetched_at").alias("lookup_fetched_at"),
         "requested", F.col("found").alias("lookup_found"), F.col("good").alias("lookup_good"))

@@ -95,9 +95,12 @@ def envelope_rows(play_responses: DataFrame) -> DataFrame:
     entry gives one row with ``error`` true and the envelope columns NULL.
     ``payload_v`` is the payload parsed once, for the extraction operators.
     """
-    body_v = play_body_value(F.col("body"))
-    ok = F.col("http_status").isNotNull() & ~F.col("body").startswith(RATE_LIMIT_PAGE) & play_body_ok(body_v)
-    df = play_responses.withColumn("_body_v", body_v).filter(ok)
+    df = play_responses
+    if "_body_v" not in df.columns:
+        df = df.withColumn("_body_v", play_body_value(F.col("body")))
+    # The body is parsed once, into _body_v, and only referenced afterwards.
+    ok = F.col("http_status").isNotNull() & ~F.col("body").startswith(RATE_LIMIT_PAGE) & play_body_ok(F.col("_body_v"))
+    df = df.filter(ok)
 
     def entry(e: Column, i: Column) -> Column:
         items = J.as_array(e)
@@ -124,7 +127,7 @@ def envelope_rows(play_responses: DataFrame) -> DataFrame:
         F.lit(None).cast("variant").alias("payload_v"), F.lit(True).alias("bad"),
     ))
     chosen = F.when(F.exists(F.col("_entries"), lambda s: s["bad"]), error_row).otherwise(F.col("_entries"))
-    rest = [c for c in play_responses.columns if c not in ("body",)]
+    rest = [c for c in play_responses.columns if c not in ("body", "_body_v")]
     return (
         df.withColumn("_entries", entries)
         .select(*rest, F.explode(chosen).alias("_e"))
@@ -183,7 +186,8 @@ def quarantine_reason(kind: Column, http_status: Column, body: Column, envelope_
 def quarantine_rows(df: DataFrame) -> DataFrame:
     """Rows of ``df`` (responses, any copies already removed) that are unusable, with their reason."""
     play = F.col("kind").isin(*PLAY_KINDS)
-    body_v = play_body_value(F.col("body"))
+    df = df.withColumn("_body_v", F.when(play, play_body_value(F.col("body"))))
+    body_v = F.col("_body_v")
     not_ok = ~play_body_ok(body_v)
     # A well-formed body still fails when an entry has a bad slot or payload.
     env_bad = F.coalesce(not_ok | F.exists(

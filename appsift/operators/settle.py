@@ -17,8 +17,7 @@ from appsift.functions.html import html_to_text
 from appsift.functions.ids import is_valid_play_id
 from appsift.operators import apple as A
 from appsift.operators import play as P
-from appsift.operators.responses import (PLAY_PREFIX, RATE_LIMIT_PAGE, distinct_responses, envelope_rows,
-                                         status_expr)
+from appsift.operators.responses import distinct_responses, envelope_rows, play_body_value, status_expr
 
 SLOT_DETAILS, SLOT_SIMILAR, SLOT_DATA_SAFETY = 0, 1, 2
 
@@ -54,7 +53,7 @@ def envelope_results(play_responses: DataFrame) -> DataFrame:
     data_safety = F.when(ds["present"], F.struct(
         ds["collection"].alias("collection"), ds["sharing"].alias("sharing"),
         practices.alias("security_practices")))
-    keep = [c for c in play_responses.columns if c != "body"]
+    keep = [c for c in play_responses.columns if c not in ("body", "_body_v")]
     return env.select(
         *keep, "pos", "slot",
         F.struct(result.alias("result"), source.alias("source"), message.alias("message")).alias("res"),
@@ -74,7 +73,8 @@ def assemble_play_apps(responses: DataFrame) -> DataFrame:
     base = distinct_responses(responses, kinds=("play_app",),
                               columns=["kind", "request_id", "app_ids", "country", "language", "fetched_at",
                                        "http_status", "body"])
-    classified = base.withColumn("_status", status_expr(F.col("kind"), F.col("http_status"), F.col("body")))
+    classified = base.withColumn("_body_v", play_body_value(F.col("body"))).withColumn(
+        "_status", status_expr(F.col("kind"), F.col("http_status"), F.col("body"), F.col("_body_v")))
     failed = classified.filter(F.col("_status") != "ok").select(
         "response_id", "request_id", F.get(F.col("app_ids"), 0).alias("app_id"), "country", "language", "fetched_at",
         F.col("_status").alias("status"), F.lit(None).cast("string").alias("error_source"),
@@ -145,11 +145,7 @@ def route_outcomes(responses: DataFrame) -> DataFrame:
         play_outcome(F.col("status"), F.col("error_source")).alias("outcome"),
         F.coalesce(F.col("error_source"), F.col("status")).alias("reason"))
 
-    summaries = distinct_responses(responses, kinds=A.APPLE_KINDS,
-                                   columns=["kind", "request_id", "app_ids", "http_status", "body"])
-    parsed = A.response_summaries(responses)
-    halves = summaries.select("response_id", "kind", "request_id", "app_ids", "http_status").join(
-        parsed.select("response_id", "good"), "response_id", "left")
+    halves = A.response_summaries(responses)
     lookup_fatal = (F.col("kind") == "apple_lookup") & (F.col("http_status") == 429)
     half_outcome = (
         F.when(F.col("http_status").isNull(), F.lit("retry"))
@@ -169,13 +165,13 @@ def route_outcomes(responses: DataFrame) -> DataFrame:
              F.count_if(F.col("kind") == "apple_lookup").alias("_n_lookup"),
              F.count_if(F.col("kind") == "apple_privacy").alias("_n_privacy"),
              F.min_by("response_id", F.when(F.col("kind") == "apple_lookup", F.col("response_id"))).alias("response_id"),
-             F.first("app_ids").alias("app_ids"))
+             F.first("requested").alias("requested"))
     )
-    pairs = A.request_outcomes(A.request_pairs(responses)).select("request_id", "app_id", "outcome")
+    pairs = A.request_outcomes(A.pairs_from_summaries(halves)).select("request_id", "app_id", "outcome")
     failing = per_request.filter((F.col("_worst._o") != "ok") | (F.col("_n_lookup") == 0) | (F.col("_n_privacy") == 0))
     apple_failed = failing.select(
         F.lit("apple").alias("store"), "response_id", "request_id",
-        F.explode(F.array_distinct("app_ids")).alias("app_id"),
+        F.explode("requested").cast("string").alias("app_id"),
         F.when(F.col("_worst._o") != "ok", F.col("_worst._o")).otherwise(F.lit("retry")).alias("outcome"),
         F.when(F.col("_worst._o") != "ok", F.col("_worst._reason")).otherwise(F.lit("missing_half")).alias("reason"))
     apple_good = pairs.join(per_request.select("request_id", "response_id"), "request_id").select(
@@ -264,9 +260,3 @@ def apple_documents_from(responses: DataFrame, settled: DataFrame) -> DataFrame:
                       A.labels_struct(F.col("labels_json")).alias("privacy_nutrition_labels"))
     return joined.select("app_id", F.unix_timestamp("_d.fetched_at").alias("scraped_when"),
                          F.to_json(record, {"ignoreNullFields": "false"}).alias("data")).dropDuplicates(["app_id"])
-
-
-__all__ = [
-    "PLAY_PREFIX", "RATE_LIMIT_PAGE", "assemble_play_apps", "route_outcomes", "play_round", "apple_round",
-    "play_documents_from", "apple_documents_from", "discovered_play_ids", "envelope_results",
-]

@@ -105,7 +105,7 @@ def play_scrape_round(spark: SparkSession, tables_dir: str, run_dir: str | None
     state = StateTables(spark, tables_dir, run_dir or new_run_dir(spark, "play_scrape_round"))
     resp = responses(spark, tables_dir)
     documents, tombstones = state.read("play_documents"), state.read("play_tombstones")
-    prices = PR.country_prices(resp)
+    prices = state.write("country_prices", PR.country_prices(resp))
     settled = state.write("settled_apps", S.play_round(resp, documents, tombstones, prices))
 
     new_docs = S.play_documents_from(settled)
