@@ -198,15 +198,17 @@ def play_round(responses: DataFrame, documents: DataFrame, tombstones: DataFrame
     flagged = assembled.join(complete, "request_id", "left").withColumn(
         "outcome", F.when(needs_prices & F.col("_priced").isNull(), F.lit("pending"))
         .otherwise(play_outcome(F.col("status"), F.col("error_source"))))
-    unsettled = (flagged.join(documents.select("app_id"), "app_id", "left_anti")
-                 .join(tombstones.select("app_id"), "app_id", "left_anti"))
     settles = F.col("outcome").isin("scraped", "not_found")
     order = F.when(settles, F.struct("fetched_at", "response_id"))
     last = F.struct("fetched_at", "response_id")
-    return unsettled.groupBy("app_id").agg(
-        F.coalesce(F.min_by(F.struct("outcome", "response_id", "request_id", "fetched_at", "record"), order),
-                   F.max_by(F.struct("outcome", "response_id", "request_id", "fetched_at", "record"), last)).alias("_s"),
-    ).select("app_id", "_s.*")
+    fields = F.struct("outcome", "response_id", "request_id", "fetched_at", "record")
+    # Reduce to one row per app first (partial aggregation absorbs a hot app's
+    # many captures), then drop apps that are already settled.
+    per_app = flagged.groupBy("app_id").agg(
+        F.coalesce(F.min_by(fields, order), F.max_by(fields, last)).alias("_s"))
+    return (per_app.join(documents.select("app_id"), "app_id", "left_anti")
+            .join(tombstones.select("app_id"), "app_id", "left_anti")
+            .select("app_id", "_s.*"))
 
 
 def play_documents_from(settled: DataFrame) -> DataFrame:
