@@ -122,3 +122,144 @@ def play_scrape_round(spark: SparkSession, tables_dir: str, run_dir: str | None
     state.write("rejected_attempts", settled.filter(F.col("outcome").isin("retry", "fatal")).select(
         "app_id", "response_id", "outcome"))
     return settled.select("app_id", "outcome", "response_id", "request_id")
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names).
+# Envelopes are split with DuckDB's JSON functions, and typing is checked
+# with json_type: integers are BIGINT/UBIGINT, or DOUBLE with no fraction.
+
+_ENVELOPES = r"""
+d AS (SELECT DISTINCT ON (response_id) * FROM responses WHERE kind IN ('play_app', 'play_price')),
+ok AS (SELECT *, substr(body, 7) AS rest FROM d
+       WHERE http_status IS NOT NULL AND NOT starts_with(body, '<!DOCTYPE html')
+         AND starts_with(body, ')]}''' || chr(10) || chr(10)) AND coalesce(json_valid(substr(body, 7)), false)
+         AND json_type(substr(body, 7)) = 'ARRAY'
+         AND coalesce(list_bool_and(list_transform(json_extract(substr(body, 7), '$[*]'),
+                                                   lambda e: json_type(e) = 'ARRAY')), true)),
+e AS (SELECT response_id, kind, request_id, app_ids, country, fetched_at,
+             unnest(json_extract(rest, '$[*]')) AS entry,
+             CAST(generate_subscripts(json_extract(rest, '$[*]'), 1) - 1 AS INTEGER) AS pos FROM ok),
+k AS (SELECT *,
+        CASE WHEN json_type(entry, '$[2]') = 'NULL' THEN ''
+             WHEN json_type(entry, '$[2]') = 'VARCHAR' THEN entry ->> '$[2]' END AS payload,
+        CASE WHEN json_type(entry, '$[6]') = 'VARCHAR' AND regexp_full_match(entry ->> '$[6]', '[+-]?[0-9]+')
+             THEN TRY_CAST(ltrim(entry ->> '$[6]', '+') AS INTEGER) END AS slot,
+        CASE WHEN json_type(entry, '$[1]') = 'VARCHAR' THEN entry ->> '$[1]' END AS rpc_id
+      FROM e WHERE json_array_length(entry) = 7 AND json_type(entry, '$[0]') = 'VARCHAR'
+                   AND entry ->> '$[0]' = 'wrb.fr'),
+b AS (SELECT *, slot IS NULL OR payload IS NULL
+                OR (payload <> '' AND NOT coalesce(json_valid(payload), false)) AS bad FROM k),
+r AS (SELECT response_id, bool_or(bad) AS any_bad FROM b GROUP BY response_id),
+env AS (SELECT b.*, app_ids[1] AS app_id FROM b JOIN r USING (response_id) WHERE NOT any_bad)"""
+
+EXPLODE_ENVELOPES_SQL = f"""
+WITH {_ENVELOPES}
+SELECT response_id, pos, rpc_id, slot, payload, false AS error FROM env
+UNION ALL
+SELECT response_id, NULL, NULL, NULL, NULL, true FROM r WHERE any_bad
+"""
+
+
+def _p(path: str) -> str:
+    return "$" + "".join(f"[{s}]" for s in path.split("."))
+
+
+def _int_sql(path: str) -> tuple[str, str]:
+    """(value, bad) SQL for an optional strict integer at ``path`` of ``payload``."""
+    t = f"json_type(payload, '{_p(path)}')"
+    x = f"json_extract(payload, '{_p(path)}')"
+    good = (f"({t} IN ('BIGINT', 'UBIGINT') AND TRY_CAST({x} AS BIGINT) IS NOT NULL) OR "
+            f"({t} = 'DOUBLE' AND CAST({x} AS DOUBLE) = floor(CAST({x} AS DOUBLE)) "
+            f"AND abs(CAST({x} AS DOUBLE)) < 9.2e18)")
+    value = f"CASE WHEN {good} THEN CAST(CAST({x} AS DOUBLE) AS BIGINT) END"
+    value = f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({x} AS BIGINT) ELSE {value} END"
+    bad = f"({t} IS NOT NULL AND {t} <> 'NULL' AND NOT coalesce({good}, false))"
+    return value, bad
+
+
+def _num_sql(path: str) -> tuple[str, str]:
+    t = f"json_type(payload, '{_p(path)}')"
+    value = f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(payload, '{_p(path)}') AS DOUBLE) END"
+    bad = f"({t} IS NOT NULL AND {t} NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))"
+    return value, bad
+
+
+def _str_sql(path: str) -> tuple[str, str]:
+    t = f"json_type(payload, '{_p(path)}')"
+    value = f"CASE WHEN {t} = 'VARCHAR' THEN replace(payload ->> '{_p(path)}', chr(0), '') END"
+    bad = f"({t} IS NOT NULL AND {t} NOT IN ('NULL', 'VARCHAR'))"
+    return value, bad
+
+
+def _missing_sql(path: str) -> str:
+    return f"coalesce(json_type(payload, '{_p(path)}'), 'NULL') = 'NULL'"
+
+
+_PRICE, _PRICE_BAD = _int_sql("1.2.57.0.0.0.0.1.0.0")
+_ORIG, _ORIG_BAD = _int_sql("1.2.57.0.0.0.0.1.1.0")
+_CUR, _CUR_BAD = _str_sql("1.2.57.0.0.0.0.1.0.1")
+_TEXT, _TEXT_BAD = _str_sql("1.2.57.0.0.0.0.1.0.2")
+
+NORMALIZE_PRICES_SQL = f"""
+WITH {_ENVELOPES}
+SELECT response_id, pos, app_id, country,
+       CASE WHEN {_missing_sql("1.2.57.0.0.0.0.1.0.0")} THEN 0.0 ELSE {_PRICE} / 1000000.0 END AS price,
+       {_ORIG} / 1000000.0 AS original_price, {_CUR} AS currency,
+       CASE WHEN {_TEXT_BAD} THEN NULL WHEN coalesce({_TEXT}, '') = '' THEN 'Free' ELSE {_TEXT} END AS price_text,
+       {_PRICE_BAD} OR {_ORIG_BAD} OR {_CUR_BAD} OR {_TEXT_BAD} AS error
+FROM env WHERE slot = 0 AND payload <> ''
+"""
+
+_AVAIL, _AVAIL_BAD = _int_sql("1.2.42.0")
+
+LISTING_FLAGS_SQL = f"""
+WITH {_ENVELOPES}
+SELECT response_id, pos, app_id, country, {_AVAIL} = 1 AS available,
+       coalesce(json_type(payload, '$[1][2][19][0]') = 'VARCHAR' AND payload ->> '$[1][2][19][0]' <> '', false)
+         AS in_app_purchases,
+       NOT {_missing_sql("1.2.48.0")} AS ad_supported,
+       {_AVAIL_BAD} OR {_missing_sql("1.2.42.0")} AS error
+FROM env WHERE slot = 0 AND payload <> ''
+"""
+
+_COUNTS = [("ratings", "1.2.51.2.1"), ("reviews", "1.2.51.3.1")] + [(f"star_{k}", f"1.2.51.1.{k}.1") for k in range(1, 6)]
+_SCORE, _SCORE_BAD = _num_sql("1.2.51.0.1")
+
+RATING_HISTOGRAM_SQL = "WITH " + _ENVELOPES + "\nSELECT response_id, pos, app_id, " + ", ".join(
+    f"CASE WHEN {_missing_sql(p)} THEN 0 ELSE {_int_sql(p)[0]} END AS {n}" for n, p in _COUNTS
+) + f", {_SCORE} AS score, " + " OR ".join([_int_sql(p)[1] for _, p in _COUNTS] + [_SCORE_BAD]) + \
+    " AS error\nFROM env WHERE slot = 0 AND payload <> '' AND kind = 'play_app'\n"
+
+_TIMES = [("released", "1.2.10.1.0"), ("updated", "1.2.145.0.1.0"), ("sale_end_time", "1.2.57.0.0.0.0.14.0.0"),
+          ("recent_changes_time", "1.2.144.2.0")]
+
+NORMALIZE_TIMES_SQL = "WITH " + _ENVELOPES + "\nSELECT response_id, pos, app_id, " + ", ".join(
+    f"make_timestamp({_int_sql(p)[0]} * 1000000) AS {n}" for n, p in _TIMES
+) + ", " + " OR ".join(_int_sql(p)[1] for _, p in _TIMES) + \
+    " AS error\nFROM env WHERE slot = 0 AND payload <> '' AND kind = 'play_app'\n"
+
+_TITLE, _TITLE_BAD = _str_sql("1.2.0.0")
+_SHOTS = ("list_transform(list_filter(json_extract(payload, '$[1][2][78][0][*][3][2]'), "
+          "lambda s: json_type(s) <> 'NULL'), lambda s: replace(s ->> '$', chr(0), ''))")
+_SHOTS_BAD = ("(json_type(payload, '$[1][2][78][0]') = 'ARRAY' AND NOT coalesce(list_bool_and(list_transform("
+              "json_extract(payload, '$[1][2][78][0][*][3][2]'), lambda s: json_type(s) IN ('VARCHAR', 'NULL'))), true))")
+_SHOTS_VALUE = (f"CASE WHEN json_type(payload, '$[1][2][78][0]') = 'ARRAY' AND NOT {_SHOTS_BAD} THEN {_SHOTS} END")
+
+CLEAN_STRINGS_SQL = f"""
+WITH {_ENVELOPES}
+SELECT response_id, pos, {_TITLE} AS title, {_SHOTS_VALUE} AS screenshots, {_TITLE_BAD} OR {_SHOTS_BAD} AS error
+FROM env WHERE slot = 0 AND payload <> '' AND kind = 'play_app'
+"""
+
+_MIN, _MIN_BAD = _int_sql("1.2.13.1")
+_UPD, _UPD_BAD = _int_sql("1.2.145.0.1.0")
+
+EXTRACT_FIELDS_SQL = f"""
+WITH {_ENVELOPES}
+SELECT response_id, pos, app_id, {_TITLE} AS title, {_MIN} AS min_installs, {_SCORE} AS score,
+       make_timestamp({_UPD} * 1000000) AS updated, {_SHOTS_VALUE} AS screenshots,
+       list_filter(['1.2.0.0', '1.2.13.1', '1.2.51.0.1', '1.2.145.0.1.0', '1.2.78.0.#.3.2'],
+                   lambda p, i: [{_TITLE_BAD} OR {_missing_sql("1.2.0.0")}, {_MIN_BAD}, {_SCORE_BAD},
+                                 {_UPD_BAD} OR {_missing_sql("1.2.145.0.1.0")}, {_SHOTS_BAD}][i]) AS bad_paths
+FROM env WHERE slot = 0 AND payload <> '' AND kind = 'play_app'
+"""
