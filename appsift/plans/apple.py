@@ -61,8 +61,8 @@ _QUOTED_OK = ("(json_type({x}) = 'VARCHAR' AND regexp_full_match({x} ->> '$', '[
               "AND TRY_CAST(ltrim({x} ->> '$', '+') AS BIGINT) IS NOT NULL)")
 
 _BODIES = """
-b AS (SELECT DISTINCT ON (response_id) response_id, kind, request_id, app_ids, http_status, body FROM responses
-      WHERE kind IN ('apple_lookup', 'apple_privacy')),
+b AS (SELECT DISTINCT ON (response_id) response_id, kind, request_id, app_ids, http_status, body, fetched_at
+      FROM responses WHERE kind IN ('apple_lookup', 'apple_privacy')),
 q AS (SELECT *, CASE WHEN kind = 'apple_lookup' THEN
           flatten(list_transform(json_extract(body, '$.results[*]'), lambda r: list_concat(
               coalesce(json_extract(r, '$.genreIds[*]'), []),
@@ -101,7 +101,7 @@ FROM i WHERE item ->> '$.trackId' IS NOT NULL GROUP BY ALL
 
 _REQUESTS = f"""
 WITH {_BODIES},
-s AS (SELECT b.response_id, b.kind, b.request_id, b.app_ids,
+s AS (SELECT b.response_id, b.kind, b.request_id, b.app_ids, b.fetched_at,
              coalesce(q.response_id IS NOT NULL AND list_bool_and(list_transform(q.vals, lambda x: {_QUOTED_OK.format(x='x')})),
                       q.response_id IS NOT NULL) AS good,
              CASE WHEN b.kind = 'apple_lookup'
@@ -109,9 +109,10 @@ s AS (SELECT b.response_id, b.kind, b.request_id, b.app_ids,
                   ELSE list_transform(json_extract_string(b.body, '$.data[*].id'), lambda x: TRY_CAST(ltrim(x, '+') AS BIGINT))
              END AS found
       FROM b LEFT JOIN q ON b.response_id = q.response_id),
-p AS (SELECT l.request_id, l.app_ids, l.found AS lf, v.found AS pf FROM s l JOIN s v
+p AS (SELECT l.request_id, l.app_ids, l.found AS lf, v.found AS pf, l.fetched_at AS l_at, l.response_id AS l_id
+      FROM s l JOIN s v
       ON l.request_id = v.request_id AND l.kind = 'apple_lookup' AND v.kind = 'apple_privacy' WHERE l.good AND v.good),
-x AS (SELECT DISTINCT request_id, TRY_CAST(unnest(app_ids) AS BIGINT) AS app_id, lf, pf FROM p)"""
+x AS (SELECT DISTINCT request_id, TRY_CAST(unnest(app_ids) AS BIGINT) AS app_id, lf, pf, l_at, l_id FROM p)"""
 
 ASSEMBLE_APPLE_APPS_SQL = f"""
 {_REQUESTS}
@@ -124,3 +125,39 @@ SELECT request_id, app_id, CASE WHEN NOT list_contains(lf, app_id) AND NOT list_
                                 WHEN NOT list_contains(lf, app_id) THEN 'lookup' ELSE 'privacy' END AS missing_from
 FROM x WHERE NOT (list_contains(lf, app_id) AND list_contains(pf, app_id))
 """
+
+APPLE_DETAILS_SQL = f"""
+WITH {_BODIES},
+good AS (SELECT response_id, body FROM q
+         WHERE kind = 'apple_lookup' AND coalesce(list_bool_and(list_transform(vals, lambda x: {_QUOTED_OK.format(x='x')})), true)),
+it AS (SELECT response_id, json_extract(body, '$.results[*]') AS items FROM good),
+i AS (SELECT response_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS pos, unnest(items) AS item FROM it)
+SELECT response_id, pos, coalesce(TRY_CAST(item ->> '$.trackId' AS BIGINT), 0) AS app_id,
+       coalesce(item ->> '$.trackName', '') AS title, coalesce(item ->> '$.bundleId', '') AS bundle_id,
+       coalesce(nullif(item ->> '$.artworkUrl512', ''), nullif(item ->> '$.artworkUrl100', ''),
+                nullif(item ->> '$.artworkUrl60', ''), '') AS icon,
+       coalesce(list_transform(json_extract_string(item, '$.genreIds[*]'), lambda g: TRY_CAST(ltrim(g, '+') AS BIGINT)),
+                []) AS genre_ids,
+       coalesce(TRY_CAST(ltrim(item ->> '$.fileSizeBytes', '+') AS BIGINT), 0) AS size,
+       coalesce(TRY_CAST(item ->> '$.price' AS DOUBLE), 0.0) AS price, coalesce(item ->> '$.currency', '') AS currency,
+       TRY_CAST(item ->> '$.releaseDate' AS TIMESTAMPTZ) AS released,
+       TRY_CAST(item ->> '$.averageUserRatingForCurrentVersion' AS DOUBLE) AS current_version_score,
+       coalesce(TRY_CAST(item ->> '$.userRatingCount' AS BIGINT), 0) AS reviews,
+       CASE WHEN json_type(item, '$.languageCodesISO2A') = 'ARRAY'
+            THEN json_extract_string(item, '$.languageCodesISO2A[*]') END AS languages
+FROM i
+"""
+
+APPLE_SCRAPE_ROUND_SQL = f"""
+{_REQUESTS},
+asked AS (SELECT DISTINCT TRY_CAST(unnest(app_ids) AS BIGINT) AS app_id FROM b WHERE request_id IS NOT NULL),
+first AS (SELECT app_id,
+                 arg_min(CASE WHEN list_contains(lf, app_id) AND list_contains(pf, app_id) THEN 'scraped'
+                              ELSE 'not_found' END, (l_at, l_id)) AS outcome,
+                 arg_min(request_id, (l_at, l_id)) AS request_id
+          FROM x GROUP BY app_id)
+SELECT a.app_id, coalesce(f.outcome, 'pending') AS outcome, f.request_id
+FROM asked a LEFT JOIN first f USING (app_id)
+WHERE a.app_id IS NOT NULL AND a.app_id NOT IN (SELECT app_id FROM apple_documents)
+  AND a.app_id NOT IN (SELECT app_id FROM apple_tombstones)
+"""

@@ -56,3 +56,27 @@ SELECT response_id, kind, CASE
   ELSE 'invalid' END AS status
 FROM p
 """
+
+def _envelopes_sql() -> str:
+    from appsift.plans.play import _ENVELOPES
+    return _ENVELOPES
+
+
+_ENVELOPES_SQL = _envelopes_sql()
+
+QUARANTINE_RESPONSES_SQL = f"""
+WITH {_ENVELOPES_SQL},
+cls AS ({CLASSIFY_RESPONSES_SQL}),
+dd AS (SELECT DISTINCT ON (response_id) response_id, kind, http_status, body, fetched_at FROM responses),
+qq AS (SELECT dd.*, cls.status, coalesce(r.any_bad, false) AS env_bad
+       FROM dd JOIN cls USING (response_id) LEFT JOIN r USING (response_id)),
+rs AS (SELECT response_id, kind, fetched_at, CASE
+         WHEN http_status IS NULL THEN 'network'
+         WHEN kind IN ('play_app', 'play_price') AND starts_with(body, '<!DOCTYPE html') THEN 'rate_limited'
+         WHEN kind IN ('apple_lookup', 'apple_privacy') AND http_status = 429 THEN 'rate_limited'
+         WHEN kind IN ('apple_lookup', 'apple_privacy', 'apple_genre') AND http_status <> 200 THEN 'http_status'
+         WHEN kind IN ('play_app', 'play_price') AND (status <> 'ok' OR env_bad) THEN 'bad_envelope'
+         WHEN kind IN ('apple_lookup', 'apple_privacy') AND NOT coalesce(json_valid(body), false) THEN 'bad_json'
+       END AS reason FROM qq)
+SELECT response_id, kind, reason, fetched_at FROM rs WHERE reason IS NOT NULL
+"""

@@ -263,3 +263,34 @@ SELECT response_id, pos, app_id, {_TITLE} AS title, {_MIN} AS min_installs, {_SC
                                  {_UPD_BAD} OR {_missing_sql("1.2.145.0.1.0")}, {_SHOTS_BAD}][i]) AS bad_paths
 FROM env WHERE slot = 0 AND payload <> '' AND kind = 'play_app'
 """
+
+_SP = "$[1][2][137][9]"
+
+PLAY_SECURITY_PRACTICES_SQL = f"""
+WITH {_ENVELOPES},
+sp AS (SELECT response_id, app_id, payload, json_type(payload, '{_SP}') AS t,
+              coalesce(json_type(payload, '{_SP}[1]') = 'VARCHAR'
+                       AND payload ->> '{_SP}[1]' = 'Security practices', false) AS titled
+       FROM env WHERE slot = 2 AND payload <> '' AND kind = 'play_app')
+SELECT response_id, app_id,
+       CASE WHEN t IS NULL THEN CAST([] AS VARCHAR[])
+            WHEN titled THEN nullif(list_transform(json_extract(payload, '{_SP}[2][*][1]'),
+                 lambda v: CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' WHEN json_type(v) = 'NULL' THEN ''
+                                ELSE CAST(v AS VARCHAR) END), CAST([] AS VARCHAR[])) END AS practices,
+       NOT (t IS NULL OR titled) AS error
+FROM sp
+"""
+
+_DEV, _ = _str_sql("1.2.68.1.4.2")
+
+DEVELOPER_IDS_SQL = f"""
+WITH {_ENVELOPES},
+u AS (SELECT response_id, pos, {_DEV} AS url FROM env WHERE slot = 0 AND payload <> '' AND kind = 'play_app'),
+dv AS (SELECT response_id, pos, url, CASE
+         WHEN starts_with(url, '/store/apps/developer?id=') THEN substr(url, 26)
+         WHEN regexp_full_match(url, '/store/apps/dev(\\?[^#]*)?(#.*)?')
+           THEN nullif(url_decode(replace(regexp_extract('&' || regexp_extract(url, '^/store/apps/dev\\?([^#]*)', 1),
+                                                         '&id=([^&]*)', 1), '+', ' ')), '') END AS developer_id
+       FROM u)
+SELECT response_id, pos, url, developer_id, developer_id IS NULL AS error FROM dv
+"""
