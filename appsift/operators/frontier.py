@@ -206,16 +206,21 @@ def closure_edges(documents: DataFrame) -> DataFrame:
 def similar_closure(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Breadth-first expansion from ``seeds`` along ``edges``: each reached ID with its hop distance.
 
-    One round per hop: the frontier is joined to the edges, already visited
-    IDs are anti-joined away, and the round's result is checkpointed so the
-    plan stays one round deep.  The loop ends when a round finds nothing new;
+    One round per hop: the frontier is joined to the edges and IDs already
+    reached are anti-joined away.  Only each round's new IDs are
+    checkpointed, so the work and the writes of a round are proportional to
+    that round, and the visited set is the union of the checkpointed rounds
+    (each a one-step lineage).  The loop ends when a round finds nothing new;
     on a finite graph that happens after at most as many rounds as there are
     IDs, and ``max_rounds`` guards against a runaway input.
     """
-    visited = seeds.select("app_id").distinct().withColumn("hops", F.lit(0)).checkpoint(eager=True)
-    frontier = visited
+    frontier = seeds.select("app_id").distinct().withColumn("hops", F.lit(0)).checkpoint(eager=True)
+    rounds = [frontier]
     edges = edges.select("src", "dst")
     for hop in range(1, max_rounds + 1):
+        visited = rounds[0]
+        for r in rounds[1:]:
+            visited = visited.unionByName(r)
         reached = (
             frontier.select(F.col("app_id").alias("src"))
             .join(edges, "src")
@@ -225,7 +230,7 @@ def similar_closure(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000
         ).checkpoint(eager=True)
         if reached.isEmpty():
             return visited
-        visited = visited.unionByName(reached).checkpoint(eager=True)
+        rounds.append(reached)
         frontier = reached
     raise RuntimeError(f"similar_closure did not converge in {max_rounds} rounds")
 
