@@ -49,8 +49,10 @@ def capture_rows(responses: DataFrame) -> DataFrame:
     ``found`` false for an empty payload and ``error`` when a price or flag
     field has the wrong type.
     """
+    # Copies of a response are collapsed by the per-response aggregation below,
+    # after extraction, so only narrow price fields are shuffled.
     env = play_envelopes(responses, kinds=("play_app", "play_price"), include_empty=True,
-                         columns=("kind", "request_id", "country", "fetched_at"))
+                         columns=("kind", "request_id", "country", "fetched_at"), distinct=False)
     v = F.col("payload_v")
     p = price_columns(v)
     f = flag_columns(v)

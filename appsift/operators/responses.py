@@ -77,8 +77,9 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     Play responses are judged by their body (a rate-limit page or a well-formed
     envelope array, whatever the HTTP status); Apple ones by HTTP status.
     """
-    df = distinct_responses(responses, columns=["kind", "http_status", "body"])
-    return df.select("response_id", "kind", status_expr(F.col("kind"), F.col("http_status"), F.col("body")).alias("status"))
+    # The status is computed map-side; only the narrow result is de-duplicated.
+    status = status_expr(F.col("kind"), F.col("http_status"), F.col("body"))
+    return responses.select("response_id", "kind", status.alias("status")).dropDuplicates(["response_id"])
 
 
 def _slot_value(x: Column) -> Column:
@@ -148,15 +149,20 @@ def explode_envelopes(responses: DataFrame) -> DataFrame:
 
 def play_envelopes(responses: DataFrame, kinds: tuple[str, ...] = ("play_app",), slot: int | None = 0,
                    columns: tuple[str, ...] = ("kind", "request_id", "country", "language", "fetched_at"),
-                   include_empty: bool = False) -> DataFrame:
+                   include_empty: bool = False, distinct: bool = True) -> DataFrame:
     """Good envelopes with a non-empty payload of the given kinds and slot.
 
     Adds ``app_id`` (the first requested ID).  These are the rows every
     extraction operator starts from; ``include_empty`` keeps empty payloads,
-    which mean "not found".
+    which mean "not found".  With ``distinct=False`` copies of a response are
+    kept, for callers that collapse them after extraction, when the rows are
+    narrow (copies are exact, so their extracted rows are identical).
     """
     cols = ["http_status", "body", "app_ids", *columns]
-    df = distinct_responses(responses, kinds=kinds, columns=cols)
+    if distinct:
+        df = distinct_responses(responses, kinds=kinds, columns=cols)
+    else:
+        df = responses.filter(F.col("kind").isin(*kinds)).select("response_id", *dict.fromkeys(cols))
     env = envelope_rows(df).filter(~F.col("error"))
     if not include_empty:
         env = env.filter(F.col("payload") != "")
@@ -202,7 +208,8 @@ def quarantine_rows(df: DataFrame) -> DataFrame:
 
 def quarantine_responses(responses: DataFrame) -> DataFrame:
     """Unusable responses with the first reason that holds; usable ones give no row."""
-    return quarantine_rows(distinct_responses(responses, columns=["kind", "http_status", "body", "fetched_at"]))
+    rows = quarantine_rows(responses.select("response_id", "kind", "http_status", "body", "fetched_at"))
+    return rows.dropDuplicates(["response_id"])
 
 
 def _keep_entry(e: Column) -> Column:

@@ -17,7 +17,7 @@ from appsift.functions.html import html_to_text
 from appsift.functions.ids import is_valid_play_id
 from appsift.operators import apple as A
 from appsift.operators import play as P
-from appsift.operators.responses import distinct_responses, envelope_rows, play_body_value, status_expr
+from appsift.operators.responses import envelope_rows, play_body_value, status_expr
 
 SLOT_DETAILS, SLOT_SIMILAR, SLOT_DATA_SAFETY = 0, 1, 2
 
@@ -70,15 +70,16 @@ def assemble_play_apps(responses: DataFrame) -> DataFrame:
     ``error_source``), ``invalid`` (bad envelope, unknown or missing slot),
     ``rate_limited`` or ``network_error``.
     """
-    base = distinct_responses(responses, kinds=("play_app",),
-                              columns=["kind", "request_id", "app_ids", "country", "language", "fetched_at",
-                                       "http_status", "body"])
+    # Copies are not removed up front: the per-response aggregation below
+    # collapses them after parsing, so bodies are never shuffled.
+    base = responses.filter(F.col("kind") == "play_app").select(
+        "response_id", "kind", "request_id", "app_ids", "country", "language", "fetched_at", "http_status", "body")
     classified = base.withColumn("_body_v", play_body_value(F.col("body"))).withColumn(
         "_status", status_expr(F.col("kind"), F.col("http_status"), F.col("body"), F.col("_body_v")))
     failed = classified.filter(F.col("_status") != "ok").select(
         "response_id", "request_id", F.get(F.col("app_ids"), 0).alias("app_id"), "country", "language", "fetched_at",
         F.col("_status").alias("status"), F.lit(None).cast("string").alias("error_source"),
-        F.lit(None).cast("string").alias("error"), F.lit(None).alias("record"))
+        F.lit(None).cast("string").alias("error"), F.lit(None).alias("record")).dropDuplicates(["response_id"])
 
     res = envelope_results(classified.filter(F.col("_status") == "ok").drop("_status"))
     fail_pos = F.when(F.col("res.result") != "ok", F.col("pos"))

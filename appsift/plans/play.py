@@ -17,58 +17,66 @@ APP_AND_PRICE = ("play_app", "play_price")
 
 
 def _details_envelopes(spark: SparkSession, tables_dir: str, kinds=("play_app",), slot: int = 0) -> DataFrame:
-    return play_envelopes(responses(spark, tables_dir), kinds=kinds, slot=slot)
+    """Envelopes parsed map-side, copies of a response still present.
+
+    Every job below extracts narrow columns and then collapses copies on its
+    output key, so the shuffle carries extracted values, never bodies.
+    """
+    return play_envelopes(responses(spark, tables_dir), kinds=kinds, slot=slot, distinct=False)
 
 
 def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed title, installs, score, update time and screenshots, with every failing path."""
-    return P.extract_fields(_details_envelopes(spark, tables_dir))
+    return P.extract_fields(_details_envelopes(spark, tables_dir)).dropDuplicates(["response_id", "pos"])
 
 
 def developer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.developer_ids(_details_envelopes(spark, tables_dir))
+    return P.developer_ids(_details_envelopes(spark, tables_dir)).dropDuplicates(["response_id", "pos"])
 
 
 def normalize_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.normalize_prices(_details_envelopes(spark, tables_dir, kinds=APP_AND_PRICE))
+    return P.normalize_prices(_details_envelopes(spark, tables_dir, kinds=APP_AND_PRICE)).dropDuplicates(
+        ["response_id", "pos"])
 
 
 def listing_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.listing_flags(_details_envelopes(spark, tables_dir, kinds=APP_AND_PRICE))
+    return P.listing_flags(_details_envelopes(spark, tables_dir, kinds=APP_AND_PRICE)).dropDuplicates(
+        ["response_id", "pos"])
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.rating_histogram(_details_envelopes(spark, tables_dir))
+    return P.rating_histogram(_details_envelopes(spark, tables_dir)).dropDuplicates(["response_id", "pos"])
 
 
 def normalize_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.normalize_times(_details_envelopes(spark, tables_dir))
+    return P.normalize_times(_details_envelopes(spark, tables_dir)).dropDuplicates(["response_id", "pos"])
 
 
 def clean_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.clean_strings(_details_envelopes(spark, tables_dir))
+    return P.clean_strings(_details_envelopes(spark, tables_dir)).dropDuplicates(["response_id", "pos"])
 
 
 def play_permissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.play_permissions(_details_envelopes(spark, tables_dir))
+    return P.play_permissions(_details_envelopes(spark, tables_dir)).dropDuplicates(["response_id", "pos"])
 
 
 def play_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.play_similar(_details_envelopes(spark, tables_dir, slot=1))
+    return P.play_similar(_details_envelopes(spark, tables_dir, slot=1)).dropDuplicates(["response_id", "pos"])
 
 
 def play_data_safety(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.play_data_safety(_details_envelopes(spark, tables_dir, slot=2))
+    return P.play_data_safety(_details_envelopes(spark, tables_dir, slot=2)).dropDuplicates(
+        ["response_id", "section", "cat_pos", "type_pos"])
 
 
 def play_security_practices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.play_security_practices(_details_envelopes(spark, tables_dir, slot=2))
+    return P.play_security_practices(_details_envelopes(spark, tables_dir, slot=2)).dropDuplicates(["response_id"])
 
 
 def play_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 49-field details record of every captured details result, with its status."""
-    env = play_envelopes(responses(spark, tables_dir), include_empty=True)
-    return P.play_details(env)
+    env = play_envelopes(responses(spark, tables_dir), include_empty=True, distinct=False)
+    return P.play_details(env).dropDuplicates(["response_id", "pos"])
 
 
 def assemble_play_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +93,7 @@ def html_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     captured = env.select(
         F.lit("response").alias("source"), F.col("response_id").cast("string").alias("key"), "app_id",
         P.J.get_string(F.col("payload_v"), "1.2.72.0.1").value.alias("description_html"),
-        F.lit(None).cast("string").alias("stored_text"))
+        F.lit(None).cast("string").alias("stored_text")).dropDuplicates(["key"])
     rec = play_record(F.col("data"), "description_html string, description string")
     stored = read_table(spark, tables_dir, "play_documents").select(
         F.lit("document").alias("source"), F.col("scraped_when").cast("string").alias("key"), "app_id",
