@@ -168,7 +168,7 @@ def price_work_list(responses: DataFrame, documents: DataFrame, tombstones: Data
     ok = classify_responses(responses).filter(F.col("status") == "ok").select("response_id")
     have = (responses.filter(F.col("kind") == "play_price").select("response_id", "request_id", "country")
             .join(ok, "response_id", "left_semi").select("request_id", "country").distinct())
-    return wanted.join(have, ["request_id", "country"], "left_anti")
+    return wanted.join(have, ["request_id", "country"], "left_anti").select("request_id", "app_id", "country")
 
 
 # ---------------------------------------------------------------- export
