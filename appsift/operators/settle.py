@@ -172,9 +172,10 @@ def route_outcomes(responses: DataFrame) -> DataFrame:
     failing = per_request.filter((F.col("_worst._o") != "ok") | (F.col("_n_lookup") == 0) | (F.col("_n_privacy") == 0))
     apple_failed = failing.select(
         F.lit("apple").alias("store"), "response_id", "request_id",
-        F.explode("requested").cast("string").alias("app_id"),
+        F.explode("requested").alias("_id"),
         F.when(F.col("_worst._o") != "ok", F.col("_worst._o")).otherwise(F.lit("retry")).alias("outcome"),
-        F.when(F.col("_worst._o") != "ok", F.col("_worst._reason")).otherwise(F.lit("missing_half")).alias("reason"))
+        F.when(F.col("_worst._o") != "ok", F.col("_worst._reason")).otherwise(F.lit("missing_half")).alias("reason"),
+    ).select("store", "response_id", "request_id", F.col("_id").cast("string").alias("app_id"), "outcome", "reason")
     apple_good = pairs.join(per_request.select("request_id", "response_id"), "request_id").select(
         F.lit("apple").alias("store"), "response_id", "request_id", F.col("app_id").cast("string").alias("app_id"),
         "outcome", F.col("outcome").alias("reason"))
