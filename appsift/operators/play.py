@@ -296,15 +296,16 @@ def permission_pairs(v: Column) -> tuple[Column, Column]:
     return pairs, F.coalesce(ok, F.lit(False))
 
 
-def play_permissions(envelopes: DataFrame) -> DataFrame:
+def play_permissions(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Ordered (group, permission) pairs per envelope; ``keep`` names extra input columns to carry."""
     pairs, ok = permission_pairs(F.col("payload_v"))
     error_row = F.array(F.struct(F.lit(None).cast("string").alias("group"), F.lit(None).cast("string").alias("permission")))
     return (
-        envelopes.select("response_id", "app_id", pairs.alias("_pairs"), ok.alias("_ok"))
-        .select("response_id", "app_id", "_ok",
+        envelopes.select("response_id", "app_id", *keep, pairs.alias("_pairs"), ok.alias("_ok"))
+        .select("response_id", "app_id", *keep, "_ok",
                 F.posexplode(F.when(F.col("_ok"), F.col("_pairs")).otherwise(error_row)).alias("pos", "_p"))
         .select(
-            "response_id", "app_id",
+            "response_id", "app_id", *keep,
             F.when(F.col("_ok"), F.col("pos")).cast("int").alias("pos"),
             F.col("_p.group").alias("group"), F.col("_p.permission").alias("permission"),
             (~F.col("_ok")).alias("error"),
@@ -339,7 +340,8 @@ def similar_items(v: Column) -> tuple[Column, Column]:
     return clean, F.coalesce(ok, F.lit(False))
 
 
-def play_similar(envelopes: DataFrame) -> DataFrame:
+def play_similar(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Ordered similar apps per envelope; ``keep`` names extra input columns to carry."""
     items, ok = similar_items(F.col("payload_v"))
     null_item = F.array(F.struct(
         F.lit(None).cast("string").alias("app_id"), F.lit(None).cast("string").alias("title"),
@@ -348,11 +350,11 @@ def play_similar(envelopes: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("currency"),
     ))
     return (
-        envelopes.select("response_id", "app_id", items.alias("_items"), ok.alias("_ok"))
-        .select("response_id", "app_id", "_ok",
+        envelopes.select("response_id", "app_id", *keep, items.alias("_items"), ok.alias("_ok"))
+        .select("response_id", "app_id", *keep, "_ok",
                 F.posexplode(F.when(F.col("_ok"), F.col("_items")).otherwise(null_item)).alias("pos", "_s"))
         .select(
-            "response_id", "app_id", F.when(F.col("_ok"), F.col("pos")).cast("int").alias("pos"),
+            "response_id", "app_id", *keep, F.when(F.col("_ok"), F.col("pos")).cast("int").alias("pos"),
             F.col("_s.app_id").alias("similar_id"),
             *[F.col(f"_s.{k}").alias(k) for k in ("title", "developer", "score", "score_text", "price", "currency")],
             (~F.col("_ok")).alias("error"),
@@ -429,7 +431,8 @@ def data_safety_sections(v: Column) -> dict[str, Column]:
             "ok": F.coalesce(~present | ok, F.lit(False))}
 
 
-def play_data_safety(envelopes: DataFrame) -> DataFrame:
+def play_data_safety(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per shared or collected data type per envelope; ``keep`` names extra input columns to carry."""
     ds = data_safety_sections(F.col("payload_v"))
 
     def rows(section: str, cats: Column) -> Column:
@@ -448,8 +451,8 @@ def play_data_safety(envelopes: DataFrame) -> DataFrame:
     all_rows = F.concat(rows("sharing", ds["sharing"]), rows("collection", ds["collection"]))
     chosen = F.when(~ds["present"] | ~ds["ok"], blank).otherwise(all_rows)
     return (
-        envelopes.select("response_id", "app_id", ds["ok"].alias("_ok"), F.explode(chosen).alias("_r"))
-        .select("response_id", "app_id", "_r.*", (~F.col("_ok")).alias("error"))
+        envelopes.select("response_id", "app_id", *keep, ds["ok"].alias("_ok"), F.explode(chosen).alias("_r"))
+        .select("response_id", "app_id", "_r.*", (~F.col("_ok")).alias("error"), *keep)
     )
 
 
@@ -466,9 +469,10 @@ def security_practices(v: Column) -> tuple[Column, Column]:
     return practices, ok
 
 
-def play_security_practices(envelopes: DataFrame) -> DataFrame:
+def play_security_practices(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Declared security practices per envelope; ``keep`` names extra input columns to carry."""
     practices, ok = security_practices(F.col("payload_v"))
-    return envelopes.select("response_id", "app_id", practices.alias("practices"), (~ok).alias("error"))
+    return envelopes.select("response_id", "app_id", practices.alias("practices"), (~ok).alias("error"), *keep)
 
 
 # ------------------------------------------------------------ details record

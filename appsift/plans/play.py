@@ -25,6 +25,16 @@ def _details_envelopes(spark: SparkSession, tables_dir: str, kinds=("play_app",)
     return play_envelopes(responses(spark, tables_dir), kinds=kinds, slot=slot, distinct=False)
 
 
+def _per_envelope(operator, envelopes: DataFrame, key: list[str]) -> DataFrame:
+    """Run an operator whose rows are keyed within an envelope, then collapse response copies.
+
+    The envelope position is carried through so that two envelopes of one
+    response (a repeated slot) stay apart while copies of the response merge.
+    """
+    out = operator(envelopes.withColumn("envelope_pos", F.col("pos")), keep=("envelope_pos",))
+    return out.dropDuplicates(["response_id", "envelope_pos", *key]).drop("envelope_pos")
+
+
 def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed title, installs, score, update time and screenshots, with every failing path."""
     return P.extract_fields(_details_envelopes(spark, tables_dir)).dropDuplicates(["response_id", "pos"])
@@ -57,20 +67,20 @@ def clean_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def play_permissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.play_permissions(_details_envelopes(spark, tables_dir)).dropDuplicates(["response_id", "pos"])
+    return _per_envelope(P.play_permissions, _details_envelopes(spark, tables_dir), ["pos"])
 
 
 def play_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.play_similar(_details_envelopes(spark, tables_dir, slot=1)).dropDuplicates(["response_id", "pos"])
+    return _per_envelope(P.play_similar, _details_envelopes(spark, tables_dir, slot=1), ["pos"])
 
 
 def play_data_safety(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.play_data_safety(_details_envelopes(spark, tables_dir, slot=2)).dropDuplicates(
-        ["response_id", "section", "cat_pos", "type_pos"])
+    return _per_envelope(P.play_data_safety, _details_envelopes(spark, tables_dir, slot=2),
+                         ["section", "cat_pos", "type_pos"])
 
 
 def play_security_practices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.play_security_practices(_details_envelopes(spark, tables_dir, slot=2)).dropDuplicates(["response_id"])
+    return _per_envelope(P.play_security_practices, _details_envelopes(spark, tables_dir, slot=2), [])
 
 
 def play_details(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,3 +312,84 @@ dv AS (SELECT response_id, pos, url, CASE
        FROM u)
 SELECT response_id, pos, url, developer_id, developer_id IS NULL AS error FROM dv
 """
+
+_NO_PAIRS = "CAST([] AS STRUCT(g VARCHAR, p VARCHAR)[])"
+_NO_JSON = "CAST([] AS JSON[])"
+
+
+def _name_sql(x: str, path: str) -> str:
+    return f"CASE WHEN json_type({x}, '{path}') = 'VARCHAR' THEN {x} ->> '{path}' ELSE '' END"
+
+
+PLAY_PERMISSIONS_SQL = f"""
+WITH {_ENVELOPES},
+pe AS (SELECT response_id, app_id, json_extract(payload, '$[1][2][74][2]') AS v
+       FROM env WHERE slot = 0 AND payload <> '' AND kind = 'play_app'),
+se AS (SELECT response_id, app_id,
+              CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN {_NO_JSON}
+                   WHEN json_type(v) = 'ARRAY' THEN json_extract(v, '$[*]') END AS secs FROM pe),
+en AS (SELECT response_id, app_id, secs IS NULL AS top_bad,
+              flatten(list_transform(coalesce(secs, {_NO_JSON}), lambda s: CASE
+                  WHEN json_type(s) = 'NULL' THEN {_NO_JSON}
+                  WHEN json_type(s) = 'ARRAY' THEN json_extract(s, '$[*]') ELSE [s] END)) AS entries FROM se),
+ch AS (SELECT response_id, app_id,
+              top_bad OR NOT coalesce(list_bool_and(list_transform(entries, lambda e:
+                  json_type(e) = 'ARRAY' AND json_array_length(e) IN (0, 2, 4))), true) AS bad,
+              flatten(list_transform(entries, lambda e: CASE
+                  WHEN json_type(e) = 'ARRAY' AND json_array_length(e) = 4 THEN
+                      list_transform(CASE WHEN json_type(e, '$[2]') = 'ARRAY' THEN json_extract(e, '$[2][*]')
+                                          ELSE {_NO_JSON} END,
+                                     lambda it: {{'g': {_name_sql('e', '$[0]')}, 'p': {_name_sql('it', '$[1]')}}})
+                  WHEN json_type(e) = 'ARRAY' AND json_array_length(e) = 2 THEN
+                      [{{'g': 'Other', 'p': {_name_sql('e', '$[1]')}}}]
+                  ELSE {_NO_PAIRS} END)) AS pairs FROM en),
+un AS (SELECT response_id, app_id, CAST(generate_subscripts(pairs, 1) - 1 AS INTEGER) AS pos, unnest(pairs) AS pr
+       FROM ch WHERE NOT bad)
+SELECT response_id, app_id, pos, pr.g AS "group", pr.p AS permission, false AS error FROM un
+UNION ALL
+SELECT response_id, app_id, NULL, NULL, NULL, true FROM ch WHERE bad
+"""
+
+
+def _opt_types(x: str, path: str, types: str) -> str:
+    return f"coalesce(json_type({x}, '{path}'), 'NULL') IN ('NULL', {types})"
+
+
+_ITEM_OK = " AND ".join([
+    "json_type(x, '$[0][0]') = 'VARCHAR'", "json_type(x, '$[3]') = 'VARCHAR'", "json_type(x, '$[14]') = 'VARCHAR'",
+    _opt_types("x", "$[4][1]", "'BIGINT', 'UBIGINT', 'DOUBLE'"),
+    _opt_types("x", "$[4][0]", "'VARCHAR'"),
+    f"({_opt_types('x', '$[8][1][0][0]', chr(39) + 'BIGINT' + chr(39) + ', ' + chr(39) + 'UBIGINT' + chr(39))} OR "
+    "(json_type(x, '$[8][1][0][0]') = 'DOUBLE' AND CAST(json_extract(x, '$[8][1][0][0]') AS DOUBLE) = "
+    "floor(CAST(json_extract(x, '$[8][1][0][0]') AS DOUBLE))))",
+    _opt_types("x", "$[8][1][0][1]", "'VARCHAR'"),
+])
+
+
+def _opt_sql(x: str, path: str, types: tuple[str, ...], cast: str) -> str:
+    allowed = ", ".join(f"'{t}'" for t in types)
+    return f"CASE WHEN json_type({x}, '{path}') IN ({allowed}) THEN CAST(json_extract({x}, '{path}') AS {cast}) END"
+
+
+PLAY_SIMILAR_SQL = f"""
+WITH {_ENVELOPES},
+s0 AS (SELECT response_id, app_id, payload, json_type(payload, '$[1][1][1][21][0]') AS t
+       FROM env WHERE slot = 1 AND payload <> '' AND kind = 'play_app'),
+s1 AS (SELECT response_id, app_id, t,
+              CASE WHEN t = 'ARRAY' THEN json_extract(payload, '$[1][1][1][21][0][*]') END AS items
+       FROM s0 WHERE t IS NOT NULL AND t <> 'NULL'),
+s2 AS (SELECT *, t <> 'ARRAY' OR NOT coalesce(list_bool_and(list_transform(items, lambda x: {_ITEM_OK})), true) AS bad
+       FROM s1),
+un AS (SELECT response_id, app_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS pos, unnest(items) AS x
+       FROM s2 WHERE NOT bad)
+SELECT response_id, app_id, pos, replace(x ->> '$[0][0]', chr(0), '') AS similar_id,
+       replace(x ->> '$[3]', chr(0), '') AS title, replace(x ->> '$[14]', chr(0), '') AS developer,
+       {_opt_sql('x', '$[4][1]', ('BIGINT', 'UBIGINT', 'DOUBLE'), 'DOUBLE')} AS score,
+       CASE WHEN json_type(x, '$[4][0]') = 'VARCHAR' THEN replace(x ->> '$[4][0]', chr(0), '') END AS score_text,
+       {_opt_sql('x', '$[8][1][0][0]', ('BIGINT', 'UBIGINT', 'DOUBLE'), 'DOUBLE')} / 1000000.0 AS price,
+       CASE WHEN json_type(x, '$[8][1][0][1]') = 'VARCHAR' THEN replace(x ->> '$[8][1][0][1]', chr(0), '') END AS currency,
+       false AS error
+FROM un
+UNION ALL
+SELECT response_id, app_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true FROM s2 WHERE bad
+"""
