@@ -393,3 +393,53 @@ FROM un
 UNION ALL
 SELECT response_id, app_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true FROM s2 WHERE bad
 """
+
+_TRIM = r"regexp_replace({x}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+_TYPE_OK = ("json_type(t) = 'ARRAY' AND json_array_length(t) = 3 AND json_type(t, '$[0]') IN ('NULL', 'VARCHAR') "
+            "AND json_type(t, '$[1]') IN ('NULL', 'BOOLEAN') AND json_type(t, '$[2]') IN ('NULL', 'VARCHAR')")
+_CAT_OK = ("json_type(c) = 'ARRAY' AND json_array_length(c) = 5 AND json_type(c, '$[0]') = 'ARRAY' "
+           "AND json_array_length(c, '$[0]') = 3 AND json_type(c, '$[0][1]') IN ('NULL', 'VARCHAR') "
+           "AND json_type(c, '$[4]') IN ('NULL', 'ARRAY') "
+           f"AND coalesce(list_bool_and(list_transform(coalesce(json_extract(c, '$[4][*]'), {_NO_JSON}), "
+           f"lambda t: {_TYPE_OK})), true)")
+
+
+def _section_rows_sql(section: str, cats: str) -> str:
+    row = ("{'section': '" + section + "', 'cat_pos': CAST(i - 1 AS INTEGER), "
+           "'category': coalesce(c ->> '$[0][1]', ''), 'type_pos': CAST(j - 1 AS INTEGER), "
+           "'data_type': coalesce(t ->> '$[0]', ''), 'optional': coalesce(CAST(json_extract(t, '$[1]') AS BOOLEAN), false), "
+           "'purposes': coalesce(t ->> '$[2]', '')}")
+    return (f"flatten(list_transform({cats}, lambda c, i: list_transform("
+            f"coalesce(json_extract(c, '$[4][*]'), {_NO_JSON}), lambda t, j: {row})))")
+
+
+def _cats_sql(path: str) -> str:
+    t = f"json_type(root, '{path}')"
+    return f"CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN {_NO_JSON} WHEN {t} = 'ARRAY' THEN json_extract(root, '{path}[*]') END"
+
+
+PLAY_DATA_SAFETY_SQL = f"""
+WITH {_ENVELOPES},
+d0 AS (SELECT response_id, app_id, json_extract(payload, '$[1][2][137][4]') AS root
+       FROM env WHERE slot = 2 AND payload <> '' AND kind = 'play_app'),
+d1 AS (SELECT response_id, app_id, root,
+              root IS NULL OR json_type(root) = 'NULL' AS absent,
+              {_TRIM.format(x="CASE WHEN json_type(root, '$[0][1]') = 'VARCHAR' THEN root ->> '$[0][1]' ELSE '' END")}
+                AS share_title,
+              CASE WHEN json_type(root, '$[1][1]') = 'VARCHAR' THEN root ->> '$[1][1]' ELSE '' END AS collect_title,
+              {_cats_sql('$[0][0]')} AS sharing, {_cats_sql('$[1][0]')} AS collection FROM d0),
+d2 AS (SELECT *, NOT absent AND NOT (
+                 share_title IN ('Data shared', 'No data shared with third parties')
+                 AND collect_title IN ('Data collected', 'No data collected')
+                 AND sharing IS NOT NULL AND collection IS NOT NULL
+                 AND coalesce(list_bool_and(list_transform(sharing, lambda c: {_CAT_OK})), true)
+                 AND coalesce(list_bool_and(list_transform(collection, lambda c: {_CAT_OK})), true)) AS bad FROM d1),
+un AS (SELECT response_id, app_id,
+              unnest(list_concat({_section_rows_sql('sharing', 'sharing')},
+                                 {_section_rows_sql('collection', 'collection')})) AS r
+       FROM d2 WHERE NOT absent AND NOT bad)
+SELECT response_id, app_id, r.section, r.cat_pos, r.category, r.type_pos, r.data_type, r.optional, r.purposes,
+       false AS error FROM un
+UNION ALL
+SELECT response_id, app_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, bad FROM d2 WHERE absent OR bad
+"""
