@@ -161,3 +161,49 @@ FROM asked a LEFT JOIN first f USING (app_id)
 WHERE a.app_id IS NOT NULL AND a.app_id NOT IN (SELECT app_id FROM apple_documents)
   AND a.app_id NOT IN (SELECT app_id FROM apple_tombstones)
 """
+
+
+def _label_row(lp, lab, pp, pur, cp, cat, tp, dt) -> str:
+    return ("{" + f"'label_pos': CAST({lp} AS INTEGER), 'label': CAST({lab} AS VARCHAR), "
+            f"'purpose_pos': CAST({pp} AS INTEGER), 'purpose': CAST({pur} AS VARCHAR), "
+            f"'cat_pos': CAST({cp} AS INTEGER), 'category': CAST({cat} AS VARCHAR), "
+            f"'type_pos': CAST({tp} AS INTEGER), 'data_type': CAST({dt} AS VARCHAR)" + "}")
+
+
+def _items(x: str, key: str) -> str:
+    return f"coalesce(json_extract({x}, '$.{key}[*]'), CAST([] AS JSON[]))"
+
+
+def _category_rows(cats: str, lp: str, lab: str, pp: str, pur: str) -> str:
+    typed = _label_row(lp, lab, pp, pur, "cx - 1", "c ->> '$.identifier'", "tx - 1", "t ->> '$'")
+    untyped = _label_row(lp, lab, pp, pur, "cx - 1", "c ->> '$.identifier'", "NULL", "NULL")
+    return (f"flatten(list_transform({cats}, lambda c, cx: CASE WHEN len({_items('c', 'dataTypes')}) > 0 "
+            f"THEN list_transform({_items('c', 'dataTypes')}, lambda t, tx: {typed}) ELSE [{untyped}] END))")
+
+
+_LABEL = "l ->> '$.identifier'"
+_OWN = _category_rows(_items("l", "dataCategories"), "lx - 1", _LABEL, "NULL", "NULL")
+_PURPOSE = "pu ->> '$.identifier'"
+_UNDER = (f"flatten(list_transform({_items('l', 'purposes')}, lambda pu, px: CASE "
+          f"WHEN len({_items('pu', 'dataCategories')}) > 0 "
+          f"THEN {_category_rows(_items('pu', 'dataCategories'), 'lx - 1', _LABEL, 'px - 1', _PURPOSE)} "
+          f"ELSE [{_label_row('lx - 1', _LABEL, 'px - 1', _PURPOSE, 'NULL', 'NULL', 'NULL', 'NULL')}] END))")
+_LABEL_ROWS = (f"flatten(list_transform(labels, lambda l, lx: CASE WHEN len(list_concat({_OWN}, {_UNDER})) > 0 "
+               f"THEN list_concat({_OWN}, {_UNDER}) "
+               f"ELSE [{_label_row('lx - 1', _LABEL, 'NULL', 'NULL', 'NULL', 'NULL', 'NULL', 'NULL')}] END))")
+
+APPLE_PRIVACY_LABELS_SQL = f"""
+WITH {_BODIES},
+pv AS (SELECT response_id, body FROM q
+       WHERE kind = 'apple_privacy' AND coalesce(list_bool_and(list_transform(vals, lambda x: {_QUOTED_OK.format(x='x')})), true)),
+it AS (SELECT response_id, json_extract(body, '$.data[*]') AS items FROM pv),
+i AS (SELECT response_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS pos, unnest(items) AS item FROM it),
+k AS (SELECT response_id, TRY_CAST(ltrim(item ->> '$.id', '+') AS BIGINT) AS app_id, pos, item FROM i),
+a AS (SELECT response_id, app_id, arg_max(item, pos) AS item FROM k WHERE app_id IS NOT NULL GROUP BY ALL),
+lb AS (SELECT response_id, app_id, {_items('item', 'attributes.privacyDetails.privacyTypes')} AS labels FROM a),
+rw AS (SELECT response_id, app_id, CASE WHEN len(labels) > 0 THEN {_LABEL_ROWS}
+              ELSE [{_label_row('NULL', 'NULL', 'NULL', 'NULL', 'NULL', 'NULL', 'NULL', 'NULL')}] END AS rows FROM lb),
+un AS (SELECT response_id, app_id, unnest(rows) AS r FROM rw)
+SELECT response_id, app_id, r.label_pos, r.label, r.purpose_pos, r.purpose, r.cat_pos, r.category, r.type_pos,
+       r.data_type FROM un
+"""

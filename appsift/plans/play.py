@@ -355,11 +355,12 @@ def _opt_types(x: str, path: str, types: str) -> str:
     return f"coalesce(json_type({x}, '{path}'), 'NULL') IN ('NULL', {types})"
 
 
+_INT_TYPES = "'BIGINT', 'UBIGINT'"
 _ITEM_OK = " AND ".join([
     "json_type(x, '$[0][0]') = 'VARCHAR'", "json_type(x, '$[3]') = 'VARCHAR'", "json_type(x, '$[14]') = 'VARCHAR'",
     _opt_types("x", "$[4][1]", "'BIGINT', 'UBIGINT', 'DOUBLE'"),
     _opt_types("x", "$[4][0]", "'VARCHAR'"),
-    f"({_opt_types('x', '$[8][1][0][0]', chr(39) + 'BIGINT' + chr(39) + ', ' + chr(39) + 'UBIGINT' + chr(39))} OR "
+    f"({_opt_types('x', '$[8][1][0][0]', _INT_TYPES)} OR "
     "(json_type(x, '$[8][1][0][0]') = 'DOUBLE' AND CAST(json_extract(x, '$[8][1][0][0]') AS DOUBLE) = "
     "floor(CAST(json_extract(x, '$[8][1][0][0]') AS DOUBLE))))",
     _opt_types("x", "$[8][1][0][1]", "'VARCHAR'"),
