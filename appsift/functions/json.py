@@ -173,7 +173,7 @@ def get_string_list(v: Column, path: str, required: bool = False) -> Typed:
         good = items.isNotNull() & F.forall(vals, lambda it: is_string(it))
     value = F.transform(vals, lambda it: strip_nul(F.try_variant_get(it, "$", "string")))
     if "#" in path:
-        # gjson yields no result when the mapped container is not an array
+        # Mapping over something that is not an array yields no result, as if missing.
         not_array = ~missing & items.isNull()
         missing = missing | not_array
     return _typed_list(missing, good, value, required)

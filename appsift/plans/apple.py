@@ -55,7 +55,8 @@ def apple_scrape_round(spark: SparkSession, tables_dir: str, run_dir: str | None
     return settled
 
 
-# Reference SQL (DuckDB, tables registered as views under their own names).
+# What the jobs return, stated in DuckDB SQL over the tables registered as views
+# under their own names; tests compare each job with its statement.
 
 _QUOTED_OK = ("(json_type({x}) = 'VARCHAR' AND regexp_full_match({x} ->> '$', '[+-]?[0-9]+') "
               "AND TRY_CAST(ltrim({x} ->> '$', '+') AS BIGINT) IS NOT NULL)")

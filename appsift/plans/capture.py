@@ -36,7 +36,8 @@ def route_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.route_outcomes(responses(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their own names).
+# What the jobs return, stated in DuckDB SQL over the tables registered as views
+# under their own names; tests compare each job with its statement.
 
 CLASSIFY_RESPONSES_SQL = r"""
 WITH d AS (SELECT DISTINCT ON (response_id) response_id, kind, http_status, body FROM responses),

@@ -142,7 +142,8 @@ def play_scrape_round(spark: SparkSession, tables_dir: str, run_dir: str | None
     return settled.select("app_id", "outcome", "response_id", "request_id")
 
 
-# Reference SQL (DuckDB, tables registered as views under their own names).
+# What the jobs return, stated in DuckDB SQL over the tables registered as views
+# under their own names; tests compare each job with its statement.
 # Envelopes are split with DuckDB's JSON functions, and typing is checked
 # with json_type: integers are BIGINT/UBIGINT, or DOUBLE with no fraction.
 

@@ -53,7 +53,8 @@ def play_prices_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.schema(exported.schema).parquet(dataset)
 
 
-# Reference SQL (DuckDB, tables registered as views under their own names).
+# What the jobs return, stated in DuckDB SQL over the tables registered as views
+# under their own names; tests compare each job with its statement.
 
 PAID_APPS_SQL = """
 WITH f AS (SELECT app_id, arg_min(data, scraped_when) AS data FROM play_documents GROUP BY app_id),

@@ -113,7 +113,8 @@ def settled_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their own names).
+# What the jobs return, stated in DuckDB SQL over the tables registered as views
+# under their own names; tests compare each job with its statement.
 # Each states what its job returns, computed independently of the Spark code.
 
 PLAY_ID_RULE_SQL = r"regexp_full_match(lower({col}), '[a-z][a-z0-9_]*(\.[a-z][a-z0-9_]*)+')"
