@@ -40,9 +40,11 @@ def responses(spark: SparkSession, folder: str) -> DataFrame:
     parallel, while the kind filter and column pruning still reach the scan.
     """
     df = read_table(spark, folder, "responses")
-    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return df.dropDuplicates(["response_id", "kind"])
-    return df
+    try:
+        few = df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without RDD access (Spark Connect) read as is
+        few = False
+    return df.dropDuplicates(["response_id", "kind"]) if few else df
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
