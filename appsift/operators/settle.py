@@ -121,6 +121,59 @@ def assemble_play_apps(responses: DataFrame) -> DataFrame:
     return assembled.unionByName(failed.withColumn("record", F.lit(None).cast(assembled.schema["record"].dataType)))
 
 
+def price_attempts(responses: DataFrame) -> DataFrame:
+    """Per request: how its foreign price captures end the attempt.
+
+    A country's latest capture decides it: a network failure, a rate-limit
+    page or a field error is retried, a bad envelope or an available listing
+    without a currency is fatal, and not found or unavailable is fine.  A
+    request missing a country is retried.  ``_price_outcome`` is the worst
+    over the eight countries (fatal over retry over scraped).
+    """
+    from appsift.operators import prices as PR
+    from appsift.operators.responses import status_expr as _status
+
+    status = responses.filter(F.col("kind") == "play_price").select(
+        "response_id", "request_id", "country", _status(F.col("kind"), F.col("http_status"), F.col("body")).alias("status")
+    ).dropDuplicates(["response_id"])
+    caps = PR.capture_rows(responses).filter(F.col("kind") == "play_price").select(
+        "response_id", "found", "available", "currency", "price_error", "flag_error")
+    per_capture = status.join(caps, "response_id", "left").filter(F.col("country").isin(*PR.PRICE_COUNTRIES))
+    outcome = (
+        F.when(F.col("status").isin("network_error", "rate_limited"), F.lit("retry"))
+        .when(F.col("status") == "invalid", F.lit("fatal"))
+        .when(F.col("found").isNull(), F.lit("fatal"))
+        .when(~F.col("found"), F.lit("scraped"))
+        .when(F.col("flag_error"), F.lit("retry"))
+        .when(~F.col("available"), F.lit("scraped"))
+        .when(F.col("price_error"), F.lit("retry"))
+        .when(F.col("currency").isNull(), F.lit("fatal"))
+        .otherwise(F.lit("scraped"))
+    )
+    cause = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.col("found").isNull(), F.lit("bad_envelope"))
+        .when(~F.col("found"), F.lit("not_found"))
+        .when(F.col("flag_error") | (F.col("available") & F.col("price_error")), F.lit("field_error"))
+        .when(~F.col("available"), F.lit("unavailable"))
+        .when(F.col("currency").isNull(), F.lit("no_currency"))
+        .otherwise(F.lit("ok"))
+    )
+    latest = per_capture.groupBy("request_id", "country").agg(
+        F.max_by(F.struct(outcome.alias("o"), F.concat(F.lit("price:"), F.col("country"), F.lit(":"), cause).alias("r")),
+                 "response_id").alias("_c"))
+    rank = F.when(F.col("_c.o") == "fatal", 2).when(F.col("_c.o") == "retry", 1).otherwise(0)
+    return latest.groupBy("request_id").agg(
+        F.max_by("_c", rank).alias("_w"), F.count("*").alias("_n")
+    ).select(
+        "request_id",
+        F.when(F.col("_n") < len(PR.PRICE_COUNTRIES), F.when(F.col("_w.o") == "fatal", F.lit("fatal")).otherwise(F.lit("retry")))
+        .otherwise(F.col("_w.o")).alias("_price_outcome"),
+        F.when((F.col("_n") < len(PR.PRICE_COUNTRIES)) & (F.col("_w.o") != "fatal"), F.lit("price:missing"))
+        .otherwise(F.col("_w.r")).alias("_price_reason"),
+    )
+
+
 def play_outcome(status: Column, source: Column) -> Column:
     """Map an assembled status to the crawl's handling of the attempt."""
     return (
@@ -141,10 +194,19 @@ def route_outcomes(responses: DataFrame) -> DataFrame:
     rate-limited lookup or any other bad status or body is fatal), and a
     request still missing a half is left to retry.
     """
-    play = assemble_play_apps(responses).select(
+    assembled = assemble_play_apps(responses)
+    base_outcome = play_outcome(F.col("status"), F.col("error_source"))
+    paid_available = ((F.coalesce(F.col("record.price"), F.lit(0.0)) > 0)
+                      | (F.coalesce(F.col("record.original_price"), F.lit(0.0)) > 0)) \
+        & F.coalesce(F.col("record.available"), F.lit(False))
+    prices = price_attempts(responses)
+    play = assembled.join(prices, "request_id", "left").select(
         F.lit("play").alias("store"), "response_id", "request_id", "app_id",
-        play_outcome(F.col("status"), F.col("error_source")).alias("outcome"),
-        F.coalesce(F.col("error_source"), F.col("status")).alias("reason"))
+        F.when((base_outcome == "scraped") & paid_available,
+               F.coalesce(F.col("_price_outcome"), F.lit("retry"))).otherwise(base_outcome).alias("outcome"),
+        F.when((base_outcome == "scraped") & paid_available & (F.coalesce(F.col("_price_outcome"), F.lit("retry")) != "scraped"),
+               F.coalesce(F.col("_price_reason"), F.lit("price:missing")))
+        .otherwise(F.coalesce(F.col("error_source"), F.col("status"))).alias("reason"))
 
     halves = A.response_summaries(responses)
     lookup_fatal = (F.col("kind") == "apple_lookup") & (F.col("http_status") == 429)
