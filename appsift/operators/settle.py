@@ -253,14 +253,17 @@ def play_round(responses: DataFrame, documents: DataFrame, tombstones: DataFrame
 
     The earliest settling capture wins, by ``(fetched_at, response_id)``.  A
     paid, available app settles as scraped only when its request's
-    per-country prices are complete; otherwise it stays pending.
+    per-country prices are complete; otherwise the attempt is retried, or is
+    fatal when a country's capture cannot be used (see ``price_attempts``).
     """
     assembled = assemble_play_apps(responses).filter(F.col("app_id").isNotNull())
     paid = (F.coalesce(F.col("record.price"), F.lit(0.0)) > 0) | (F.coalesce(F.col("record.original_price"), F.lit(0.0)) > 0)
     needs_prices = (F.col("status") == "scraped") & paid & F.coalesce(F.col("record.available"), F.lit(False))
     complete = country_prices.select("request_id").distinct().withColumn("_priced", F.lit(True))
-    flagged = assembled.join(complete, "request_id", "left").withColumn(
-        "outcome", F.when(needs_prices & F.col("_priced").isNull(), F.lit("pending"))
+    price_outcome = price_attempts(responses).select("request_id", "_price_outcome")
+    held_back = F.coalesce(F.when(F.col("_price_outcome") != "scraped", F.col("_price_outcome")), F.lit("retry"))
+    flagged = assembled.join(complete, "request_id", "left").join(price_outcome, "request_id", "left").withColumn(
+        "outcome", F.when(needs_prices & F.col("_priced").isNull(), held_back)
         .otherwise(play_outcome(F.col("status"), F.col("error_source"))))
     settles = F.col("outcome").isin("scraped", "not_found")
     order = F.when(settles, F.struct("fetched_at", "response_id"))
