@@ -159,3 +159,32 @@ def test_details_record_statuses(spark):
     assert got[1].price == 1.99 and got[1].permissions[1]["group"] == "Other"
     assert got[2].status == "not_found"
     assert got[3].status == "error" and got[3].title is None
+
+
+def test_price_captures_route_the_attempt(spark):
+    from appsift.operators.prices import PRICE_COUNTRIES
+    from appsift.operators.settle import price_attempts
+
+    def price_body(currency):
+        details = dict(GOOD_DETAILS)
+        if currency is None:
+            del details["1.2.57.0.0.0.0.1.0.1"]
+        else:
+            details["1.2.57.0.0.0.0.1.0.1"] = currency
+        return play_body([(payload(details), "0")])
+
+    rows, rid = [], 100
+    # Request a: every country fine.  Request b: one country lacks a currency.
+    # Request c: one country was never captured.
+    for request, skip, bad in (("a", None, None), ("b", None, "jp"), ("c", "br", None)):
+        for country in PRICE_COUNTRIES:
+            if country == skip:
+                continue
+            rid += 1
+            rows.append(response(rid, "play_price", price_body(None if country == bad else "EUR"),
+                                 request_id=request, country=country))
+    got = {r.request_id: (r._price_outcome, r._price_reason)
+           for r in price_attempts(responses_df(spark, rows)).collect()}
+    assert got["a"][0] == "scraped"
+    assert got["b"] == ("fatal", "price:jp:no_currency")
+    assert got["c"] == ("retry", "price:missing")
