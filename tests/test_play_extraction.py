@@ -188,3 +188,30 @@ def test_price_captures_route_the_attempt(spark):
     assert got["a"][0] == "scraped"
     assert got["b"] == ("fatal", "price:jp:no_currency")
     assert got["c"] == ("retry", "price:missing")
+
+
+def test_play_round_earliest_settlement_wins(spark):
+    import datetime as dt
+
+    from appsift.operators.prices import country_prices
+    from appsift.operators.settle import play_round
+
+    free = dict(GOOD_DETAILS, **{"1.2.57.0.0.0.0.1.0.0": 0})
+    similar = payload({"1.1.1.21.0": []})
+    found = play_body([(payload(free), "0"), (similar, "1")])
+    missing = play_body([("", "0"), (similar, "1")])
+    def t(minute):
+        return dt.datetime(2026, 3, 2, 0, minute)
+
+    rows = [
+        response(1, "play_app", None, app_ids=["com.example.a"], http_status=None, fetched_at=t(1)),
+        response(2, "play_app", found, app_ids=["com.example.a"], request_id="r2", fetched_at=t(3)),
+        response(3, "play_app", missing, app_ids=["com.example.a"], request_id="r3", fetched_at=t(2)),
+        response(4, "play_app", found, app_ids=["com.example.b"], request_id="r4", fetched_at=t(1)),
+        response(5, "play_app", found, app_ids=["com.example.c"], request_id="r5", fetched_at=t(1)),
+    ]
+    resp = responses_df(spark, rows)
+    docs = spark.createDataFrame([("com.example.c", 1, "{}")], "app_id string, scraped_when bigint, data string")
+    tombs = spark.createDataFrame([], "app_id string, scraped_when bigint")
+    got = {r.app_id: (r.outcome, r.response_id) for r in play_round(resp, docs, tombs, country_prices(resp)).collect()}
+    assert got == {"com.example.a": ("not_found", 3), "com.example.b": ("scraped", 4)}
