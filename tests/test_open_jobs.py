@@ -52,3 +52,16 @@ def test_html_to_text_leaves_no_markup(spark, sf001):
                      | F.col("text").contains("&amp;")).count() == 0
     plain = df.filter(~F.col("description_html").rlike("[<&]"))
     assert plain.filter(F.col("text") != F.regexp_replace("description_html", r"^[ \t\n\r\f]+", "")).count() == 0
+
+
+def test_zone_less_times_do_not_depend_on_the_session_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted(str(r) for r in play.normalize_times(spark, sf001).collect()))
+            results.append(sorted(str(r) for r in prices.play_prices_export(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[2] and results[1] == results[3]
