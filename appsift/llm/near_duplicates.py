@@ -27,6 +27,7 @@ from appsift.llm.counts import hashed_counts
 from appsift.llm.graph import components
 from appsift.llm.storage import written
 from appsift.llm.text import NOT_SPACE, mix, slices, windows, words
+from appsift.llm.tiles import SCHEMA, dealt, met
 from appsift.sources.tables import read_table
 
 WORDS = 5
@@ -91,20 +92,16 @@ def _meetings(docs: DataFrame, tiles: int) -> DataFrame:
                 entries.append(entry)
             entries = np.concatenate(entries)
             tile = entries["shingle"].astype(np.int64) * tiles >> 32
-            order = np.argsort(tile, kind="stable")
-            ends = np.searchsorted(tile[order], np.arange(tiles + 1))
-            used = np.flatnonzero(np.diff(ends))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.int32()), pa.array([entries[order[ends[t]: ends[t + 1]]].tobytes() for t in used], pa.binary())], ["tile", "entries"])
+            yield dealt(entries, tile, tiles)
 
     def meet(table: pa.Table) -> pa.Table:
-        entries = np.concatenate([np.frombuffer(e.as_py(), ENTRY) for e in table["entries"]])
+        entries = met(table, ENTRY)
         entries = entries[np.lexsort((entries["node"], entries["size"], entries["shingle"]))]
         same = entries["shingle"][1:] == entries["shingle"][:-1]
         entries = entries[np.append(True, ~same | (entries["node"][1:] != entries["node"][:-1]))]
         first = np.flatnonzero(np.append(True, entries["shingle"][1:] != entries["shingle"][:-1]))
         sizes = np.diff(np.append(first, len(entries)))
-        ids = np.add.reduceat(mix(entries["node"].view(np.uint64) if entries["node"].flags.c_contiguous else np.ascontiguousarray(entries["node"]).view(np.uint64)), first)
+        ids = np.add.reduceat(mix(entries["node"].astype(np.uint64)), first)
         _, groups = np.unique(ids, return_index=True)
         groups = groups[sizes[groups] > 1]
         rows = np.repeat(first[groups], sizes[groups]) + np.arange(sizes[groups].sum()) - np.repeat(np.cumsum(sizes[groups]) - sizes[groups], sizes[groups])
@@ -112,9 +109,9 @@ def _meetings(docs: DataFrame, tiles: int) -> DataFrame:
         offsets = pa.array(np.append(0, np.cumsum(sizes[groups])), pa.int32())
         return pa.table({"id": pa.array(ids[groups].view(np.int64)), "members": pa.ListArray.from_arrays(offsets, members)})
 
-    dealt = docs.select("text").mapInArrow(deal, "tile int, entries binary")
-    met = dealt.groupBy("tile").applyInArrow(meet, "id long, members array<struct<size: long, node: long>>")
-    return written(met.dropDuplicates(["id"]), "near-duplicates")
+    groups = docs.select("text").mapInArrow(deal, SCHEMA).groupBy("tile").applyInArrow(
+        meet, "id long, members array<struct<size: long, node: long>>")
+    return written(groups.dropDuplicates(["id"]), "near-duplicates")
 
 
 def _possible(a: Column, b: Column) -> Column:
