@@ -20,18 +20,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUL = "\u0000"
+END_MARKER = "end of the parsed value"
+#: Epoch seconds of the years 1 to 9999, the range of Spark's timestamps.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 def parse_strict(text: Column) -> Column:
     """Parse ``text`` as exactly one JSON value, or NULL.
 
     ``try_parse_json`` ignores text after the first value, so the input is
-    wrapped as the first item of an array with a sentinel second item; any
-    trailing text then breaks the array and the parse fails.
+    wrapped as the first item of an array whose second item is a marker; any
+    trailing text then breaks the array or takes the marker's place.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 2, F.get(items, 0))
+    ended = F.try_variant_get(F.get(items, 1), "$", "string") == END_MARKER
+    return F.when((F.size(items) == 2) & ended, F.get(items, 0))
 
 
 def json_path(path: str) -> str:
@@ -136,8 +140,15 @@ def epoch_to_ntz(seconds: Column) -> Column:
     return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds.cast("decimal(18,0)"))
 
 
-def get_time(v: Column, path: str, required: bool = False) -> Typed:
+def get_epoch(v: Column, path: str, required: bool = False) -> Typed:
+    """Epoch seconds; a number that no timestamp can hold is of the wrong type."""
     t = get_int(v, path, required)
+    fits = t.value.between(*EPOCH_RANGE)
+    return Typed(F.when(fits, t.value), t.ok & F.coalesce(fits, F.lit(True)))
+
+
+def get_time(v: Column, path: str, required: bool = False) -> Typed:
+    t = get_epoch(v, path, required)
     return Typed(epoch_to_timestamp(t.value), t.ok)
 
 

@@ -69,17 +69,21 @@ def _as_text(x: Column) -> Column:
     return F.when(J.is_string(x), F.try_variant_get(x, "$", "string")).otherwise(F.to_json(x))
 
 
-def quoted_values(body_v: Column, kind: Column) -> Column:
+def quoted_values(body_v: Column, kind: Column, size_first: Column | None = None) -> Column:
     """Every quoted number of a body, in document order, as ``array<variant>``.
 
-    Lookup: each result's ``genreIds`` items, then its ``fileSizeBytes``.
-    Privacy: each ``data[].id``.
+    Lookup: each result's ``genreIds`` items, then its ``fileSizeBytes`` (the
+    other way round where ``size_first``).  Privacy: each ``data[].id``.
     """
     results = _variant_list(_key(body_v, "results"))
-    per_result = F.transform(results, lambda r: F.concat(
-        _variant_list(_key(r, "genreIds")),
-        F.filter(F.array(_key(r, "fileSizeBytes")), lambda x: x.isNotNull()),
-    ))
+
+    def of_result(r: Column) -> Column:
+        genres = _variant_list(_key(r, "genreIds"))
+        size = F.filter(F.array(_key(r, "fileSizeBytes")), lambda x: x.isNotNull())
+        in_order = F.concat(genres, size)
+        return in_order if size_first is None else F.when(size_first, F.concat(size, genres)).otherwise(in_order)
+
+    per_result = F.transform(results, of_result)
     data = _variant_list(_key(body_v, "data"))
     ids = F.filter(F.transform(data, lambda d: _key(d, "id")), lambda x: x.isNotNull())
     return F.when(kind == "apple_lookup", F.flatten(per_result)).otherwise(ids)
@@ -104,8 +108,10 @@ def apple_bodies(responses: DataFrame, kinds: tuple[str, ...] = APPLE_KINDS,
 
 def quoted_numbers(responses: DataFrame) -> DataFrame:
     """Per response: how many quoted integers it holds and which are malformed."""
-    df = apple_bodies(responses)
-    values = quoted_values(F.col("body_v"), F.col("kind"))
+    # Parsed objects do not keep the order of their keys; the body's text does.
+    size, genres = (F.locate(f'"{key}"', F.col("body")) for key in ("fileSizeBytes", "genreIds"))
+    df = apple_bodies(responses.withColumn("size_first", (size > 0) & (size < genres)), columns=("size_first",))
+    values = quoted_values(F.col("body_v"), F.col("kind"), F.col("size_first"))
     bad = F.transform(F.filter(values, lambda x: ~_quoted_ok(x)), _as_text)
     return (
         df.select("response_id", "kind", F.size(values).cast("bigint").alias("n_quoted"), bad.alias("bad_values"))
@@ -323,8 +329,9 @@ def summarize_responses(responses: DataFrame) -> DataFrame:
                              lambda r: F.try_variant_get(_key(r, "trackId"), "$", "bigint"))
     privacy_ids = F.transform(J.as_array(_key(F.col("body_v"), "data")),
                               lambda d: parse_int64(F.try_variant_get(_key(d, "id"), "$", "string")))
-    found = F.array_distinct(F.filter(F.when(F.col("kind") == "apple_lookup", lookup_ids).otherwise(privacy_ids),
-                                      lambda x: x.isNotNull()))
+    ids = F.coalesce(F.when(F.col("kind") == "apple_lookup", lookup_ids).otherwise(privacy_ids),
+                     F.array().cast("array<bigint>"))  # a body without its list answers for no app
+    found = F.array_distinct(F.filter(ids, lambda x: x.isNotNull()))
     good = F.coalesce(
         (F.col("http_status") == 200) & F.col("body_v").isNotNull()
         & F.forall(quoted_values(F.col("body_v"), F.col("kind")), _quoted_ok),

@@ -10,6 +10,8 @@ measured size allows.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -203,7 +205,7 @@ def closure_edges(documents: DataFrame) -> DataFrame:
     return edges.filter(F.coalesce(is_valid_play_id(F.col("dst")), F.lit(False))).distinct()
 
 
-def similar_closure(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def similar_closure(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first expansion from ``seeds`` along ``edges``: each reached ID with its hop distance.
 
     One round per hop: the frontier is joined to the edges and IDs already
@@ -211,13 +213,12 @@ def similar_closure(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000
     checkpointed, so the work and the writes of a round are proportional to
     that round, and the visited set is the union of the checkpointed rounds
     (each a one-step lineage).  The loop ends when a round finds nothing new;
-    on a finite graph that happens after at most as many rounds as there are
-    IDs, and ``max_rounds`` guards against a runaway input.
+    that happens after at most as many rounds as there are IDs.
     """
     frontier = seeds.select("app_id").distinct().withColumn("hops", F.lit(0)).checkpoint(eager=True)
     rounds = [frontier]
     edges = edges.select("src", "dst")
-    for hop in range(1, max_rounds + 1):
+    for hop in itertools.count(1):
         visited = rounds[0]
         for r in rounds[1:]:
             visited = visited.unionByName(r)
@@ -232,7 +233,6 @@ def similar_closure(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000
             return visited
         rounds.append(reached)
         frontier = reached
-    raise RuntimeError(f"similar_closure did not converge in {max_rounds} rounds")
 
 
 # ---------------------------------------------------------------- checks

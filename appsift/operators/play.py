@@ -158,7 +158,7 @@ def extract_fields(envelopes: DataFrame) -> DataFrame:
 
 def developer_id(url: Column) -> Column:
     """Developer ID from a developer link, or NULL when the link has neither known form."""
-    after_prefix = F.substring(url, len(DEVELOPER_NAME_PREFIX) + 1, 1 << 30)
+    after_prefix = F.substr(url, F.lit(len(DEVELOPER_NAME_PREFIX) + 1))
     query = F.regexp_extract(url, r"^/store/apps/dev\?([^#]*)", 1)
     raw_id = F.regexp_extract(F.concat(F.lit("&"), query), r"&id=([^&]*)", 1)
     decoded = F.try_url_decode(raw_id)
@@ -238,7 +238,7 @@ def rating_histogram(envelopes: DataFrame) -> DataFrame:
 
 def normalize_times(envelopes: DataFrame) -> DataFrame:
     v = F.col("payload_v")
-    typed = {n: J.get_int(v, p) for n, p in TIME_FIELDS}
+    typed = {n: J.get_epoch(v, p) for n, p in TIME_FIELDS}
     ok = F.lit(True)
     for t in typed.values():
         ok = ok & t.ok

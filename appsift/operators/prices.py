@@ -81,6 +81,7 @@ def paid_requests(captures: DataFrame) -> DataFrame:
     return captures.filter(
         (F.col("kind") == "play_app") & F.col("found") & ~F.col("error") & F.col("available")
         & is_paid(F.col("price"), F.col("original_price")) & F.col("request_id").isNotNull()
+        & F.col("currency").isNotNull()  # without one the request is held back
     ).groupBy("request_id").agg(
         F.max_by(F.struct("app_id", "currency", "price", "original_price"), "response_id").alias("_r")
     ).select("request_id", "_r.*")
@@ -165,7 +166,7 @@ def price_work_list(responses: DataFrame, documents: DataFrame, tombstones: Data
             .join(tombstones.select("app_id"), "app_id", "left_anti"))
     wanted = reqs.select("request_id", "app_id",
                          F.explode(F.array(*[F.lit(c) for c in PRICE_COUNTRIES])).alias("country"))
-    ok = classify_responses(responses).filter(F.col("status") == "ok").select("response_id")
+    ok = classify_responses(responses.filter(F.col("kind") == "play_price")).filter(F.col("status") == "ok").select("response_id")
     have = (responses.filter(F.col("kind") == "play_price").select("response_id", "request_id", "country")
             .join(ok, "response_id", "left_semi").select("request_id", "country").distinct())
     return wanted.join(have, ["request_id", "country"], "left_anti").select("request_id", "app_id", "country")

@@ -44,7 +44,7 @@ def distinct_responses(responses: DataFrame, kinds: tuple[str, ...] | None = Non
 
 def play_body_value(body: Column) -> Column:
     """The parsed JSON after the Play prefix, or NULL when the prefix is missing or the JSON is bad."""
-    return F.when(body.startswith(PLAY_PREFIX), J.parse_strict(F.substring(body, len(PLAY_PREFIX) + 1, 1 << 30)))
+    return F.when(body.startswith(PLAY_PREFIX), J.parse_strict(F.substr(body, F.lit(len(PLAY_PREFIX) + 1))))
 
 
 def play_body_ok(body_v: Column) -> Column:
@@ -87,7 +87,7 @@ def _slot_value(x: Column) -> Column:
     return F.when(J.is_string(x) & text.rlike(r"^[+-]?[0-9]+\z"), F.regexp_replace(text, r"^\+", "").try_cast("int"))
 
 
-def envelope_rows(play_responses: DataFrame) -> DataFrame:
+def envelope_rows(play_responses: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Explode well-formed Play responses into envelopes, keeping the parsed payload.
 
     ``play_responses`` are distinct Play responses.  Output columns are the
@@ -95,6 +95,7 @@ def envelope_rows(play_responses: DataFrame) -> DataFrame:
     error``.  A response with a bad slot or a non-JSON payload in any kept
     entry gives one row with ``error`` true and the envelope columns NULL.
     ``payload_v`` is the payload parsed once, for the extraction operators.
+    ``keep_empty`` gives a response without any envelope such a row too.
     """
     df = play_responses
     if "_body_v" not in df.columns:
@@ -127,7 +128,10 @@ def envelope_rows(play_responses: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("slot"), F.lit(None).cast("string").alias("payload"),
         F.lit(None).cast("variant").alias("payload_v"), F.lit(True).alias("bad"),
     ))
-    chosen = F.when(F.exists(F.col("_entries"), lambda s: s["bad"]), error_row).otherwise(F.col("_entries"))
+    unusable = F.exists(F.col("_entries"), lambda s: s["bad"])
+    if keep_empty:
+        unusable = unusable | (F.size("_entries") == 0)
+    chosen = F.when(unusable, error_row).otherwise(F.col("_entries"))
     rest = [c for c in play_responses.columns if c not in ("body", "_body_v")]
     return (
         df.withColumn("_entries", entries)

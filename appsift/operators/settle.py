@@ -29,7 +29,7 @@ def _details_struct(v: Column) -> tuple[Column, Column]:
 
 def envelope_results(play_responses: DataFrame) -> DataFrame:
     """Per envelope of distinct play_app responses: its slot result and record piece."""
-    env = envelope_rows(play_responses)
+    env = envelope_rows(play_responses, keep_empty=True)
     v = F.col("payload_v")
     details, detail_errors = _details_struct(v)
     similar, similar_ok = P.similar_items(v)
@@ -47,7 +47,9 @@ def envelope_results(play_responses: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     source = (F.when(F.col("error"), F.lit("envelope"))
-              .when(slot == SLOT_DETAILS, F.lit("details")).when(slot == SLOT_SIMILAR, F.lit("similar"))
+              .when(slot == SLOT_DETAILS, F.lit("details"))
+              .when((slot == SLOT_SIMILAR) & similar.isNull(), F.lit("similar_list"))
+              .when(slot == SLOT_SIMILAR, F.lit("similar"))
               .when(slot == SLOT_DATA_SAFETY, F.lit("data_safety")).otherwise(F.lit("slot")))
     message = F.when(slot == SLOT_DETAILS, F.array_join(detail_errors, "; "))
     data_safety = F.when(ds["present"], F.struct(
@@ -82,7 +84,7 @@ def assemble_play_apps(responses: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("error"), F.lit(None).alias("record")).dropDuplicates(["response_id"])
 
     res = envelope_results(classified.filter(F.col("_status") == "ok").drop("_status"))
-    fail_pos = F.when(F.col("res.result") != "ok", F.col("pos"))
+    fail_pos = F.when(F.col("res.result") != "ok", F.coalesce("pos", F.lit(-1)))  # a bad response has no position
     agg = res.groupBy("response_id").agg(
         F.first("request_id").alias("request_id"), F.first("app_ids").alias("app_ids"),
         F.first("country").alias("country"), F.first("language").alias("language"),
@@ -185,7 +187,16 @@ def play_outcome(status: Column, source: Column) -> Column:
     )
 
 
-def route_outcomes(responses: DataFrame) -> DataFrame:
+def is_paid_record() -> Column:
+    return (F.coalesce(F.col("record.price"), F.lit(0.0)) > 0) | (F.coalesce(F.col("record.original_price"), F.lit(0.0)) > 0)
+
+
+def lacks_currency() -> Column:
+    """A paid, available listing must name its currency."""
+    return F.coalesce(is_paid_record() & F.col("record.available") & F.col("record.currency").isNull(), F.lit(False))
+
+
+def route_outcomes(responses: DataFrame, strict: bool = False) -> DataFrame:
     """Every capture attempt sorted into scraped, not_found, retry or fatal.
 
     Play: one row per app response.  Apple: one row per requested app of
@@ -193,19 +204,20 @@ def route_outcomes(responses: DataFrame) -> DataFrame:
     (a rate-limited privacy call or a network failure is retried, a
     rate-limited lookup or any other bad status or body is fatal), and a
     request still missing a half is left to retry.
+
+    With ``strict`` the job fails at the first fatal outcome.
     """
     assembled = assemble_play_apps(responses)
     base_outcome = play_outcome(F.col("status"), F.col("error_source"))
-    paid_available = ((F.coalesce(F.col("record.price"), F.lit(0.0)) > 0)
-                      | (F.coalesce(F.col("record.original_price"), F.lit(0.0)) > 0)) \
-        & F.coalesce(F.col("record.available"), F.lit(False))
+    needs_prices = (base_outcome == "scraped") & is_paid_record()
+    price_outcome = F.coalesce(F.col("_price_outcome"), F.lit("retry"))
     prices = price_attempts(responses)
     play = assembled.join(prices, "request_id", "left").select(
         F.lit("play").alias("store"), "response_id", "request_id", "app_id",
-        F.when((base_outcome == "scraped") & paid_available,
-               F.coalesce(F.col("_price_outcome"), F.lit("retry"))).otherwise(base_outcome).alias("outcome"),
-        F.when((base_outcome == "scraped") & paid_available & (F.coalesce(F.col("_price_outcome"), F.lit("retry")) != "scraped"),
-               F.coalesce(F.col("_price_reason"), F.lit("price:missing")))
+        F.when(needs_prices & lacks_currency(), F.lit("fatal")).when(needs_prices, price_outcome)
+        .otherwise(base_outcome).alias("outcome"),
+        F.when(needs_prices & lacks_currency(), F.lit("no_currency"))
+        .when(needs_prices & (price_outcome != "scraped"), F.coalesce(F.col("_price_reason"), F.lit("price:missing")))
         .otherwise(F.coalesce(F.col("error_source"), F.col("status"))).alias("reason"))
 
     halves = A.response_summaries(responses)
@@ -241,7 +253,11 @@ def route_outcomes(responses: DataFrame) -> DataFrame:
     apple_good = pairs.join(per_request.select("request_id", "response_id"), "request_id").select(
         F.lit("apple").alias("store"), "response_id", "request_id", F.col("app_id").cast("string").alias("app_id"),
         "outcome", F.col("outcome").alias("reason"))
-    return play.unionByName(apple_failed).unionByName(apple_good)
+    routed = play.unionByName(apple_failed).unionByName(apple_good)
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("fatal outcome: "), F.concat_ws(" ", "store", "app_id", "reason")))
+        routed = routed.withColumn("outcome", F.when(F.col("outcome") == "fatal", failure.cast("string")).otherwise(F.col("outcome")))
+    return routed
 
 
 # ---------------------------------------------------------------- Play round
@@ -252,18 +268,20 @@ def play_round(responses: DataFrame, documents: DataFrame, tombstones: DataFrame
     """Per unsettled captured Play app: its settlement in this round.
 
     The earliest settling capture wins, by ``(fetched_at, response_id)``.  A
-    paid, available app settles as scraped only when its request's
-    per-country prices are complete; otherwise the attempt is retried, or is
+    paid app settles as scraped only when its request's per-country prices
+    are complete; otherwise the attempt is retried, or is
     fatal when a country's capture cannot be used (see ``price_attempts``).
     """
     assembled = assemble_play_apps(responses).filter(F.col("app_id").isNotNull())
-    paid = (F.coalesce(F.col("record.price"), F.lit(0.0)) > 0) | (F.coalesce(F.col("record.original_price"), F.lit(0.0)) > 0)
-    needs_prices = (F.col("status") == "scraped") & paid & F.coalesce(F.col("record.available"), F.lit(False))
+    needs_prices = (F.col("status") == "scraped") & is_paid_record()
+    available = F.coalesce(F.col("record.available"), F.lit(False))
+    # Complete price rows exist only for apps that are available in the primary country.
+    priced = F.when(available, F.col("_priced").isNotNull()).otherwise(F.coalesce(F.col("_price_outcome") == "scraped", F.lit(False)))
     complete = country_prices.select("request_id").distinct().withColumn("_priced", F.lit(True))
     price_outcome = price_attempts(responses).select("request_id", "_price_outcome")
     held_back = F.coalesce(F.when(F.col("_price_outcome") != "scraped", F.col("_price_outcome")), F.lit("retry"))
     flagged = assembled.join(complete, "request_id", "left").join(price_outcome, "request_id", "left").withColumn(
-        "outcome", F.when(needs_prices & F.col("_priced").isNull(), held_back)
+        "outcome", F.when(needs_prices & lacks_currency(), F.lit("fatal")).when(needs_prices & ~priced, held_back)
         .otherwise(play_outcome(F.col("status"), F.col("error_source"))))
     settles = F.col("outcome").isin("scraped", "not_found")
     order = F.when(settles, F.struct("fetched_at", "response_id"))

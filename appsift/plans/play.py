@@ -101,9 +101,9 @@ def html_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     env = _details_envelopes(spark, tables_dir)
     captured = env.select(
-        F.lit("response").alias("source"), F.col("response_id").cast("string").alias("key"), "app_id",
+        F.lit("response").alias("source"), F.col("response_id").cast("string").alias("key"), "app_id", "pos",
         P.J.get_string(F.col("payload_v"), "1.2.72.0.1").value.alias("description_html"),
-        F.lit(None).cast("string").alias("stored_text")).dropDuplicates(["key"])
+        F.lit(None).cast("string").alias("stored_text")).dropDuplicates(["key", "pos"]).drop("pos")
     rec = play_record(F.col("data"), "description_html string, description string")
     stored = read_table(spark, tables_dir, "play_documents").select(
         F.lit("document").alias("source"), F.col("scraped_when").cast("string").alias("key"), "app_id",

@@ -168,4 +168,5 @@ def apple_export(documents: DataFrame) -> DataFrame:
 
 def _utc_ntz(ts: Column) -> Column:
     """An instant as the zone-less UTC wall time, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)

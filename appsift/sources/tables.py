@@ -28,23 +28,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The captured responses, spread over the cluster when the files alone would not be.
-
-    Parsing happens map-side, so the scan's partitions are the parallelism of
-    the heaviest work.  A large table yields far more file splits than cores
-    and is read as is (jobs collapse copies after extraction, on narrow
-    rows).  A table stored in fewer splits than the cluster has cores (one
-    small file, one row group) is instead collapsed on ``(response_id, kind)``
-    first: copies must go anyway, the shuffle spreads the rows, and the
-    aggregate keeps the body-parsing filters above it, where they run in
-    parallel, while the kind filter and column pruning still reach the scan.
+    """The captured responses as stored, copies included.
+
+    Parsing happens map-side on the scan's partitions; jobs collapse copies
+    after extraction, on narrow rows.
     """
-    df = read_table(spark, folder, "responses")
-    try:
-        few = df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without RDD access (Spark Connect) read as is
-        few = False
-    return df.dropDuplicates(["response_id", "kind"]) if few else df
+    return read_table(spark, folder, "responses")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:

@@ -16,12 +16,12 @@ LOOKUP = {"resultCount": 3, "results": [
     {"trackId": 11, "trackName": "A2", "artworkUrl60": " ", "genreIds": ["+6003", "6004"]},
 ]}
 PRIVACY = {"data": [{"id": "11", "attributes": {"privacyDetails": {"privacyTypes": [
-    {"identifier": "DATA_NOT_LINKED_TO_YOU", "dataCategories": [], "purposes": [
-        {"identifier": "ANALYTICS", "dataCategories": [
-            {"identifier": "IDENTIFIERS", "dataTypes": ["Device ID"]},
-            {"identifier": "USAGE_DATA", "dataTypes": []}]}]},
-    {"identifier": "DATA_USED_TO_TRACK_YOU", "dataCategories": [
-        {"identifier": "LOCATION", "dataTypes": ["Coarse Location", "Precise Location"]}], "purposes": []}]}}},
+    {"identifier": "LABEL_ONE", "dataCategories": [], "purposes": [
+        {"identifier": "PURPOSE_ONE", "dataCategories": [
+            {"identifier": "CATEGORY_ONE", "dataTypes": ["Type one"]},
+            {"identifier": "CATEGORY_TWO", "dataTypes": []}]}]},
+    {"identifier": "LABEL_TWO", "dataCategories": [
+        {"identifier": "CATEGORY_THREE", "dataTypes": ["Type two", "Type three"]}], "purposes": []}]}}},
     {"id": "13", "attributes": {"privacyDetails": {"privacyTypes": []}}}]}
 BAD_LOOKUP = {"resultCount": 1, "results": [{"trackId": 13, "genreIds": ["13x05", 6001], "fileSizeBytes": 5}]}
 
@@ -74,9 +74,9 @@ def test_privacy_label_rows(spark):
         (r.app_id, r.label, r.purpose, r.category, r.data_type)
         for r in A.apple_privacy_labels(frame(spark)).filter("response_id = 2").collect())
     assert got == sorted([
-        (11, "DATA_NOT_LINKED_TO_YOU", "ANALYTICS", "IDENTIFIERS", "Device ID"),
-        (11, "DATA_NOT_LINKED_TO_YOU", "ANALYTICS", "USAGE_DATA", None),
-        (11, "DATA_USED_TO_TRACK_YOU", None, "LOCATION", "Coarse Location"),
-        (11, "DATA_USED_TO_TRACK_YOU", None, "LOCATION", "Precise Location"),
+        (11, "LABEL_ONE", "PURPOSE_ONE", "CATEGORY_ONE", "Type one"),
+        (11, "LABEL_ONE", "PURPOSE_ONE", "CATEGORY_TWO", None),
+        (11, "LABEL_TWO", None, "CATEGORY_THREE", "Type two"),
+        (11, "LABEL_TWO", None, "CATEGORY_THREE", "Type three"),
         (13, None, None, None, None),
     ])

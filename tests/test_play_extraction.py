@@ -131,7 +131,7 @@ def test_similar_items_and_one_bad_item(spark):
 
 def test_data_safety_and_practices(spark):
     section = [[None, " No data shared with third parties "],
-               [[[[None, "Location", None], None, None, None, [["Precise location", True, "Analytics, Fraud prevention, security, and compliance"]]]],
+               [[[[None, "Places", None], None, None, None, [["Harbour visited", True, "Route planning, Weather alerts"]]]],
                 "Data collected"]]
     practices = [None, "Security practices", [[None, "Encrypted in transit"]]]
     good = payload({"1.2.137.4": section, "1.2.137.9": practices})
@@ -142,8 +142,8 @@ def test_data_safety_and_practices(spark):
     env = R.play_envelopes(responses_df(spark, rows), slot=2)
     got = sorted((r.response_id, r.section, r.category, r.data_type, r.optional, r.purposes, r.error)
                  for r in P.play_data_safety(env).collect())
-    assert got == [(1, "collection", "Location", "Precise location", True,
-                    "Analytics, Fraud prevention, security, and compliance", False),
+    assert got == [(1, "collection", "Places", "Harbour visited", True,
+                    "Route planning, Weather alerts", False),
                    (2, None, None, None, None, None, True), (3, None, None, None, None, None, False)]
     sp = {r.response_id: (r.practices, r.error) for r in P.play_security_practices(env).collect()}
     assert sp == {1: (["Encrypted in transit"], False), 2: ([], False), 3: ([], False)}
