@@ -64,7 +64,9 @@ def plan(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD
     while left := {s: n for s, n in left.items() if n}:
         slots = quotas({s: weights[s] for s in left}, period)
         repeats = min(n // slots[s] for s, n in left.items())
-        if not repeats:  # the last, shorter period of the sources that end
+        if not repeats:  # a source ends within the period: take a shorter one
+            fits = int(sum(slots.values()) * min(n / slots[s] for s, n in left.items()))
+            slots = quotas({s: weights[s] for s in left}, fits)
             slots, repeats = {s: min(slots[s], n) for s, n in left.items()}, 1
         phase, length = len(patterns), sum(slots.values())
         patterns.append([(phase, s, j, at) for at, (s, j) in enumerate(one_period(slots))])
