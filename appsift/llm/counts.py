@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +21,25 @@ FOLD = 32
 SCHEMA = "part int, piece int, counts binary"
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Mostly small numbers, which take a few bits each this way."""
+    return zstandard.ZstdCompressor(level=1).compress(counts.tobytes())
+
+
+def _unpacked(piece: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(piece), np.int64)
+
+
 def _pieces(counts: np.ndarray, part: int) -> pa.RecordBatch:
     used = [i for i in range(0, len(counts), PIECE) if counts[i: i + PIECE].any()]
     return pa.RecordBatch.from_arrays(
         [pa.array([part] * len(used), pa.int32()), pa.array([i // PIECE for i in used], pa.int32()),
-         pa.array([counts[i: i + PIECE].tobytes() for i in used], pa.binary())], ["part", "piece", "counts"])
+         pa.array([_packed(counts[i: i + PIECE]) for i in used], pa.binary())], ["part", "piece", "counts"])
 
 
 def _add(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
-    return pa.table({"part": table["part"][:1].cast(pa.int32()), "piece": table["piece"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    total = sum(_unpacked(c.as_py()) for c in table["counts"])
+    return pa.table({"part": table["part"][:1].cast(pa.int32()), "piece": table["piece"][:1], "counts": pa.array([_packed(total)], pa.binary())})
 
 
 def hashed_counts(df: DataFrame, slots: int, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
@@ -48,7 +58,7 @@ def hashed_counts(df: DataFrame, slots: int, items: Callable[[pa.RecordBatch], I
         parts = parts.withColumn("part", F.floor(F.col("part") / FOLD).cast("int")).groupBy("part", "piece").applyInArrow(_add, SCHEMA)
         tasks = -(-tasks // FOLD)
     total = np.zeros(slots, np.int64)
-    for row in parts.collect():
+    for row in parts.toLocalIterator():
         at = row.piece * PIECE
-        total[at: at + PIECE] = np.frombuffer(row.counts, np.int64)
+        total[at: at + PIECE] = _unpacked(row.counts)
     return total

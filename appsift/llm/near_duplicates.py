@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ WORDS = 5
 PERCENT = 75
 BITS = 1024
 FREQUENCY_SLOTS = 1 << 22
+WANTED_SLOTS = 1 << 22
 #: Aim for so many bytes of text to a tile.
 TILE_BYTES = 16_000_000
 ENTRY = np.dtype([("shingle", "<u4"), ("size", "<u4"), ("node", "<i8")])
@@ -54,6 +56,11 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def _document_slots(batch: pa.RecordBatch) -> np.ndarray:
+    ids = pc.fill_null(batch["doc_id"].cast(pa.int64()), 0).to_numpy()
+    return (mix(ids.astype(np.uint64)) % np.uint64(WANTED_SLOTS)).astype(np.int64)
+
+
 def _frequencies(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for part in slices(batch["text"]):
         yield (windows(words(part, NOT_SPACE), WORDS)[0] % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)
@@ -75,7 +82,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _meetings(docs: DataFrame, tiles: int) -> DataFrame:
     """Groups of nodes that share one of their rarest shingles: ``id, members`` (size, node)."""
-    often = docs.sparkSession.sparkContext.broadcast(hashed_counts(docs.select("text"), FREQUENCY_SLOTS, _frequencies))
+    counts = hashed_counts(docs.select("text"), FREQUENCY_SLOTS, _frequencies)
+    often = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, 2**32 - 1).astype(np.uint32))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,8 +164,15 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     close = written(pairs.filter(100 * shared >= PERCENT * (total - shared)).select(
         "a", "b", F.col("a_.first").alias("a_doc"), F.col("b_.first").alias("b_doc"), total.alias("total")), "near-duplicates")
 
+    # A table of fixed size tells which documents may be wanted, so that no other text has to
+    # be read closely or moved. Hashes that coincide only add sets that no pair asks for.
+    wanted = close.select(F.explode(F.array("a_doc", "b_doc")).alias("doc_id"))
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(hashed_counts(wanted, WANTED_SLOTS, lambda batch: [_document_slots(batch)]) > 0))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slot = _document_slots(batch)
+            batch = batch.filter(pa.array((wanted.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)))
             found = [(node_of(own), own.tobytes()) for own in shingle_sets(batch)]
             yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())], ["node", "shingles"])
 
@@ -165,8 +180,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     def common(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True)) for a, b in zip(x, y, strict=True)], dtype="int64")
 
-    wanted = close.select(F.explode(F.array("a_doc", "b_doc")).alias("doc_id")).distinct()
-    found = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text").mapInArrow(
+    found = written(docs.select("doc_id", "text").mapInArrow(
         sets, "node long, shingles binary").dropDuplicates(["node"]), "near-duplicates")
     both = close.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
     both = both.join(found.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")

@@ -16,30 +16,39 @@ from appsift.sources.tables import read_table
 
 def _verdicts(found: DataFrame, kept: str) -> DataFrame:
     """One row for each identifier; of repeated ones, any that is kept keeps all."""
-    return found.groupBy("doc_id").agg(F.max(kept).alias("_kept")).filter("_kept").select(F.col("doc_id").alias("_id"))
+    return found.groupBy("doc_id").agg(F.max(kept).alias("_kept")).filter("_kept").select("doc_id")
+
+
+KEY = ["_id", "_no_id"]
+
+
+def _keyed(df: DataFrame) -> DataFrame:
+    """Adds the identifier as a key under which rows without one meet as well."""
+    return df.withColumns({"_id": F.coalesce("doc_id", F.lit(0)), "_no_id": F.col("doc_id").isNull()})
 
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """The rows of ``docs`` whose identifier is in ``ids``, with their key."""
+    return _keyed(docs).join(_keyed(ids).select(KEY), KEY, "left_semi")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return _keep(docs, _verdicts(quality.quality_verdicts(docs), "kept"))
+    return _keep(docs, _verdicts(quality.quality_verdicts(docs), "kept")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest identifier of each group of near duplicates, once."""
     found = near_duplicates.near_duplicates(docs)
-    first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    turn = Window.partitionBy("doc_id").orderBy("text")
-    return _keep(docs, first).withColumn("_turn", F.row_number().over(turn)).filter("_turn = 1").drop("_turn")
+    first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    turn = Window.partitionBy(KEY).orderBy("text")  # the same key, so texts move once
+    return _keep(docs, first).withColumn("_turn", F.row_number().over(turn)).filter("_turn = 1").select(docs.columns)
 
 
 def not_in_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold much of a benchmark's text."""
     found = decontaminate.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return _keep(docs, _verdicts(found.withColumn("clean", ~decontaminate.is_contaminated()), "clean"))
+    return _keep(docs, _verdicts(found.withColumn("clean", ~decontaminate.is_contaminated()), "clean")).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
