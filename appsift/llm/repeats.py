@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ SHARED_BITS = 1 << 27
 TILE_BYTES = 4_000_000
 LAST = np.iinfo(np.int64).max
 ENTRY = np.dtype([("key", "<u4"), ("doc", "<i8")])
-STRETCH = np.dtype([("doc", "<i8"), ("text", "<i8"), ("start", "<i8"), ("length", "<i8")])
+STRETCH = np.dtype([("doc", "<i8"), ("text", "<i8"), ("start", "<i4"), ("length", "<i4")])
 
 
 def _minimizers(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,6 +100,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_shared_minimizers(docs, tile_bits))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             ids, texts = _ids(batch), batch["text_hash"].to_numpy()
             for part in slices(batch["text"]):
@@ -113,19 +115,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 own = np.empty(len(first), STRETCH)
                 own["doc"], own["text"] = ids[part.first + row], texts[part.first + row]
                 own["start"], own["length"] = first - part.offsets[row], last - first + LENGTH - 1
-                ends = np.append(0, np.cumsum(own["length"]))
+                ends = np.append(0, np.cumsum(own["length"], dtype=np.int64))
                 data = part.data[np.arange(ends[-1]) + np.repeat(first - ends[:-1], own["length"])]
                 cut = np.append(np.flatnonzero(np.append(True, tile[1:] != tile[:-1])), len(tile)) if len(tile) else np.zeros(1, np.int64)
+                packed = [[pack(own[a:b].tobytes()), pack(data[ends[a]: ends[b]].tobytes())] for a, b in zip(cut[:-1], cut[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(tile[cut[:-1]], pa.int32()), pa.array([own[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary()),
-                     pa.array([data[ends[a]: ends[b]].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary())], ["tile", "entries", "data"])
+                    [pa.array(tile[cut[:-1]], pa.int32()), *(pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1))], ["tile", "entries", "data"])
 
     def mark(table: pa.Table) -> pa.Table:
-        own = met(table, STRETCH)
-        data = np.frombuffer(b"".join(d.as_buffer() for d in table["data"]), np.uint8)
+        unpack = zstandard.ZstdDecompressor().decompress
+        own = np.frombuffer(b"".join(unpack(e.as_buffer()) for e in table["entries"]), STRETCH)
+        data = np.frombuffer(b"".join(unpack(d.as_buffer()) for d in table["data"]), np.uint8)
         h = prefix_hashes(data)
-        n_windows = own["length"] - LENGTH + 1
-        begin = np.cumsum(own["length"]) - own["length"]
+        n_windows = own["length"].astype(np.int64) - LENGTH + 1
+        begin = np.cumsum(own["length"], dtype=np.int64) - own["length"]
         at = np.cumsum(n_windows) - n_windows
         of = np.repeat(np.arange(len(own)), n_windows)
         place = np.arange(len(of)) - at[of] + begin[of]
