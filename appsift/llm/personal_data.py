@@ -149,7 +149,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
                         for w in told[rows[row]: rows[row + 1]]:
                             start = len(data[: found.starts[w] - base].decode())
                             end = start + len(data[found.starts[w] - base: found.ends[w] - base].decode())
-                            if not any(a < end and start < b for a, _, b in own if _ != "term"):
+                            if not any(a < end and start < b for a, known, b in own if known != "term"):
                                 own.append((start, "term", end))
                                 if np.isin(slots[w], removed):
                                     gone.add(start)
