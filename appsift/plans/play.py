@@ -32,7 +32,8 @@ def _per_envelope(operator, envelopes: DataFrame, key: list[str]) -> DataFrame:
     response (a repeated slot) stay apart while copies of the response merge.
     """
     out = operator(envelopes.withColumn("envelope_pos", F.col("pos")), keep=("envelope_pos",))
-    return out.dropDuplicates(["response_id", "envelope_pos", *key]).drop("envelope_pos")
+    first = ["response_id", "envelope_pos"]
+    return out.dropDuplicates([*first, *key]).select(*first, *(c for c in out.columns if c not in first))
 
 
 def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,11 +288,11 @@ _SP = "$[1][2][137][9]"
 
 PLAY_SECURITY_PRACTICES_SQL = f"""
 WITH {_ENVELOPES},
-sp AS (SELECT response_id, app_id, payload, json_type(payload, '{_SP}') AS t,
+sp AS (SELECT response_id, pos AS envelope_pos, app_id, payload, json_type(payload, '{_SP}') AS t,
               coalesce(json_type(payload, '{_SP}[1]') = 'VARCHAR'
                        AND payload ->> '{_SP}[1]' = 'Security practices', false) AS titled
        FROM env WHERE slot = 2 AND payload <> '' AND kind = 'play_app')
-SELECT response_id, app_id,
+SELECT response_id, envelope_pos, app_id,
        CASE WHEN t IS NULL THEN CAST([] AS VARCHAR[])
             WHEN titled THEN nullif(list_transform(json_extract(payload, '{_SP}[2][*][1]'),
                  lambda v: CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' WHEN json_type(v) = 'NULL' THEN ''
@@ -324,16 +325,16 @@ def _name_sql(x: str, path: str) -> str:
 
 PLAY_PERMISSIONS_SQL = f"""
 WITH {_ENVELOPES},
-pe AS (SELECT response_id, app_id, json_extract(payload, '$[1][2][74][2]') AS v
+pe AS (SELECT response_id, pos AS envelope_pos, app_id, json_extract(payload, '$[1][2][74][2]') AS v
        FROM env WHERE slot = 0 AND payload <> '' AND kind = 'play_app'),
-se AS (SELECT response_id, app_id,
+se AS (SELECT response_id, envelope_pos, app_id,
               CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN {_NO_JSON}
                    WHEN json_type(v) = 'ARRAY' THEN json_extract(v, '$[*]') END AS secs FROM pe),
-en AS (SELECT response_id, app_id, secs IS NULL AS top_bad,
+en AS (SELECT response_id, envelope_pos, app_id, secs IS NULL AS top_bad,
               flatten(list_transform(coalesce(secs, {_NO_JSON}), lambda s: CASE
                   WHEN json_type(s) = 'NULL' THEN {_NO_JSON}
                   WHEN json_type(s) = 'ARRAY' THEN json_extract(s, '$[*]') ELSE [s] END)) AS entries FROM se),
-ch AS (SELECT response_id, app_id,
+ch AS (SELECT response_id, envelope_pos, app_id,
               top_bad OR NOT coalesce(list_bool_and(list_transform(entries, lambda e:
                   json_type(e) = 'ARRAY' AND json_array_length(e) IN (0, 2, 4))), true) AS bad,
               flatten(list_transform(entries, lambda e: CASE
@@ -344,11 +345,11 @@ ch AS (SELECT response_id, app_id,
                   WHEN json_type(e) = 'ARRAY' AND json_array_length(e) = 2 THEN
                       [{{'g': 'Other', 'p': {_name_sql('e', '$[1]')}}}]
                   ELSE {_NO_PAIRS} END)) AS pairs FROM en),
-un AS (SELECT response_id, app_id, CAST(generate_subscripts(pairs, 1) - 1 AS INTEGER) AS pos, unnest(pairs) AS pr
+un AS (SELECT response_id, envelope_pos, app_id, CAST(generate_subscripts(pairs, 1) - 1 AS INTEGER) AS pos, unnest(pairs) AS pr
        FROM ch WHERE NOT bad)
-SELECT response_id, app_id, pos, pr.g AS "group", pr.p AS permission, false AS error FROM un
+SELECT response_id, envelope_pos, app_id, pos, pr.g AS "group", pr.p AS permission, false AS error FROM un
 UNION ALL
-SELECT response_id, app_id, NULL, NULL, NULL, true FROM ch WHERE bad
+SELECT response_id, envelope_pos, app_id, NULL, NULL, NULL, true FROM ch WHERE bad
 """
 
 
@@ -375,16 +376,16 @@ def _opt_sql(x: str, path: str, types: tuple[str, ...], cast: str) -> str:
 
 PLAY_SIMILAR_SQL = f"""
 WITH {_ENVELOPES},
-s0 AS (SELECT response_id, app_id, payload, json_type(payload, '$[1][1][1][21][0]') AS t
+s0 AS (SELECT response_id, pos AS envelope_pos, app_id, payload, json_type(payload, '$[1][1][1][21][0]') AS t
        FROM env WHERE slot = 1 AND payload <> '' AND kind = 'play_app'),
-s1 AS (SELECT response_id, app_id, t,
+s1 AS (SELECT response_id, envelope_pos, app_id, t,
               CASE WHEN t = 'ARRAY' THEN json_extract(payload, '$[1][1][1][21][0][*]') END AS items
        FROM s0 WHERE t IS NOT NULL AND t <> 'NULL'),
 s2 AS (SELECT *, t <> 'ARRAY' OR NOT coalesce(list_bool_and(list_transform(items, lambda x: {_ITEM_OK})), true) AS bad
        FROM s1),
-un AS (SELECT response_id, app_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS pos, unnest(items) AS x
+un AS (SELECT response_id, envelope_pos, app_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS pos, unnest(items) AS x
        FROM s2 WHERE NOT bad)
-SELECT response_id, app_id, pos, replace(x ->> '$[0][0]', chr(0), '') AS similar_id,
+SELECT response_id, envelope_pos, app_id, pos, replace(x ->> '$[0][0]', chr(0), '') AS similar_id,
        replace(x ->> '$[3]', chr(0), '') AS title, replace(x ->> '$[14]', chr(0), '') AS developer,
        {_opt_sql('x', '$[4][1]', ('BIGINT', 'UBIGINT', 'DOUBLE'), 'DOUBLE')} AS score,
        CASE WHEN json_type(x, '$[4][0]') = 'VARCHAR' THEN replace(x ->> '$[4][0]', chr(0), '') END AS score_text,
@@ -393,7 +394,7 @@ SELECT response_id, app_id, pos, replace(x ->> '$[0][0]', chr(0), '') AS similar
        false AS error
 FROM un
 UNION ALL
-SELECT response_id, app_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true FROM s2 WHERE bad
+SELECT response_id, envelope_pos, app_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true FROM s2 WHERE bad
 """
 
 _TRIM = r"regexp_replace({x}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
@@ -422,9 +423,9 @@ def _cats_sql(path: str) -> str:
 
 PLAY_DATA_SAFETY_SQL = f"""
 WITH {_ENVELOPES},
-d0 AS (SELECT response_id, app_id, json_extract(payload, '$[1][2][137][4]') AS root
+d0 AS (SELECT response_id, pos AS envelope_pos, app_id, json_extract(payload, '$[1][2][137][4]') AS root
        FROM env WHERE slot = 2 AND payload <> '' AND kind = 'play_app'),
-d1 AS (SELECT response_id, app_id, root,
+d1 AS (SELECT response_id, envelope_pos, app_id, root,
               root IS NULL OR json_type(root) = 'NULL' AS absent,
               {_TRIM.format(x="CASE WHEN json_type(root, '$[0][1]') = 'VARCHAR' THEN root ->> '$[0][1]' ELSE '' END")}
                 AS share_title,
@@ -436,12 +437,12 @@ d2 AS (SELECT *, NOT absent AND NOT (
                  AND sharing IS NOT NULL AND collection IS NOT NULL
                  AND coalesce(list_bool_and(list_transform(sharing, lambda c: {_CAT_OK})), true)
                  AND coalesce(list_bool_and(list_transform(collection, lambda c: {_CAT_OK})), true)) AS bad FROM d1),
-un AS (SELECT response_id, app_id,
+un AS (SELECT response_id, envelope_pos, app_id,
               unnest(list_concat({_section_rows_sql('sharing', 'sharing')},
                                  {_section_rows_sql('collection', 'collection')})) AS r
        FROM d2 WHERE NOT absent AND NOT bad)
-SELECT response_id, app_id, r.section, r.cat_pos, r.category, r.type_pos, r.data_type, r.optional, r.purposes,
+SELECT response_id, envelope_pos, app_id, r.section, r.cat_pos, r.category, r.type_pos, r.data_type, r.optional, r.purposes,
        false AS error FROM un
 UNION ALL
-SELECT response_id, app_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, bad FROM d2 WHERE absent OR bad
+SELECT response_id, envelope_pos, app_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, bad FROM d2 WHERE absent OR bad
 """
