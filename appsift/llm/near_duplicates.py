@@ -34,6 +34,7 @@ from appsift.sources.tables import read_table
 WORDS = 5
 #: Least share of the union, in percent.
 PERCENT = 75
+#: Least width of a bitmap; longer sets get the power of two that leaves four bits a shingle.
 BITS = 1024
 FREQUENCY_SLOTS = 1 << 22
 WANTED_SLOTS = 1 << 22
@@ -70,8 +71,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes, sizes, bits = [], [], []
         for own in shingle_sets(batch):
-            bitmap = np.zeros(BITS, np.uint8)
-            bitmap[(own >> np.uint64(40)) % np.uint64(BITS)] = 1
+            width = max(BITS, 1 << (4 * len(own) - 1).bit_length())
+            bitmap = np.zeros(width, np.uint8)
+            bitmap[(own >> np.uint64(32)) % np.uint64(width)] = 1
             nodes.append(node_of(own))
             sizes.append(len(own))
             bits.append(np.packbits(bitmap).view(np.int64))
@@ -135,30 +137,51 @@ def _first_pairs(meetings: DataFrame) -> DataFrame:
     return pairs.select(F.least("p.x.node", "p.y.node").alias("a"), F.greatest("p.x.node", "p.y.node").alias("b")).distinct()
 
 
-def _other_pairs(meetings: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs of members that are in different components."""
+def _other_pairs(meetings: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs of members in different components, but for those that short bitmaps rule out."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for members in batch["members"]:
                 size, node, root = (members.values.field(c).to_numpy() for c in ("size", "node", "root"))
+                short = members.values.field("bits").is_valid().to_numpy(zero_copy_only=False)
+                bits = np.zeros((len(node), BITS // 64), np.uint64)
+                bits[short] = members.values.field("bits").flatten().to_numpy().view(np.uint64).reshape(-1, BITS // 64)
                 names, at, counts = np.unique(root, return_inverse=True, return_counts=True)
                 outside = at != counts.argmax()
                 for i in np.flatnonzero(outside):
                     j = (at != at[i]) & (~outside | (np.arange(len(at)) > i))
                     j &= 100 * np.minimum(size, size[i]) >= PERCENT * np.maximum(size, size[i])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[j], node[i])), pa.array(np.maximum(node[j], node[i]))], ["a", "b"])
-
-    single = meetings.select("id", F.explode("members").alias("m")).select("id", "m.*").join(roots, "node", "left")
+                    j = np.flatnonzero(j)
+                    apart = np.where(short[j] & short[i], np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64), 0)
+                    total = size[j] + size[i]
+                    shared = (total - apart) // 2
+                    j = j[100 * shared >= PERCENT * (total - shared)]
+                    found.append(np.stack([np.minimum(node[j], node[i]), np.maximum(node[j], node[i])], axis=1))
+            if found:
+                a, b = np.unique(np.concatenate(found), axis=0).T
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    known = nodes.select("node", F.when(F.size("bits") == BITS // 64, F.col("bits")).alias("bits")).join(roots, "node", "left")
+    single = meetings.select("id", F.explode("members").alias("m")).select("id", "m.*").join(known, "node")
     groups = single.withColumn("root", F.coalesce("root", "node")).groupBy("id").agg(
-        F.collect_list(F.struct("size", "node", "root")).alias("members"), F.min("root").alias("x"), F.max("root").alias("y"))
+        F.collect_list(F.struct("size", "node", "root", "bits")).alias("members"), F.min("root").alias("x"), F.max("root").alias("y"))
     return groups.filter("x < y").select("members").mapInArrow(pair, "a long, b long").distinct()
 
 
+def _narrowed(bits: Column, width: Column) -> Column:
+    """A bitmap as it would be at ``width`` words, which is its own width or half of it."""
+    return F.when(F.size(bits) > width, F.zip_with(
+        F.slice(bits, F.lit(1), width), F.slice(bits, width + 1, width), lambda x, y: x.bitwiseOR(y))).otherwise(bits)
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs that are similar enough: first by their bitmaps, then by their sets."""
     for end in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(end), F.struct("first", "size", "bits").alias(f"{end}_")), end)
-    apart = F.aggregate(F.zip_with("a_.bits", "b_.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    width = F.least(F.size("a_.bits"), F.size("b_.bits"))
+    apart = F.aggregate(F.zip_with(_narrowed(F.col("a_.bits"), width), _narrowed(F.col("b_.bits"), width),
+                                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     total = F.col("a_.size") + F.col("b_.size")
     shared = F.floor((total - apart) / 2)
     close = written(pairs.filter(100 * shared >= PERCENT * (total - shared)).select(
@@ -180,8 +203,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     def common(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True)) for a, b in zip(x, y, strict=True)], dtype="int64")
 
-    found = written(docs.select("doc_id", "text").mapInArrow(
-        sets, "node long, shingles binary").dropDuplicates(["node"]), "near-duplicates")
+    found = docs.select("doc_id", "text").mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"])
     both = close.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
     both = both.join(found.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     both = both.select("a", "b", "total", common("x", "y").alias("shared"))
@@ -206,7 +228,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return profiles.select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     meetings = _meetings(docs, 6 * total // TILE_BYTES + 1)
     links = _links(_first_pairs(meetings), nodes, docs)
-    links = links.unionByName(_links(_other_pairs(meetings, components(links)), nodes, docs))
+    links = links.unionByName(_links(_other_pairs(meetings, nodes, components(links)), nodes, docs))
     roots = nodes.select("node", "first").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = roots.groupBy("root").agg(F.min("first").alias("component_id"))
     named = roots.join(least, "root").select("node", "component_id")
