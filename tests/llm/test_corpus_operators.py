@@ -165,10 +165,20 @@ def test_words_that_reveal_identifiers_are_removed(spark):
     assert all("kontaktmail" in r.clean_text for r in copies)
 
 
-def test_near_duplicates(spark, texts):
+@pytest.mark.parametrize("kind", ["copies", "around the least similarity"])
+def test_near_duplicates(spark, texts, kind):
     group = prose(77, 200)
     copies = [" ".join(group[:i * 9] + ["other"] + group[i * 9 + 1:]) for i in range(20)]
     some = texts + copies
+    if kind != "copies":
+        # Sets of 200 to 320 shingles have bitmaps of two widths; their links join groups that first pairs leave apart.
+        common, rng = prose(78, 220), random.Random(79)
+        some = []
+        for i in range(80):
+            changed = common[:]
+            for at in rng.sample(range(len(common)), rng.randint(0, 6)):
+                changed[at] = f"other{rng.randint(0, 2)}"
+            some.append(" ".join(changed + prose(1000 + i % 9, rng.randint(0, 100))))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(frame(spark, some)).collect()}
     sets = []
     for text in some:
