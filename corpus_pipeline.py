@@ -6,7 +6,7 @@ Each stage takes the documents the one before kept, in the columns of the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appsift.llm import decontaminate, mixing, near_duplicates, personal_data, quality
@@ -14,41 +14,46 @@ from appsift.llm.storage import written
 from appsift.sources.tables import read_table
 
 
-def _verdicts(found: DataFrame, kept: str) -> DataFrame:
-    """One row for each identifier; of repeated ones, any that is kept keeps all."""
-    return found.groupBy("doc_id").agg(F.max(kept).alias("_kept")).filter("_kept").select("doc_id")
+def _numbered(docs: DataFrame, stage: str) -> DataFrame:
+    """``docs`` with a number of its own for every row, as identifiers may be missing or repeated.
 
+    Written, so that a row has the same number whenever it is read.
+    """
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), stage)
 
-KEY = ["_id", "_no_id"]
 
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The rows as an operator takes them, which then returns their numbers as ``doc_id``."""
+    return rows.withColumn("doc_id", F.col("_row")).drop("_row")
 
-def _keyed(df: DataFrame) -> DataFrame:
-    """Adds the identifier as a key under which rows without one meet as well."""
-    return df.withColumns({"_id": F.coalesce("doc_id", F.lit(0)), "_no_id": F.col("doc_id").isNull()})
 
-
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose identifier is in ``ids``, with their key."""
-    return _keyed(docs).join(_keyed(ids).select(KEY), KEY, "left_semi")
+def _keep(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents among ``rows`` whose number is a ``doc_id`` of ``kept``."""
+    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return _keep(docs, _verdicts(quality.quality_verdicts(docs), "kept")).select(docs.columns)
+    rows = _numbered(docs, "quality-input")
+    return _keep(rows, quality.quality_verdicts(_by_row(rows)).filter("kept")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest identifier of each group of near duplicates, once."""
-    found = near_duplicates.near_duplicates(docs)
-    first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    turn = Window.partitionBy(KEY).orderBy("text")  # the same key, so texts move once
-    return _keep(docs, first).withColumn("_turn", F.row_number().over(turn)).filter("_turn = 1").select(docs.columns)
+    """Keeps one document of each group of near duplicates: that with the smallest identifier, if any has one."""
+    rows = _numbered(docs, "near-duplicates-input")
+    groups = near_duplicates.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
+    # The text decides between equal identifiers, so that the choice does not hang on how rows are numbered.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    ranked = rows.select("_row", order.alias("_order")).join(groups, "_row")
+    first = ranked.groupBy("component_id").agg(F.min("_order").alias("_order"))
+    return _keep(rows, first.select(F.col("_order._row").alias("doc_id"))).select(docs.columns)
 
 
 def not_in_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold much of a benchmark's text."""
-    found = decontaminate.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return _keep(docs, _verdicts(found.withColumn("clean", ~decontaminate.is_contaminated()), "clean")).select(docs.columns)
+    rows = _numbered(docs, "decontamination-input")
+    found = decontaminate.benchmark_matches(_by_row(rows), read_table(spark, sf_dir, "benchmark"))
+    return _keep(rows, found.filter(~decontaminate.is_contaminated())).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -232,3 +232,16 @@ def test_pipeline_applies_every_decision(spark, tmp_path):
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(got) == set(range(30)) | {33}
     assert got[33].text.endswith("<email>") and got[33].n_chars == len(got[33].text)
+
+
+def test_pipeline_decides_on_rows_not_identifiers(spark, tmp_path):
+    clean = [" ".join(w if i % 3 else "the" for i, w in enumerate(prose(s, 150))) for s in range(30)]
+    item = " ".join(prose(500, 40))
+    # Texts without an identifier, others that share one, and rejected ones next to good ones.
+    some = [*clean, clean[3], clean[12], "too short", "too short", " ".join(w if i % 3 else "the" for i, w in enumerate(prose(600, 150))) + " " + item, clean[25]]
+    ids = [None] * 10 + [7] * 10 + list(range(20, 30)) + [None, 5, None, 7, 7, 99]
+    df = frame(spark, some, ["en"] * len(some), ["s"] * len(some), ids).select("doc_id", "text", "lang", "source", "n_chars")
+    df.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    got = Counter((r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    assert got == Counter({(5 if i == 12 else ids[i], text): 1 for i, text in enumerate(clean)})
