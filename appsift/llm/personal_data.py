@@ -7,8 +7,8 @@ each word's pointwise mutual information with "an identifier is near" is
 compared with the information content of that event; words above a share of it
 are generalised, and those near the full amount are removed.
 
-Distinct identifiers are counted, not their occurrences, so text that is copied
-many times reveals no more than one copy.
+A word's distinct contexts are counted, near identifiers and in all, not its
+occurrences, so text that is copied many times counts as one copy on both sides.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appsift.llm.counts import hashed_counts
-from appsift.llm.text import WORD_BYTES, mix, slices, words
+from appsift.llm.storage import written
+from appsift.llm.text import STEP, WORD_BYTES, Words, mix, slices, words
 from appsift.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -32,7 +32,10 @@ NEAR = 3
 LEAST_IDENTIFIERS = 20
 #: Shares of the disclosed information from which words are generalised, and removed.
 GENERALISED, REMOVED = 0.8, 0.95
-SLOTS = 1 << 22
+#: Words on either side that make up a word's context: enough to hold a near identifier too.
+CONTEXT = 8
+#: Share of the texts in which common words are told first.
+SAMPLE = 1 / 16
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -79,45 +82,81 @@ def identifiers(text: str) -> list[tuple[int, str, int]]:
     return [(a, KINDS[k], b) for a, k, b in sorted(found)]
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(SLOTS)).astype(np.int64)
+def _contexts(found: Words, at: np.ndarray) -> np.ndarray:
+    """Hashes of the words around, and with, each of the words ``at``."""
+    row = np.searchsorted(found.rows, at, "right")
+    first, end = found.rows[row - 1], found.rows[row]
+    total = np.zeros(len(at), np.uint64)
+    for i in range(2 * CONTEXT + 1):
+        place = at + i - CONTEXT
+        inside = (place >= first) & (place < end)
+        total += np.where(inside, found.hashes[np.where(inside, place, 0)], np.uint64(0)) * STEP ** np.uint64(i)
+    return mix(total).view(np.int64)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each word near an identifier: the word's slot and a hash of the identifier."""
+    """A row for each word near an identifier, with its context; and one with the number of all words."""
     for batch in batches:
-        slot, value = [np.zeros(0, np.int64)], []
+        word, context, value, total = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], 0
         for part in slices(batch["text"]):
-            found = None
+            found = words(part, WORD_BYTES)
+            total += len(found.hashes)
             for row, text in enumerate(batch["text"].slice(part.first, len(part)).to_pylist()):
                 for start, _, end in identifiers(text or ""):
-                    found = found or words(part, WORD_BYTES)
                     a = int(part.offsets[row]) + len(text[:start].encode())
                     b = a + len(text[start:end].encode())
                     first, last = np.searchsorted(found.ends, a, "right"), np.searchsorted(found.starts, b)
-                    near = np.r_[max(first - NEAR, found.rows[row]): first, last: min(last + NEAR, found.rows[row + 1])]
-                    slot.append(_slots(found.hashes[near.astype(np.int64)]))
-                    value.extend([text[start:end]] * len(near))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(slot)), pa.array(value, pa.string())], ["slot", "identifier"])
+                    near = np.r_[max(first - NEAR, found.rows[row]): first, last: min(last + NEAR, found.rows[row + 1])].astype(np.int64)
+                    if len(near):
+                        word.append(found.hashes[near].view(np.int64))
+                        context.append(_contexts(found, near))
+                        value.extend([text[start:end]] * len(near))
+        n = len(value)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([*np.concatenate(word).tolist(), None], pa.int64()), pa.array([*np.concatenate(context).tolist(), None], pa.int64()),
+             pa.array([*value, None], pa.string()), pa.array([0] * n + [total], pa.int64())], ["word", "context", "identifier", "n_words"])
+
+
+def _n_contexts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
+    """In how many distinct contexts each of the ``wanted`` words (sorted) occurs."""
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                found = words(part, WORD_BYTES)
+                at = np.flatnonzero(np.isin(found.hashes.view(np.int64), shared.value))
+                yield pa.RecordBatch.from_arrays([pa.array(found.hashes[at].view(np.int64)), pa.array(_contexts(found, at))], ["word", "context"])
 
+    found = texts.mapInArrow(occurrences, "word long, context long").distinct().groupBy("word").agg(F.count("*").alias("n")).toArrow()
+    counts = np.zeros(len(wanted), np.int64)
+    counts[np.searchsorted(wanted, found["word"].to_numpy())] = found["n"].to_numpy()
+    return counts
 
-def revealing_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the words to generalise and of those to remove, from the whole corpus."""
-    def items(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part in slices(batch["text"]):
-            yield _slots(words(part, WORD_BYTES).hashes)
 
+def revealing_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words to generalise and of those to remove, from the whole corpus."""
     texts = docs.select("text")
-    near = texts.mapInArrow(_neighbours, "slot long, identifier string")
-    per_word = near.groupBy("slot").agg(F.countDistinct("identifier").alias("n"), F.count("*").alias("total"))
-    rows = per_word.agg(F.sum("total").alias("total"), F.collect_list(F.when(F.col("n") >= LEAST_IDENTIFIERS, F.struct("slot", "n"))).alias("often")).first()
-    if not rows.often:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    counts = hashed_counts(texts, SLOTS, items)
-    slots, n = (np.array(x, np.int64) for x in zip(*rows.often, strict=True))
-    p_near = rows.total / counts.sum()
-    share = np.log2(n / counts[slots] / p_near) / -np.log2(min(p_near, 0.999))
-    return slots[(share >= GENERALISED) & (share < REMOVED)], slots[share >= REMOVED]
+    near = written(texts.mapInArrow(_neighbours, "word long, context long, identifier string, n_words long"), "personal-data")
+    total = near.agg(F.sum("n_words").alias("words"), F.count("word").alias("near")).first()
+    often = near.filter("word is not null").groupBy("word").agg(F.countDistinct("identifier").alias("identifiers"), F.countDistinct("context").alias("n"))
+    often = often.filter(F.col("identifiers") >= LEAST_IDENTIFIERS).select("word", "n").orderBy("word").toArrow()
+    word, n = often["word"].to_numpy(), often["n"].to_numpy()
+    if not len(word):
+        return word, word
+    p_near = total.near / total.words
+
+    def share(contexts: np.ndarray) -> np.ndarray:
+        return np.log2(n / np.maximum(contexts, n) / p_near) / -np.log2(min(p_near, 0.999))
+
+    # A part of the texts has no more contexts than all of them: words that are too common there
+    # already cannot be revealing, and only the others are counted in full.
+    possible = share(_n_contexts(texts.sample(SAMPLE, seed=1), word)) >= GENERALISED
+    word, n = word[possible], n[possible]
+    if not len(word):
+        return word, word
+    shares = share(_n_contexts(texts, word))
+    return word[(shares >= GENERALISED) & (shares < REMOVED)], word[shares >= REMOVED]
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -138,8 +177,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
             for part in slices(batch["text"]):
                 if len(terms):
                     found = words(part, WORD_BYTES)
-                    slots = _slots(found.hashes)
-                    told = np.flatnonzero(np.isin(slots, terms))
+                    hashes = found.hashes.view(np.int64)
+                    told = np.flatnonzero(np.isin(hashes, terms))
                     rows = np.searchsorted(told, found.rows)
                 for row, text in enumerate(batch["text"].slice(part.first, len(part)).to_pylist()):
                     own = identifiers(text or "")
@@ -151,7 +190,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
                             end = start + len(data[found.starts[w] - base: found.ends[w] - base].decode())
                             if not any(a < end and start < b for a, known, b in own if known != "term"):
                                 own.append((start, "term", end))
-                                if np.isin(slots[w], removed):
+                                if np.isin(hashes[w], removed):
                                     gone.add(start)
                         own.sort(key=lambda s: (s[0], KINDS.index(s[1])))
                     spans.append([{"kind": k, "start": a, "end": b} for a, k, b in own])

@@ -165,6 +165,15 @@ def test_words_that_reveal_identifiers_are_removed(spark):
     assert all("kontaktmail" in r.clean_text for r in copies)
 
 
+def test_copied_texts_reveal_as_much_as_single_ones(spark):
+    # The addresses are made up for the test.
+    some = [" ".join(prose(s, 300)) + f" kontaktmail u{s}@x.org " + " ".join(prose(s + 99, 300)) for s in range(40)]
+    single, copied = (personal_data.revealing_words(frame(spark, some * n)) for n in (1, 10))
+    assert [x.tolist() for x in single] == [x.tolist() for x in copied] and len(single[1]) > 0
+    got = personal_data.personal_data(frame(spark, some * 10)).collect()
+    assert len(got) == 400 and all("kontaktmail" not in r.clean_text for r in got)
+
+
 @pytest.mark.parametrize("kind", ["copies", "around the least similarity"])
 def test_near_duplicates(spark, texts, kind):
     group = prose(77, 200)
