@@ -1,9 +1,13 @@
 """Scoring documents by cross-entropy difference.
 
-Two bigram models over one hashed vocabulary, one of a target domain and one of
+Two bigram models over one vocabulary, one of a target domain and one of
 the whole corpus, give each word of a document a loss; the mean difference
 says how much more the document resembles the target than the corpus does.
 The corpus model is scaled to the target's size, so both are smoothed alike.
+
+The models are tables with a row for each word pair, however many there are.
+Documents meet them by their distinct pairs; a pair that many documents hold is
+a skewed key of that join, which adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -12,47 +16,71 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appsift.llm.counts import hashed_counts
-from appsift.llm.text import STEP, WORD_BYTES, Words, mix, slices, words
+from appsift.llm.storage import written
+from appsift.llm.text import WORD_BYTES, slices, words
 from appsift.sources.tables import read_table
 
-#: Slots of words and of word pairs: the models' fixed size.
-WORD_SLOTS = 1 << 18
-PAIR_SLOTS = 1 << 21
 #: Weight of the single-word model, in words.
 SMOOTHING = 5.0
+#: Stands before the first word of a text.
+START = 0
 
 
-def _slots(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's slot; each pair's slot; and which words have a predecessor in their text."""
-    w = found.hashes
-    follows = np.ones(len(w), bool)
-    follows[found.rows[:-1][found.rows[:-1] < len(w)]] = False
-    pairs = mix(w[:-1] * STEP + w[1:]) % np.uint64(PAIR_SLOTS)
-    return (w % np.uint64(WORD_SLOTS)).astype(np.int64), pairs.astype(np.int64), follows
+def _pairs(docs: DataFrame) -> DataFrame:
+    """How often each text has each of its word pairs, under a number of its own for the row.
 
+    One more line for each text, with ``n`` 0, holds its ``doc_id`` and number of words.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for part in slices(batch["text"]):
+                found = words(part, WORD_BYTES)
+                n_words = np.diff(found.rows)
+                row, second = np.repeat(np.arange(len(part)), n_words), found.hashes.view(np.int64)
+                first = np.roll(second, 1)
+                first[found.rows[:-1][n_words > 0]] = START
+                order = np.lexsort((second, first, row))
+                row, first, second = row[order], first[order], second[order]
+                new = np.ones(len(row), bool)
+                new[1:] = (row[1:] != row[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+                at = np.flatnonzero(new)
+                numbers, none = np.arange(len(part)) + done, np.zeros(len(part), np.int64)
+                done += len(part)
+                ids = batch["doc_id"].slice(part.first, len(part))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.concat_arrays([ids, pa.nulls(len(at), ids.type)]), pa.array(np.append(n_words, np.zeros(len(at), np.int64))),
+                     pa.array(np.append(numbers, row[at] + numbers[0])), pa.array(np.append(none, first[at])),
+                     pa.array(np.append(numbers, second[at])), pa.array(np.append(none, np.diff(np.append(at, len(row)))))],
+                    ["doc_id", "n_words", "row", "first", "second", "n"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, n_words long, row long, first long, second long, n long")
 
-def model(docs: DataFrame) -> np.ndarray:
-    """Counts of words, then of word pairs, over all texts."""
-    def items(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part in slices(batch["text"]):
-            single, pairs, follows = _slots(words(part, WORD_BYTES))
-            yield single
-            yield pairs[follows[1:]] + WORD_SLOTS
 
-    return hashed_counts(docs.select("text"), WORD_SLOTS + PAIR_SLOTS, items)
+def pair_losses(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """Bits that the second word of every pair in ``docs`` or ``target`` costs under either's model."""
+    ours = _pairs(target).filter("n > 0").select("first", "second", F.col("n").alias("target"), F.lit(0).cast("long").alias("corpus"))
+    theirs = _pairs(docs).filter("n > 0").select("first", "second", F.lit(0).cast("long").alias("target"), F.col("n").alias("corpus"))
+    sums = [F.sum(c).alias(c) for c in ("target", "corpus")]
+    pairs = written(ours.unionByName(theirs).groupBy("first", "second").agg(*sums), "word-pairs")
+    single = written(pairs.groupBy("second").agg(*sums), "words")
+    total = single.agg(*sums, F.count("*").alias("words")).first()
+    scale = max(total.target or 0, 1) / max(total.corpus or 0, 1)
 
+    def loss(model: str, factor: float) -> Column:
+        alone = (F.col(f"own.{model}") * factor + 1) / ((total[model] or 0) * factor + total.words)
+        both = (F.col(model) * factor + SMOOTHING * alone) / (F.col(f"before.{model}") * factor + SMOOTHING)
+        return -F.log2(F.when(F.col("first") == START, alone).otherwise(both))
 
-def _losses(counts: np.ndarray, scale: float, single: np.ndarray, pairs: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """Negative log2 probability of every word."""
-    alone = counts[:WORD_SLOTS]
-    p = (alone[single] * scale + 1) / (alone.sum() * scale + WORD_SLOTS)
-    before = alone[single[:-1]] * scale
-    both = (counts[WORD_SLOTS + pairs] * scale + SMOOTHING * p[1:]) / (before + SMOOTHING)
-    return -np.log2(np.append(p[:1], np.where(follows[1:], both, p[1:])))
+    counts = F.struct("target", "corpus")
+    pairs = pairs.join(single.select("second", counts.alias("own")), "second")
+    pairs = pairs.join(single.select(F.col("second").alias("first"), counts.alias("before")), "first", "left")
+    return pairs.select(F.xxhash64("first", "second").alias("pair"), loss("target", 1.0).alias("target_loss"), loss("corpus", scale).alias("corpus_loss"))
 
 
 def cross_entropy_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -63,30 +91,12 @@ def cross_entropy_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
     input row; texts without words, null ones included, have null losses and
     score.  With an empty target all words are equally likely in it.
     """
-    context = docs.sparkSession.sparkContext
-    ours, theirs = model(target), model(docs)
-    scale = max(int(ours[:WORD_SLOTS].sum()), 1) / max(int(theirs[:WORD_SLOTS].sum()), 1)
-    shared = context.broadcast((ours, theirs))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ours, theirs = shared.value
-        for batch in batches:
-            columns = [[np.zeros(0)] for _ in range(3)]
-            for part in slices(batch["text"]):
-                found = words(part, WORD_BYTES)
-                slots = _slots(found) if len(found.hashes) else None
-                columns[0].append(np.diff(found.rows))
-                for column, counts, factor in ((columns[1], ours, 1.0), (columns[2], theirs, scale)):
-                    sums = np.append(0, np.cumsum(_losses(counts, factor, *slots))) if slots else np.zeros(1)
-                    column.append(np.diff(sums[found.rows]))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(np.concatenate(c)) for c in columns)], ["doc_id", "n_words", "target_bits", "corpus_bits"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_words double, target_bits double, corpus_bits double")
-    mean = [F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words")) for c in ("target_bits", "corpus_bits")]
-    return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), mean[0].alias("target_loss"),
-                        mean[1].alias("corpus_loss"), (mean[0] - mean[1]).alias("score"))
+    own = _pairs(docs).select("doc_id", "n_words", "row", "n", F.xxhash64("first", "second").alias("pair"))
+    bits = [F.sum(F.col("n") * F.col(c)).alias(c) for c in ("target_loss", "corpus_loss")]
+    found = own.join(pair_losses(docs, target), "pair", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *bits)
+    mean = [F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words")) for c in ("target_loss", "corpus_loss")]
+    return found.select("doc_id", "n_words", mean[0].alias("target_loss"), mean[1].alias("corpus_loss"), (mean[0] - mean[1]).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

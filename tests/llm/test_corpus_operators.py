@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -150,6 +151,26 @@ def test_scores_prefer_the_target(spark):
     assert max(got[i] for i in range(20, 40, 2)) < min(got[i] for i in range(21, 40, 2))
 
 
+def test_scores_equal_models_with_every_word_and_pair(spark, texts):
+    def model(some):
+        lists = [word_list(t, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+") for t in some]
+        return Counter(w for ws in lists for w in ws), Counter(p for ws in lists for p in zip(ws, ws[1:]))
+
+    df = frame(spark, texts)
+    got = {r.doc_id: r for r in scoring.cross_entropy_differences(df, df.filter("doc_id >= 9")).collect()}
+    ours, theirs = model(texts[9:]), model(texts)
+    scale = ours[0].total() / theirs[0].total()
+    for i, text in enumerate(texts):
+        w = word_list(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+        assert got[i].n_words == len(w)
+        for (single, pairs), k, loss in ((ours, 1, got[i].target_loss), (theirs, scale, got[i].corpus_loss)):
+            bits = 0
+            for before, word in zip([None, *w], w):
+                p = (single[word] * k + 1) / (single.total() * k + len(theirs[0]))
+                bits -= math.log2((pairs[before, word] * k + 5 * p) / (single[before] * k + 5) if before else p)
+            assert loss == (pytest.approx(bits / len(w)) if w else None)
+
+
 def test_personal_data_spans_and_clean_text(spark, texts):
     got = {r.doc_id: r for r in personal_data.personal_data(frame(spark, texts)).collect()}
     assert got[14].clean_text == "mail <email>, call <phone> or <ip>; <card>; 256.1.1.1"
