@@ -87,23 +87,12 @@ def _slot_value(x: Column) -> Column:
     return F.when(J.is_string(x) & text.rlike(r"^[+-]?[0-9]+\z"), F.regexp_replace(text, r"^\+", "").try_cast("int"))
 
 
-def envelope_rows(play_responses: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Explode well-formed Play responses into envelopes, keeping the parsed payload.
+def parsed_entries(body_v: Column) -> Column:
+    """The RPC entries of a parsed Play body, in order, each with its payload parsed once.
 
-    ``play_responses`` are distinct Play responses.  Output columns are the
-    input's (without ``body``) plus ``pos, rpc_id, slot, payload, payload_v,
-    error``.  A response with a bad slot or a non-JSON payload in any kept
-    entry gives one row with ``error`` true and the envelope columns NULL.
-    ``payload_v`` is the payload parsed once, for the extraction operators.
-    ``keep_empty`` gives a response without any envelope such a row too.
+    ``bad`` marks an entry whose slot is no number or whose payload is neither
+    null nor JSON in a string; one such entry makes its whole response unusable.
     """
-    df = play_responses
-    if "_body_v" not in df.columns:
-        df = df.withColumn("_body_v", play_body_value(F.col("body")))
-    # The body is parsed once, into _body_v, and only referenced afterwards.
-    ok = F.col("http_status").isNotNull() & ~F.col("body").startswith(RATE_LIMIT_PAGE) & play_body_ok(F.col("_body_v"))
-    df = df.filter(ok)
-
     def entry(e: Column, i: Column) -> Column:
         items = J.as_array(e)
         keep = F.coalesce(
@@ -122,7 +111,26 @@ def envelope_rows(play_responses: DataFrame, keep_empty: bool = False) -> DataFr
             payload.alias("payload"), payload_v.alias("payload_v"), bad.alias("bad"),
         )
 
-    entries = F.filter(F.transform(J.as_array(F.col("_body_v")), entry), lambda s: s["keep"])
+    return F.filter(F.transform(J.as_array(body_v), entry), lambda s: s["keep"])
+
+
+def envelope_rows(play_responses: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Explode well-formed Play responses into envelopes, keeping the parsed payload.
+
+    ``play_responses`` are distinct Play responses.  Output columns are the
+    input's (without ``body``) plus ``pos, rpc_id, slot, payload, payload_v,
+    error``.  A response with a bad slot or a non-JSON payload in any kept
+    entry gives one row with ``error`` true and the envelope columns NULL.
+    ``payload_v`` is the payload parsed once, for the extraction operators.
+    ``keep_empty`` gives a response without any envelope such a row too.
+    """
+    df = play_responses
+    if "_body_v" not in df.columns:
+        df = df.withColumn("_body_v", play_body_value(F.col("body")))
+    # The body is parsed once, into _body_v, and only referenced afterwards.
+    ok = F.col("http_status").isNotNull() & ~F.col("body").startswith(RATE_LIMIT_PAGE) & play_body_ok(F.col("_body_v"))
+    df = df.filter(ok)
+
     error_row = F.array(F.struct(
         F.lit(None).cast("int").alias("pos"), F.lit(True).alias("keep"), F.lit(None).cast("string").alias("rpc_id"),
         F.lit(None).cast("int").alias("slot"), F.lit(None).cast("string").alias("payload"),
@@ -134,7 +142,7 @@ def envelope_rows(play_responses: DataFrame, keep_empty: bool = False) -> DataFr
     chosen = F.when(unusable, error_row).otherwise(F.col("_entries"))
     rest = [c for c in play_responses.columns if c not in ("body", "_body_v")]
     return (
-        df.withColumn("_entries", entries)
+        df.withColumn("_entries", parsed_entries(F.col("_body_v")))
         .select(*rest, F.explode(chosen).alias("_e"))
         .select(
             *rest,

@@ -1,11 +1,8 @@
 """Settling captures: assembled Play records, attempt outcomes and scrape rounds.
 
-A Play app response is settled from its three slot results in one pass per
-response: every envelope yields a small result (ok, not found, error) and
-its piece of the record, and one aggregation per ``response_id`` (the key
-the rows are already partitioned by after de-duplication, so no further
-shuffle) picks the first failure in response order and the last result of
-each slot.
+A Play app response is settled from its three slot results inside its own
+row: the last result of each slot gives its piece of the record, and the
+first failure in response order, if any, gives the status.
 """
 
 from __future__ import annotations
@@ -17,52 +14,36 @@ from appsift.functions.html import html_to_text
 from appsift.functions.ids import is_valid_play_id
 from appsift.operators import apple as A
 from appsift.operators import play as P
-from appsift.operators.responses import envelope_rows, play_body_value, status_expr
+from appsift.operators.responses import parsed_entries, play_body_value, status_expr
 
 SLOT_DETAILS, SLOT_SIMILAR, SLOT_DATA_SAFETY = 0, 1, 2
 
 
-def _details_struct(v: Column) -> tuple[Column, Column]:
-    cols, errors = P.details_columns(v)
-    return F.struct(*[c.alias(n) for n, c in cols.items()]), errors
-
-
-def envelope_results(play_responses: DataFrame) -> DataFrame:
-    """Per envelope of distinct play_app responses: its slot result and record piece."""
-    env = envelope_rows(play_responses, keep_empty=True)
-    v = F.col("payload_v")
-    details, detail_errors = _details_struct(v)
-    similar, similar_ok = P.similar_items(v)
-    ds = P.data_safety_sections(v)
-    practices, practices_ok = P.security_practices(v)
-    empty = F.col("payload") == ""
-    slot = F.col("slot")
-    result = (
-        F.when(F.col("error"), F.lit("invalid"))
-        .when(~slot.isin(SLOT_DETAILS, SLOT_SIMILAR, SLOT_DATA_SAFETY), F.lit("invalid"))
-        .when(empty, F.lit("not_found"))
-        .when((slot == SLOT_DETAILS) & (F.size(detail_errors) > 0), F.lit("error"))
-        .when((slot == SLOT_SIMILAR) & ~similar_ok, F.lit("error"))
-        .when((slot == SLOT_DATA_SAFETY) & ~(ds["ok"] & practices_ok), F.lit("error"))
-        .otherwise(F.lit("ok"))
-    )
-    source = (F.when(F.col("error"), F.lit("envelope"))
-              .when(slot == SLOT_DETAILS, F.lit("details"))
-              .when((slot == SLOT_SIMILAR) & similar.isNull(), F.lit("similar_list"))
-              .when(slot == SLOT_SIMILAR, F.lit("similar"))
-              .when(slot == SLOT_DATA_SAFETY, F.lit("data_safety")).otherwise(F.lit("slot")))
-    message = F.when(slot == SLOT_DETAILS, F.array_join(detail_errors, "; "))
-    data_safety = F.when(ds["present"], F.struct(
-        ds["collection"].alias("collection"), ds["sharing"].alias("sharing"),
-        practices.alias("security_practices")))
-    keep = [c for c in play_responses.columns if c not in ("body", "_body_v")]
-    return env.select(
-        *keep, "pos", "slot",
-        F.struct(result.alias("result"), source.alias("source"), message.alias("message")).alias("res"),
-        F.when((slot == SLOT_DETAILS) & (result == "ok"), details).alias("details"),
-        F.when((slot == SLOT_SIMILAR) & (result == "ok"), similar).alias("similar"),
-        F.when((slot == SLOT_DATA_SAFETY) & (result == "ok"), data_safety).alias("data_safety"),
-    )
+#: What a slot's result is called where it fails.
+SLOT_NAMES = {SLOT_DETAILS: "details", SLOT_SIMILAR: "similar", SLOT_DATA_SAFETY: "data_safety"}
+
+
+def _failure(entry: Column, status: Column | str, source: Column | str, message: Column | None = None) -> Column:
+    return F.struct(
+        entry["pos"].alias("pos"), (F.lit(status) if isinstance(status, str) else status).alias("status"),
+        (F.lit(source) if isinstance(source, str) else source).alias("source"),
+        (F.lit(None).cast("string") if message is None else message).alias("message"))
+
+
+def _entry_failure(entry: Column, slot: int, detail_errors: Column | None = None) -> Column:
+    """How the entry's result for a known slot fails, or NULL; also NULL for no entry."""
+    v, message = entry["payload_v"], None
+    source: Column | str = SLOT_NAMES[slot]
+    if slot == SLOT_DETAILS:
+        errors = P.details_columns(v)[1] if detail_errors is None else detail_errors
+        ok, message = F.size(errors) == 0, F.array_join(errors, "; ")
+    elif slot == SLOT_SIMILAR:
+        similar, ok = P.similar_items(v)
+        source = F.when(similar.isNull(), F.lit("similar_list")).otherwise(F.lit("similar"))
+    else:
+        ok = P.data_safety_sections(v)["ok"] & P.security_practices(v)[1]
+    return F.when(entry["payload"] == "", _failure(entry, "not_found", SLOT_NAMES[slot])).when(
+        entry["pos"].isNotNull() & ~ok, _failure(entry, "error", source, message))
 
 
 def assemble_play_apps(responses: DataFrame) -> DataFrame:
@@ -72,55 +53,65 @@ def assemble_play_apps(responses: DataFrame) -> DataFrame:
     ``error_source``), ``invalid`` (bad envelope, unknown or missing slot),
     ``rate_limited`` or ``network_error``.
     """
-    # Copies are not removed up front: the per-response aggregation below
-    # collapses them after parsing, so bodies are never shuffled.
-    base = responses.filter(F.col("kind") == "play_app").select(
-        "response_id", "kind", "request_id", "app_ids", "country", "language", "fetched_at", "http_status", "body")
-    classified = base.withColumn("_body_v", play_body_value(F.col("body"))).withColumn(
-        "_status", status_expr(F.col("kind"), F.col("http_status"), F.col("body"), F.col("_body_v")))
-    failed = classified.filter(F.col("_status") != "ok").select(
+    return assembled_captures(responses).dropDuplicates(["response_id"])
+
+
+def assembled_captures(responses: DataFrame) -> DataFrame:
+    """``assemble_play_apps`` for every captured row, copies included.
+
+    All of a response's results are combined inside its row, so this is a
+    plain projection: it shuffles nothing and works on streams too.
+    """
+    parsed = responses.filter(F.col("kind") == "play_app").select(
         "response_id", "request_id", F.get(F.col("app_ids"), 0).alias("app_id"), "country", "language", "fetched_at",
-        F.col("_status").alias("status"), F.lit(None).cast("string").alias("error_source"),
-        F.lit(None).cast("string").alias("error"), F.lit(None).alias("record")).dropDuplicates(["response_id"])
-
-    res = envelope_results(classified.filter(F.col("_status") == "ok").drop("_status"))
-    fail_pos = F.when(F.col("res.result") != "ok", F.coalesce("pos", F.lit(-1)))  # a bad response has no position
-    agg = res.groupBy("response_id").agg(
-        F.first("request_id").alias("request_id"), F.first("app_ids").alias("app_ids"),
-        F.first("country").alias("country"), F.first("language").alias("language"),
-        F.first("fetched_at").alias("fetched_at"),
-        F.min_by("res", fail_pos).alias("_fail"),
-        F.max_by("details", F.when(F.col("slot") == SLOT_DETAILS, F.col("pos"))).alias("_details"),
-        F.max_by("similar", F.when(F.col("slot") == SLOT_SIMILAR, F.col("pos"))).alias("_similar"),
-        F.max_by("data_safety", F.when(F.col("slot") == SLOT_DATA_SAFETY, F.col("pos"))).alias("_ds"),
-        F.max(F.col("slot") == SLOT_DETAILS).alias("_has_details"),
-        F.max(F.col("slot") == SLOT_SIMILAR).alias("_has_similar"),
-    )
-    status = (
-        F.when(F.col("_fail").isNotNull(), F.col("_fail.result"))
-        .when(~F.coalesce(F.col("_has_details"), F.lit(False)) | ~F.coalesce(F.col("_has_similar"), F.lit(False)),
-              F.lit("invalid"))
-        .otherwise(F.lit("scraped"))
-    )
-    app_id = F.get(F.col("app_ids"), 0)
+        "kind", "http_status", "body", play_body_value(F.col("body")).alias("_body_v"))
+    body_status = status_expr(F.col("kind"), F.col("http_status"), F.col("body"), F.col("_body_v"))
+    keep = ["response_id", "request_id", "app_id", "country", "language", "fetched_at"]
+    found = parsed.select(*keep, body_status.alias("_body"), F.when(body_status == "ok", parsed_entries(F.col("_body_v"))).alias("_all"))
+
+    def last(slot: int) -> Column:
+        return F.try_element_at(F.filter("_all", lambda e: e["slot"] == slot), F.lit(-1))
+
+    slots = found.select(*keep, "_body", "_all", *[last(slot).alias(f"_{name}") for slot, name in SLOT_NAMES.items()])
+
+    # The last result of a slot counts, but any earlier failure decides the status. Repeated and
+    # unknown slots are rare, so only they are checked one by one.
+    def other_failure(e: Column) -> Column:
+        known = F.lit(None).cast("struct<pos:int,status:string,source:string,message:string>")
+        for slot in SLOT_NAMES:
+            known = F.when(e["slot"] == slot, _entry_failure(e, slot)).otherwise(known)
+        return F.when(~e["slot"].isin(*SLOT_NAMES), _failure(e, "invalid", "slot")).otherwise(known)
+
+    details, detail_errors = P.details_columns(F.col("_details.payload_v"))
+    others = F.filter("_all", lambda e: ~F.coalesce(
+        e["pos"].isin(*[F.col(f"_{name}.pos") for name in SLOT_NAMES.values()]), F.lit(False)))
+    failures = F.array_compact(F.concat(
+        F.transform(others, other_failure), F.array(
+            _entry_failure(F.col("_details"), SLOT_DETAILS, detail_errors), _entry_failure(F.col("_similar"), SLOT_SIMILAR),
+            _entry_failure(F.col("_data_safety"), SLOT_DATA_SAFETY))))
+    unusable = (F.size("_all") == 0) | F.exists("_all", lambda e: e["bad"])
+    first_failure = F.when(F.col("_body") != "ok", F.struct(
+        F.lit(0).alias("pos"), F.col("_body").alias("status"), F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("message"))
+    ).when(unusable, F.struct(
+        F.lit(0).alias("pos"), F.lit("invalid").alias("status"), F.lit("envelope").alias("source"), F.lit(None).cast("string").alias("message"))
+    ).otherwise(F.array_min(failures))
+    checked = slots.withColumn("_fail", first_failure)
+    complete = F.col("_details").isNotNull() & F.col("_similar").isNotNull()
+    status = F.coalesce(F.col("_fail.status"), F.when(complete, F.lit("scraped")).otherwise(F.lit("invalid")))
+
+    safety_v = F.col("_data_safety.payload_v")
+    safety = P.data_safety_sections(safety_v)
+    # Descriptions are stored as text.
+    details["description"] = html_to_text(F.when(F.col("status") == "scraped", details["description_html"]))
     record = F.struct(
-        app_id.alias("app_id"), F.col("country"), F.col("language"),
-        *[F.col(f"_details.{c}").alias(c) for c in P.DETAIL_COLUMNS if c != "permissions"],
-        F.col("_details.permissions").alias("permissions"),
-        F.col("_similar").alias("similar"), F.col("_ds").alias("data_safety"),
-    )
-    assembled = agg.select(
-        "response_id", "request_id", app_id.alias("app_id"), "country", "language", "fetched_at",
-        status.alias("status"),
-        F.when(F.col("_fail").isNotNull(), F.col("_fail.source")).alias("error_source"),
-        F.when(F.col("_fail").isNotNull(), F.col("_fail.message")).alias("error"),
-        F.when(status == "scraped", record).alias("record"),
-    )
-    # Descriptions are stored as text: convert only the scraped records.
-    assembled = assembled.withColumn(
-        "record", F.when(F.col("record").isNotNull(),
-                         F.col("record").withField("description", html_to_text(F.col("record.description_html")))))
-    return assembled.unionByName(failed.withColumn("record", F.lit(None).cast(assembled.schema["record"].dataType)))
+        "app_id", "country", "language", *[details[c].alias(c) for c in P.DETAIL_COLUMNS],
+        P.similar_items(F.col("_similar.payload_v"))[0].alias("similar"),
+        F.when(safety["present"], F.struct(
+            safety["collection"].alias("collection"), safety["sharing"].alias("sharing"),
+            P.security_practices(safety_v)[0].alias("security_practices"))).alias("data_safety"))
+    return checked.withColumn("status", status).select(
+        *keep, "status", F.col("_fail.source").alias("error_source"), F.col("_fail.message").alias("error"),
+        F.when(F.col("status") == "scraped", record).alias("record"))
 
 
 def price_attempts(responses: DataFrame) -> DataFrame:
