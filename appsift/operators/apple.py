@@ -198,6 +198,9 @@ def last_result_per_app(responses: DataFrame) -> DataFrame:
     )
 
 
+#: What a stored document holds of a lookup result, in order.
+DOCUMENT_COLUMNS = ["app_id", *[n for n, *_ in LOOKUP_KEYS if n != "app_id"], "icon", "genre_ids", "size"]
+
 # ---------------------------------------------------------------- privacy
 
 _EMPTY = "[]"
@@ -211,15 +214,19 @@ def _identifier(x: Column) -> Column:
     return F.try_variant_get(_key(x, "identifier"), "$", "string")
 
 
-def privacy_entries(privacy: DataFrame) -> DataFrame:
-    """Per (response, app): the app's label list as Variant, last item of a repeated ID winning."""
+def privacy_items(privacy: DataFrame) -> DataFrame:
+    """One row per item of a privacy response: its app, its place ``pos`` and its label list as JSON."""
     items = privacy.filter(F.col("quoted_ok")).select(
         "*", F.posexplode(J.as_array(_key(F.col("body_v"), "data"))).alias("pos", "item")).drop("body_v")
-    keyed = items.withColumn("app_id", parse_int64(F.try_variant_get(_key(F.col("item"), "id"), "$", "string")))
     labels = F.variant_get(F.col("item"), "$.attributes.privacyDetails.privacyTypes", "variant")
+    return items.withColumn("app_id", parse_int64(F.try_variant_get(_key(F.col("item"), "id"), "$", "string"))).withColumn(
+        "labels_json", F.to_json(labels)).drop("item", "quoted_ok")
+
+
+def privacy_entries(privacy: DataFrame) -> DataFrame:
+    """Per (response, app): the app's label list, last item of a repeated ID winning."""
     return (
-        keyed.withColumn("labels_json", F.to_json(labels))
-        .groupBy("response_id", "app_id")
+        privacy_items(privacy).groupBy("response_id", "app_id")
         .agg(F.max_by(F.struct("labels_json"), "pos").alias("_last"))
         .select("response_id", "app_id", F.col("_last.labels_json").alias("labels_json"))
     )

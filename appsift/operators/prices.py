@@ -81,7 +81,6 @@ def paid_requests(captures: DataFrame) -> DataFrame:
     return captures.filter(
         (F.col("kind") == "play_app") & F.col("found") & ~F.col("error") & F.col("available")
         & is_paid(F.col("price"), F.col("original_price")) & F.col("request_id").isNotNull()
-        & F.col("currency").isNotNull()  # without one the request is held back
     ).groupBy("request_id").agg(
         F.max_by(F.struct("app_id", "currency", "price", "original_price"), "response_id").alias("_r")
     ).select("request_id", "_r.*")
@@ -122,7 +121,7 @@ def country_prices(responses: DataFrame) -> DataFrame:
 
 def country_prices_from(caps: DataFrame) -> DataFrame:
     """``country_prices`` over capture rows (see ``capture_rows``)."""
-    reqs = paid_requests(caps)
+    reqs = paid_requests(caps).filter(F.col("currency").isNotNull())  # without one the request is held back
     states = country_states(caps).filter(F.col("country").isin(*PRICE_COUNTRIES))
     available = F.col("state") == "available"
     per_request = states.groupBy("request_id").agg(

@@ -114,46 +114,54 @@ def assembled_captures(responses: DataFrame) -> DataFrame:
         F.when(F.col("status") == "scraped", record).alias("record"))
 
 
-def price_attempts(responses: DataFrame) -> DataFrame:
-    """Per request: how its foreign price captures end the attempt.
+def foreign_captures(responses: DataFrame) -> DataFrame:
+    """Per foreign price capture, copies included: how it ends the attempt (``outcome``, ``cause``), and its price.
 
-    A country's latest capture decides it: a network failure, a rate-limit
-    page or a field error is retried, a bad envelope or an available listing
-    without a currency is fatal, and not found or unavailable is fine.  A
-    request missing a country is retried.  ``_price_outcome`` is the worst
-    over the eight countries (fatal over retry over scraped).
+    A network failure, a rate-limit page or any unreadable field of the
+    listing is retried; a bad envelope or an available listing without a
+    currency is fatal; not found or unavailable is fine.  The price columns
+    are null unless the app is available.
     """
-    from appsift.operators import prices as PR
-    from appsift.operators.responses import status_expr as _status
-
-    status = responses.filter(F.col("kind") == "play_price").select(
-        "response_id", "request_id", "country", _status(F.col("kind"), F.col("http_status"), F.col("body")).alias("status")
-    ).dropDuplicates(["response_id"])
-    caps = PR.capture_rows(responses).filter(F.col("kind") == "play_price").select(
-        "response_id", "found", "available", "currency", "price_error", "flag_error")
-    per_capture = status.join(caps, "response_id", "left").filter(F.col("country").isin(*PR.PRICE_COUNTRIES))
-    outcome = (
-        F.when(F.col("status").isin("network_error", "rate_limited"), F.lit("retry"))
-        .when(F.col("status") == "invalid", F.lit("fatal"))
-        .when(F.col("found").isNull(), F.lit("fatal"))
-        .when(~F.col("found"), F.lit("scraped"))
-        .when(F.col("flag_error"), F.lit("retry"))
-        .when(~F.col("available"), F.lit("scraped"))
-        .when(F.col("price_error"), F.lit("retry"))
-        .when(F.col("currency").isNull(), F.lit("fatal"))
-        .otherwise(F.lit("scraped"))
-    )
+    from appsift.operators.prices import PRICE_COUNTRIES
+
+    parsed = responses.filter((F.col("kind") == "play_price") & F.col("country").isin(*PRICE_COUNTRIES)).select(
+        "response_id", "request_id", F.get(F.col("app_ids"), 0).alias("app_id"), "country", "fetched_at", "kind", "http_status",
+        "body", play_body_value(F.col("body")).alias("_body_v"))
+    keep = ["response_id", "request_id", "app_id", "country", "fetched_at"]
+    status = status_expr(F.col("kind"), F.col("http_status"), F.col("body"), F.col("_body_v"))
+    found = parsed.select(*keep, status.alias("_body"), F.when(status == "ok", parsed_entries(F.col("_body_v"))).alias("_all"))
+    usable = ~F.exists("_all", lambda e: e["bad"])
+    found = found.select(*keep, "_body", F.when(usable, F.try_element_at(
+        F.filter("_all", lambda e: e["slot"] == SLOT_DETAILS), F.lit(-1))).alias("_e"))
+    details, errors = P.details_columns(F.col("_e.payload_v"))
+    found = found.select(*keep, "_body", "_e.payload", (F.size(errors) > 0).alias("_unreadable"),
+                         *[details[c].alias(c) for c in ("available", "currency", "price", "original_price")])
     cause = (
-        F.when(F.col("status") != "ok", F.col("status"))
-        .when(F.col("found").isNull(), F.lit("bad_envelope"))
-        .when(~F.col("found"), F.lit("not_found"))
-        .when(F.col("flag_error") | (F.col("available") & F.col("price_error")), F.lit("field_error"))
+        F.when(F.col("_body") != "ok", F.col("_body"))
+        .when(F.col("payload").isNull(), F.lit("bad_envelope"))
+        .when(F.col("payload") == "", F.lit("not_found"))
+        .when(F.col("_unreadable"), F.lit("field_error"))
         .when(~F.col("available"), F.lit("unavailable"))
         .when(F.col("currency").isNull(), F.lit("no_currency"))
-        .otherwise(F.lit("ok"))
-    )
-    latest = per_capture.groupBy("request_id", "country").agg(
-        F.max_by(F.struct(outcome.alias("o"), F.concat(F.lit("price:"), F.col("country"), F.lit(":"), cause).alias("r")),
+        .otherwise(F.lit("ok")))
+    outcome = (F.when(F.col("cause").isin("network_error", "rate_limited", "field_error"), F.lit("retry"))
+               .when(F.col("cause").isin("invalid", "bad_envelope", "no_currency"), F.lit("fatal")).otherwise(F.lit("scraped")))
+    return found.withColumn("cause", cause).select(
+        *keep, "cause", outcome.alias("outcome"),
+        *[F.when(F.col("cause") == "ok", F.col(c)).alias(c) for c in ("currency", "price", "original_price")])
+
+
+def price_attempts(responses: DataFrame) -> DataFrame:
+    """Per request: how its foreign price captures end the attempt (see ``foreign_captures``).
+
+    A country's latest capture decides it.  A request missing a country is
+    retried.  ``_price_outcome`` is the worst over the eight countries (fatal
+    over retry over scraped).
+    """
+    from appsift.operators import prices as PR
+
+    latest = foreign_captures(responses).groupBy("request_id", "country").agg(
+        F.max_by(F.struct(F.col("outcome").alias("o"), F.concat(F.lit("price:"), "country", F.lit(":"), "cause").alias("r")),
                  "response_id").alias("_c"))
     rank = F.when(F.col("_c.o") == "fatal", 2).when(F.col("_c.o") == "retry", 1).otherwise(0)
     return latest.groupBy("request_id").agg(
@@ -267,7 +275,7 @@ def play_round(responses: DataFrame, documents: DataFrame, tombstones: DataFrame
     needs_prices = (F.col("status") == "scraped") & is_paid_record()
     available = F.coalesce(F.col("record.available"), F.lit(False))
     # Complete price rows exist only for apps that are available in the primary country.
-    priced = F.when(available, F.col("_priced").isNotNull()).otherwise(F.coalesce(F.col("_price_outcome") == "scraped", F.lit(False)))
+    priced = F.coalesce(F.col("_price_outcome") == "scraped", F.lit(False)) & (~available | F.col("_priced").isNotNull())
     complete = country_prices.select("request_id").distinct().withColumn("_priced", F.lit(True))
     price_outcome = price_attempts(responses).select("request_id", "_price_outcome")
     held_back = F.coalesce(F.when(F.col("_price_outcome") != "scraped", F.col("_price_outcome")), F.lit("retry"))
@@ -333,8 +341,7 @@ def apple_documents_from(responses: DataFrame, settled: DataFrame) -> DataFrame:
     scraped = settled.filter(F.col("outcome") == "scraped").select("app_id", "request_id")
     joined = (scraped.join(last_details, ["request_id", "app_id"])
               .join(privacy.select("request_id", "app_id", "labels_json"), ["request_id", "app_id"], "left"))
-    record_cols = [n for n, *_ in A.LOOKUP_KEYS if n != "app_id"] + ["icon", "genre_ids", "size"]
-    record = F.struct(F.col("app_id"), *[F.col(f"_d.{c}").alias(c) for c in record_cols],
+    record = F.struct(F.col("app_id"), *[F.col(f"_d.{c}").alias(c) for c in A.DOCUMENT_COLUMNS if c != "app_id"],
                       A.labels_struct(F.col("labels_json")).alias("privacy_nutrition_labels"))
     return joined.select("app_id", F.unix_timestamp("_d.fetched_at").alias("scraped_when"),
                          F.to_json(record, {"ignoreNullFields": "false"}).alias("data")).dropDuplicates(["app_id"])

@@ -21,18 +21,20 @@ state store provider on a cluster.
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from appsift.functions.ids import is_valid_play_id
 from appsift.operators import apple as A
 from appsift.operators import prices as PR
 from appsift.operators import responses as R
-from appsift.operators import settle as S
 from appsift.operators import spider as SP
-from appsift.sources.tables import StateTables, batch_paths
+from appsift.sources.tables import StateTables, batch_paths, list_dir
+from appsift.streaming import settlement as ST
 
 RESPONSE_SCHEMA = ("response_id bigint, request_id string, kind string, app_ids array<string>, country string, "
                    "language string, url string, http_status int, body string, fetched_at timestamp")
@@ -188,73 +190,65 @@ def read_partitions(spark: SparkSession, folder: str, schema: str | None = None)
 # ---------------------------------------------------------------- ingest
 
 
-def _materialize(state: StateTables, name: str, df: DataFrame, tag: str) -> DataFrame:
-    """Write an intermediate result once as this epoch's partition and read it back for reuse."""
-    return state.spark.read.parquet(state.append(name, df, tag))
+PRICES = "array<struct<country:string,currency:string,price:double,original_price:double>>"
+PAGE = "struct<genre:int,letter:string,page:int,response_id:bigint,next_url:string,app_ids:array<bigint>>"
 
 
 def ingest(stream: DataFrame, state: StateTables, checkpoint: str) -> StreamingQuery:
     """Fold arriving captures into documents, tombstones, prices, cursors and known IDs.
 
-    Each micro-batch lands its new captures, then settles only the Play apps
-    and Apple requests it touched, against the state as of earlier epochs,
-    so an app is never settled twice.
+    Every capture is parsed once, in the micro-batch that brings it.  What an
+    app still waits for lies in the state store (see ``settlement``), so no
+    earlier capture or document is read again and no app is settled twice.
+    The known IDs are sets: a micro-batch appends the IDs that it found without
+    looking whether they are there, and readers take distinct ones.
     """
     spark = stream.sparkSession
+    known = [state.read(f"{store}_{kind}").select(F.lit(store).alias("store"), F.col("app_id").cast("string").alias("app_id"))
+             for store in ("play", "apple") for kind in ("documents", "tombstones")]
+    settled = ST.settlements(stream, functools.reduce(DataFrame.unionByName, known).distinct())
+    pages = SP.parsed_pages(stream).select(F.lit("listing").alias("store"), F.to_json(F.struct(
+        "genre", "letter", "page", "response_id", "next_url", "app_ids")).alias("data"))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         tag = str(epoch_id)
-        landed_before = state.appended("landed", before=tag)
-        fresh = batch.dropDuplicates(["response_id"])
-        if landed_before is not None:
-            fresh = fresh.join(landed_before.select("response_id"), "response_id", "left_anti")
-        fresh_path = state.append("landed", fresh, tag)
-        fresh = spark.read.parquet(fresh_path)
-        landed = state.appended("landed")
-
-        # Play apps touched by this batch, settled over all their captures.
-        play_keys = fresh.filter(F.col("kind").isin(*R.PLAY_KINDS)).select(F.get(F.col("app_ids"), 0).alias("app_id"))
-        play_resp = landed.filter(F.col("kind").isin(*R.PLAY_KINDS)).join(
-            play_keys.distinct(), F.get(F.col("app_ids"), 0) == F.col("app_id"), "left_semi")
-        docs, tombs = state.read("play_documents", before=tag), state.read("play_tombstones", before=tag)
-        prices = PR.country_prices(play_resp)
-        prices = _materialize(state, "price_rows", prices, tag)
-        settled = _materialize(state, "play_settled", S.play_round(play_resp, docs, tombs, prices)
-                               .filter(F.col("outcome").isin("scraped", "not_found")), tag)
-        state.append("play_documents", S.play_documents_from(settled), tag)
-        state.append("play_tombstones", settled.filter(F.col("outcome") == "not_found").select(
-            "app_id", F.unix_timestamp("fetched_at").alias("scraped_when")), tag)
-        priced = settled.filter(F.col("outcome") == "scraped").select("app_id", "request_id", "fetched_at")
-        state.append("play_prices", prices.filter("available").join(priced, ["request_id", "app_id"]).select(
-            F.unix_timestamp("fetched_at").alias("scraped_when"), "app_id", "country", "currency", "price",
-            "original_price"), tag)
-        new_play, _ = S.discovered_play_ids(settled, state.read("play_ids", before=tag))
-        state.append("play_ids", new_play, tag)
-
-        # Apple requests touched by this batch.
-        apple_keys = fresh.filter(F.col("kind").isin(*A.APPLE_KINDS)).select("request_id").distinct()
-        apple_resp = landed.filter(F.col("kind").isin(*A.APPLE_KINDS)).join(apple_keys, "request_id", "left_semi")
-        a_settled = _materialize(state, "apple_settled", S.apple_round(
-            apple_resp, state.read("apple_documents", before=tag),
-            state.read("apple_tombstones", before=tag)).filter(F.col("outcome") != "pending"), tag)
-        state.append("apple_documents", S.apple_documents_from(apple_resp, a_settled), tag)
-        fetched = A.request_pairs(apple_resp).select("request_id", "lookup_fetched_at")
-        state.append("apple_tombstones", a_settled.filter(F.col("outcome") == "not_found").join(fetched, "request_id")
-                     .select("app_id", F.unix_timestamp("lookup_fetched_at").alias("scraped_when")), tag)
-
-        # Listing pages: known IDs and page events; cursors are rebuilt from all events.
-        pages = SP.genre_pages(fresh)
-        known = state.read("apple_ids", before=tag).select("app_id").distinct()
-        linked = pages.select(F.explode("app_ids").alias("app_id"))
-        new_apple = a_settled.select("app_id").unionByName(linked).distinct().join(known, "app_id", "left_anti")
-        state.append("apple_ids", new_apple, tag)
-        state.append("page_events", SP.page_events(pages), tag)
-        events = SP.best_events(state.appended("page_events"))
-        state.write("spider_progress", SP.advance_from_events(state.read("spider_progress"), events))
-
-        summary = (settled.select(F.lit("play").alias("store"), "app_id", "outcome")
-                   .unionByName(a_settled.select(F.lit("apple").alias("store"),
-                                                 F.col("app_id").cast("string").alias("app_id"), "outcome")))
-        state.append("settled", summary.withColumn("epoch", F.lit(epoch_id)), tag)
-
-    return _start(stream, checkpoint, batch_fn=write)
+        rows = spark.read.parquet(state.append("settled", batch.withColumn("epoch", F.lit(epoch_id)), tag))
+        when = F.unix_timestamp("fetched_at").alias("scraped_when")
+        for store, id_type in (("play", "string"), ("apple", "bigint")):
+            apps = rows.filter(F.col("store") == store).withColumn("app_id", F.col("app_id").cast(id_type))
+            state.append(f"{store}_documents", apps.filter("outcome = 'scraped'").select("app_id", when, "data"), tag)
+            state.append(f"{store}_tombstones", apps.filter("outcome = 'not_found'").select("app_id", when), tag)
+        play = rows.filter("store = 'play'")
+        state.append("play_prices", play.select("app_id", when, F.explode(F.from_json("prices", PRICES)).alias("p"))
+                     .select("scraped_when", "app_id", "p.*"), tag)
+        similar = play.select(F.explode(F.from_json("data", "similar array<struct<app_id:string>>")["similar"]["app_id"]).alias("app_id"))
+        state.append("play_ids", play.select("app_id").unionByName(similar.filter(is_valid_play_id(F.col("app_id")))).distinct(), tag)
+
+        found = rows.filter("store = 'listing'").select(F.from_json("data", PAGE).alias("p")).select("p.*")
+        linked = rows.filter("store = 'apple'").select(F.col("app_id").cast("bigint").alias("app_id")).unionByName(
+            found.select(F.explode("app_ids").alias("app_id")))
+        state.append("apple_ids", linked.distinct(), tag)
+        # One event for each listing, the best so far, is handed from epoch to epoch.
+        events = SP.page_events(found)
+        if epoch_id:
+            last = os.path.join(state.state_dir, "page_events", f"batch={epoch_id - 1}")
+            events = SP.best_events(events.unionByName(spark.read.parquet(last)))
+        state.append("page_events", events, tag)
+
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ST.STATE_STORE)
+    try:  # A query keeps the settings that it was started with.
+        return _start(settled.unionByName(pages, allowMissingColumns=True), checkpoint, batch_fn=write)
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+
+
+def cursors_after(state: StateTables) -> DataFrame:
+    """The listing cursors as the pages that ``ingest`` has read so far leave them."""
+    epochs = [int(name.removeprefix("batch=")) for name in list_dir(state.spark, os.path.join(state.state_dir, "page_events"))
+              if name.startswith("batch=")]
+    cursors = _base(state, "spider_progress")
+    if not epochs:
+        return cursors.withColumn("changed", F.lit(False))
+    events = state.spark.read.parquet(os.path.join(state.state_dir, "page_events", f"batch={max(epochs)}"))
+    return SP.advance_from_events(cursors, events)
