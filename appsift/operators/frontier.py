@@ -205,6 +205,12 @@ def closure_edges(documents: DataFrame) -> DataFrame:
     return edges.filter(F.coalesce(is_valid_play_id(F.col("dst")), F.lit(False))).distinct()
 
 
+def stored_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` checkpointed in partitions of ``key``, which later joins on it reuse."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).checkpoint(eager=True)
+
+
 def similar_closure(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first expansion from ``seeds`` along ``edges``: each reached ID with its hop distance.
 
@@ -217,7 +223,8 @@ def similar_closure(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """
     frontier = seeds.select("app_id").distinct().withColumn("hops", F.lit(0)).checkpoint(eager=True)
     rounds = [frontier]
-    edges = edges.select("src", "dst")
+    # Kept by source once, so that no hop reads the stored records or shuffles the edges again.
+    edges = stored_by(edges.select("src", "dst"), "src")
     for hop in itertools.count(1):
         visited = rounds[0]
         for r in rounds[1:]:

@@ -42,6 +42,15 @@ def distinct_responses(responses: DataFrame, kinds: tuple[str, ...] | None = Non
     return df.dropDuplicates(["response_id"])
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` as it is, by a detour that the optimizer does not look through.
+
+    Without it, long expressions are repeated wherever later steps mention
+    their columns, and filters on them are worked out before anything else.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def play_body_value(body: Column) -> Column:
     """The parsed JSON after the Play prefix, or NULL when the prefix is missing or the JSON is bad."""
     return F.when(body.startswith(PLAY_PREFIX), J.parse_strict(F.substr(body, F.lit(len(PLAY_PREFIX) + 1))))

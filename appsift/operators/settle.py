@@ -14,7 +14,7 @@ from appsift.functions.html import html_to_text
 from appsift.functions.ids import is_valid_play_id
 from appsift.operators import apple as A
 from appsift.operators import play as P
-from appsift.operators.responses import parsed_entries, play_body_value, status_expr
+from appsift.operators.responses import computed_once, parsed_entries, play_body_value, status_expr
 
 SLOT_DETAILS, SLOT_SIMILAR, SLOT_DATA_SAFETY = 0, 1, 2
 
@@ -114,6 +114,30 @@ def assembled_captures(responses: DataFrame) -> DataFrame:
         F.when(F.col("status") == "scraped", record).alias("record"))
 
 
+def listing_captures(responses: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """The last details result of each Play response, copies included, parsed inside its row.
+
+    ``body`` is the response's status and ``payload`` the result's text (empty:
+    not found; null: none, or an unusable envelope).  ``unreadable`` tells whether
+    any field of the record fails.  ``more`` names details columns to add.
+    """
+    keep = ["response_id", "request_id", "app_id", "country", "fetched_at"]
+    parsed = responses.select(
+        "response_id", "request_id", F.get(F.col("app_ids"), 0).alias("app_id"), "country", "fetched_at", "kind", "http_status",
+        "body", play_body_value(F.col("body")).alias("_body_v"))
+    status = status_expr(F.col("kind"), F.col("http_status"), F.col("body"), F.col("_body_v"))
+    found = parsed.select(*keep, status.alias("_status"), F.when(status == "ok", parsed_entries(F.col("_body_v"))).alias("_all"))
+    usable = ~F.exists("_all", lambda e: e["bad"])
+    found = found.select(*keep, "_status", F.when(usable, F.try_element_at(
+        F.filter("_all", lambda e: e["slot"] == SLOT_DETAILS), F.lit(-1))).alias("_e"))
+    details, errors = P.details_columns(F.col("_e.payload_v"))
+    prices = P.price_columns(F.col("_e.payload_v"))
+    return computed_once(found.select(
+        *keep, F.col("_status").alias("body"), "_e.payload", (F.size(errors) > 0).alias("unreadable"),
+        details["available"].alias("available"), *[prices[c].alias(c) for c in ("currency", "price", "original_price")],
+        *[details[c].alias(c) for c in more]))
+
+
 def foreign_captures(responses: DataFrame) -> DataFrame:
     """Per foreign price capture, copies included: how it ends the attempt (``outcome``, ``cause``), and its price.
 
@@ -124,23 +148,13 @@ def foreign_captures(responses: DataFrame) -> DataFrame:
     """
     from appsift.operators.prices import PRICE_COUNTRIES
 
-    parsed = responses.filter((F.col("kind") == "play_price") & F.col("country").isin(*PRICE_COUNTRIES)).select(
-        "response_id", "request_id", F.get(F.col("app_ids"), 0).alias("app_id"), "country", "fetched_at", "kind", "http_status",
-        "body", play_body_value(F.col("body")).alias("_body_v"))
+    found = listing_captures(responses.filter((F.col("kind") == "play_price") & F.col("country").isin(*PRICE_COUNTRIES)))
     keep = ["response_id", "request_id", "app_id", "country", "fetched_at"]
-    status = status_expr(F.col("kind"), F.col("http_status"), F.col("body"), F.col("_body_v"))
-    found = parsed.select(*keep, status.alias("_body"), F.when(status == "ok", parsed_entries(F.col("_body_v"))).alias("_all"))
-    usable = ~F.exists("_all", lambda e: e["bad"])
-    found = found.select(*keep, "_body", F.when(usable, F.try_element_at(
-        F.filter("_all", lambda e: e["slot"] == SLOT_DETAILS), F.lit(-1))).alias("_e"))
-    details, errors = P.details_columns(F.col("_e.payload_v"))
-    found = found.select(*keep, "_body", "_e.payload", (F.size(errors) > 0).alias("_unreadable"),
-                         *[details[c].alias(c) for c in ("available", "currency", "price", "original_price")])
     cause = (
-        F.when(F.col("_body") != "ok", F.col("_body"))
+        F.when(F.col("body") != "ok", F.col("body"))
         .when(F.col("payload").isNull(), F.lit("bad_envelope"))
         .when(F.col("payload") == "", F.lit("not_found"))
-        .when(F.col("_unreadable"), F.lit("field_error"))
+        .when(F.col("unreadable"), F.lit("field_error"))
         .when(~F.col("available"), F.lit("unavailable"))
         .when(F.col("currency").isNull(), F.lit("no_currency"))
         .otherwise(F.lit("ok")))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appsift.functions.html import html_to_text as html_text
+from appsift.operators import history
 from appsift.operators import play as P
 from appsift.operators import prices as PR
 from appsift.operators import settle as S
 from appsift.operators.responses import play_envelopes
 from appsift.sources.documents import play_record
-from appsift.sources.tables import StateTables, new_run_dir, read_table, responses
+from appsift.sources.tables import StateTables, ensure_checkpoint_dir, new_run_dir, read_table, responses
 
 APP_AND_PRICE = ("play_app", "play_price")
 
@@ -143,6 +144,12 @@ def play_scrape_round(spark: SparkSession, tables_dir: str, run_dir: str | None
     return settled.select("app_id", "outcome", "response_id", "request_id")
 
 
+def play_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each captured app's listing state, version and price changed over time."""
+    ensure_checkpoint_dir(spark)
+    return history.listing_history(history.listing_states(responses(spark, tables_dir)))
+
+
 # What the jobs return, stated in DuckDB SQL over the tables registered as views
 # under their own names; tests compare each job with its statement.
 # Envelopes are split with DuckDB's JSON functions, and typing is checked

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appsift.operators import frontier as FR
+from appsift.operators import ranking
 from appsift.sources.tables import StateTables, ensure_checkpoint_dir, new_run_dir, read_table
 
 PLAY_BATCH = 1_000
@@ -103,6 +104,13 @@ def similar_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.similar_closure(seeds, edges)
 
 
+def similar_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly the similar-app lists of stored apps lead to each app."""
+    ensure_checkpoint_dir(spark)
+    edges = FR.similar_edges(_t(spark, tables_dir, "play_documents"))
+    return ranking.link_rank(edges.select(F.col("app_id").alias("src"), F.col("similar_id").alias("dst")))
+
+
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.constraint_violations(_t(spark, tables_dir, "play_ids"), _t(spark, tables_dir, "play_documents"),
                                     _t(spark, tables_dir, "play_tombstones"), _t(spark, tables_dir, "play_prices"))

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StatefulProcessor
 from appsift.operators import apple as A
 from appsift.operators import settle as S
 from appsift.operators.prices import PRICE_COUNTRIES, PRIMARY_COUNTRY
+from appsift.operators.responses import computed_once
 
 # Ship this module's code with the processors, so Python workers need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,18 +51,13 @@ def _event(df: DataFrame, store: str, part: Column, price: Column | None = None,
     return df.select(*[(given.get(c) if c in given else F.col(c) if c in df.columns else absent[c]).alias(c) for c in EVENT])
 
 
-def _once(df: DataFrame) -> DataFrame:
-    """``df`` as it is; the detour keeps the optimizer from repeating long expressions at each mention of a column."""
-    return df.select(F.inline(F.array(F.struct("*"))))
-
-
 def _price(country: Column) -> Column:
     return F.to_json(F.struct(country.alias("country"), "currency", "price", "original_price"), {"ignoreNullFields": "false"})
 
 
 def play_events(responses: DataFrame) -> DataFrame:
     """Captures that may settle a Play app, and the foreign prices that paid ones wait for."""
-    apps = _once(S.assembled_captures(responses)).withColumn("outcome", S.play_outcome(F.col("status"), F.col("error_source")))
+    apps = computed_once(S.assembled_captures(responses)).withColumn("outcome", S.play_outcome(F.col("status"), F.col("error_source")))
     apps = apps.filter(F.col("app_id").isNotNull() & F.col("outcome").isin("scraped", "not_found") & ~S.lacks_currency())
     paid = F.coalesce(S.is_paid_record(), F.lit(False))
     us = _price(F.lit(PRIMARY_COUNTRY))
@@ -69,7 +65,7 @@ def play_events(responses: DataFrame) -> DataFrame:
         "outcome", F.when((F.col("outcome") == "scraped") & paid, F.lit("paid")).otherwise(F.col("outcome")))
     apps = _event(apps, "play", part=F.lit("app"), price=F.when(F.col("available") & (F.col("outcome") == "paid"), us),
                   data=F.to_json("record", {"ignoreNullFields": "false"}))
-    foreign = _once(S.foreign_captures(responses)).filter(F.col("app_id").isNotNull() & F.col("request_id").isNotNull())
+    foreign = S.foreign_captures(responses).filter(F.col("app_id").isNotNull() & F.col("request_id").isNotNull())
     return apps.unionByName(_event(foreign, "play", part=F.col("country"), price=F.when(F.col("cause") == "ok", _price(F.col("country")))))
 
 
