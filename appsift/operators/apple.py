@@ -73,15 +73,16 @@ def quoted_values(body_v: Column, kind: Column, size_first: Column | None = None
     """Every quoted number of a body, in document order, as ``array<variant>``.
 
     Lookup: each result's ``genreIds`` items, then its ``fileSizeBytes`` (the
-    other way round where ``size_first``).  Privacy: each ``data[].id``.
+    other way round where ``size_first``, which has one item for each result).
+    Privacy: each ``data[].id``.
     """
     results = _variant_list(_key(body_v, "results"))
 
-    def of_result(r: Column) -> Column:
+    def of_result(r: Column, i: Column) -> Column:
         genres = _variant_list(_key(r, "genreIds"))
         size = F.filter(F.array(_key(r, "fileSizeBytes")), lambda x: x.isNotNull())
         in_order = F.concat(genres, size)
-        return in_order if size_first is None else F.when(size_first, F.concat(size, genres)).otherwise(in_order)
+        return in_order if size_first is None else F.when(F.get(size_first, i), F.concat(size, genres)).otherwise(in_order)
 
     per_result = F.transform(results, of_result)
     data = _variant_list(_key(body_v, "data"))
@@ -109,8 +110,19 @@ def apple_bodies(responses: DataFrame, kinds: tuple[str, ...] = APPLE_KINDS,
 def quoted_numbers(responses: DataFrame) -> DataFrame:
     """Per response: how many quoted integers it holds and which are malformed."""
     # Parsed objects do not keep the order of their keys; the body's text does.
-    size, genres = (F.locate(f'"{key}"', F.col("body")) for key in ("fileSizeBytes", "genreIds"))
-    df = apple_bodies(responses.withColumn("size_first", (size > 0) & (size < genres)), columns=("size_first",))
+    keys = F.regexp_extract_all("body", F.lit(r'(?<!\\)"(fileSizeBytes|genreIds)"\s*:'), 1)
+    df = apple_bodies(responses.withColumn("keys", keys), columns=("keys",))
+    df = df.withColumn("held", F.transform(_variant_list(_key(F.col("body_v"), "results")), lambda r: F.struct(
+        _key(r, "fileSizeBytes").isNotNull().alias("fileSizeBytes"), _key(r, "genreIds").isNotNull().alias("genreIds"))))
+
+    def place(key: str, i: Column) -> Column:
+        """Where among ``keys`` the result's own one is: after those of the earlier results."""
+        places = F.filter(F.transform("keys", lambda k, at: F.when(k == key, at)), lambda at: at.isNotNull())
+        return F.get(places, F.size(F.filter(F.slice("held", F.lit(1), i), lambda h: h[key])))
+
+    size_first = F.transform("held", lambda h, i: place("fileSizeBytes", i) < place("genreIds", i))
+    # Only malformed values are listed, so only their bodies need the order.
+    df = df.withColumn("size_first", F.when(~F.col("quoted_ok"), size_first))
     values = quoted_values(F.col("body_v"), F.col("kind"), F.col("size_first"))
     bad = F.transform(F.filter(values, lambda x: ~_quoted_ok(x)), _as_text)
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from appsift.functions.json import epoch_to_ntz, get_string
 from appsift.operators.play import flag_columns, price_columns
 from appsift.operators.responses import classify_responses, play_envelopes
-from appsift.operators.frontier import first_documents
+from appsift.operators.frontier import first_documents, global_rank
 from appsift.sources.documents import play_record
 
 # The primary country and the eight foreign countries each paid app is priced in.
@@ -171,6 +171,29 @@ def price_work_list(responses: DataFrame, documents: DataFrame, tombstones: Data
     return wanted.join(have, ["request_id", "country"], "left_anti").select("request_id", "app_id", "country")
 
 
+def price_gaps(prices: DataFrame) -> DataFrame:
+    """How an app's regular price abroad compares with its us price, and with what is usual in the country.
+
+    ``prices`` are exported rows.  ``usual_ratio`` is the exact median over all
+    apps with the same country and currencies.  One country may hold most rows,
+    so its ratios are ranked over sorted partitions and only the middle one or
+    two are looked up; no task gathers a country.
+    """
+    regular = prices.withColumn("regular", F.coalesce("original_price", "price")).filter("regular != 0")
+    home = regular.filter(F.col("country") == PRIMARY_COUNTRY).select(
+        "app_id", F.col("currency").alias("us_currency"), F.col("regular").alias("us_regular"))
+    ratios = regular.filter(F.col("country") != PRIMARY_COUNTRY).join(home, "app_id").select(F.struct(
+        "country", "currency", "us_currency", (F.col("regular") / F.col("us_regular")).alias("ratio"), "app_id").alias("gap"))
+    ranked = global_rank(ratios, "gap").select("gap.*", "rank")
+    group = ["country", "currency", "us_currency"]
+    places = ranked.groupBy(*group).agg(F.min("rank").alias("first"), F.count("*").alias("n"))
+    middle = [F.col("first") + F.floor((F.col("n") - 1) / 2), F.col("first") + F.floor(F.col("n") / 2)]
+    wanted = places.select(*group, F.explode(F.array_distinct(F.array(*middle))).alias("rank"))
+    usual = wanted.join(ranked.select("rank", "ratio"), "rank").groupBy(*group).agg(F.avg("ratio").alias("usual_ratio"))
+    return ranked.join(usual, group).select(
+        "app_id", "country", "currency", "ratio", "usual_ratio", (F.col("ratio") / F.col("usual_ratio")).alias("level"))
+
+
 # ---------------------------------------------------------------- export
 
 PRICE_EXPORT_COLUMNS = ["scraped_when", "app_id", "country", "currency", "price", "original_price"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from appsift.operators import prices as PR
 from appsift.plans import play as _P
 from appsift.plans.capture import CLASSIFY_RESPONSES_SQL as _CLASSIFY_SQL
-from appsift.sources.tables import new_run_dir, read_table, responses
+from appsift.sources.tables import ensure_checkpoint_dir, new_run_dir, read_table, responses
 
 
 def paid_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,6 +38,13 @@ def price_work_list(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "play_tombstones"))
 
 
+def price_gaps_abroad(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each paid app's price abroad against its us price, and against what is usual in that country."""
+    ensure_checkpoint_dir(spark)
+    exported, _ = PR.export_prices(read_table(spark, tables_dir, "play_prices"))
+    return PR.price_gaps(exported)
+
+
 def play_prices_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the six-column price dataset (Parquet, zstd) and a count of set-aside rows per rule.
 
@@ -77,6 +84,15 @@ SELECT make_timestamp(scraped_when * 1000000) AS scraped_when, app_id, country,
 FROM w WHERE rn = 1
 """
 
+PRICE_GAPS_ABROAD_SQL = f"""
+WITH p AS (SELECT *, coalesce(original_price, price) AS regular FROM ({PLAY_PRICES_EXPORT_SQL})),
+g AS (SELECT a.app_id, a.country, a.currency, u.currency AS us_currency, a.regular / u.regular AS ratio
+      FROM p a JOIN p u ON a.app_id = u.app_id AND u.country = 'us' AND a.country <> 'us'
+      WHERE a.regular <> 0 AND u.regular <> 0),
+m AS (SELECT *, median(ratio) OVER (PARTITION BY country, currency, us_currency) AS usual_ratio FROM g)
+SELECT app_id, country, currency, ratio, usual_ratio, ratio / usual_ratio AS level FROM m
+"""
+
 # Per-country prices, from DuckDB's own envelope split (see plans/play.py).
 _CAPTURES = f"""
 WITH {_P._ENVELOPES},

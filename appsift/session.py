@@ -7,6 +7,10 @@ skewed keys and small dimension tables cheap:
   partitions and splits skewed ones (one Play app can hold a tenth of all
   captures);
 * the session zone is UTC because store times are UTC instants;
+* a JSON object may repeat a key (the last one counts), as the stores' own
+  readers allow;
+* column expressions do not record where they were written, which takes
+  longer than running a job on small tables;
 * broadcasting is left to the adaptive planner's size checks; no job forces
   a broadcast of a side whose size grows with the data.
 """
@@ -21,6 +25,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -80,3 +80,15 @@ def test_privacy_label_rows(spark):
         (11, "LABEL_TWO", None, "CATEGORY_THREE", "Type three"),
         (13, None, None, None, None),
     ])
+
+
+def test_bad_numbers_keep_the_order_of_each_result(spark):
+    body = ('{"results": [{"genreIds": ["x1", "2"], "fileSizeBytes": "x2"}, {"trackId": 1}, {"fileSizeBytes": "x3"},'
+            ' {"fileSizeBytes": "x4", "note": "\\"genreIds\\":", "genreIds": ["x5"]}]}')
+    row = A.quoted_numbers(responses_df(spark, [response(1, "apple_lookup", body)])).first()
+    assert (row.bad_values, row.n_quoted) == (["x1", "x2", "x3", "x4", "x5"], 6)
+
+
+def test_repeated_keys_are_valid_json(spark):
+    body = '{"results": [{"trackId": 1, "trackId": 2}]}'
+    assert [r.app_id for r in A.apple_details(responses_df(spark, [response(1, "apple_lookup", body)])).collect()] == [2]
