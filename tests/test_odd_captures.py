@@ -89,3 +89,13 @@ def test_listing_pages_with_markup_inside_other_markup(spark):
     df = responses_df(spark, [response(1, "apple_genre", page, app_ids=(), request_id=None, url=url)])
     got = SP.genre_page_links(df).first()
     assert got.app_ids == [11, 12, 13] and got.next_url == "/x?a=1&b=2&c=€&#39;"
+
+
+def test_a_foreign_capture_without_a_title_is_retried(spark):
+    from appsift.operators.settle import foreign_captures
+    good = {"1.2.0.0": "T", "1.2.72.0.1": "d", "1.2.42.0": 1, "1.2.68.0": "D", "1.2.68.1.4.2": "/store/apps/developer?id=D",
+            "1.2.79.0.0.2": "TOOLS", "1.2.145.0.1.0": 1_700_000_000, "1.2.57.0.0.0.0.1.0.0": 990_000, "1.2.57.0.0.0.0.1.0.1": "EUR"}
+    untitled = {k: v for k, v in good.items() if k != "1.2.0.0"}
+    rows = [response(i, "play_price", play_body([(payload(v), "0")]), country="de") for i, v in enumerate([good, untitled])]
+    found = {r.response_id: (r.outcome, r.cause, r.price) for r in foreign_captures(responses_df(spark, rows)).collect()}
+    assert found == {0: ("scraped", "ok", 0.99), 1: ("retry", "field_error", None)}
