@@ -40,8 +40,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared ``spark.checkpoint.dir``.
 
     Jobs write durable intermediate tables and stream checkpoints there, so a
-    lost executor never takes state with it.  The setting must name storage
-    every node can reach; there is no machine-local fallback.
+    lost executor never takes state with it.  On a cluster the setting must
+    name storage that every node can reach (see ``ensure_checkpoint_dir``).
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
