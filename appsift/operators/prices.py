@@ -209,16 +209,18 @@ def price_rule_violations(prices: DataFrame) -> Column:
     )
 
 
+def latest_prices(prices: DataFrame) -> DataFrame:
+    """Of the rows that keep the stored rules, the latest of each app and country.
+
+    Equal times go to the largest price, then by the other values, so the choice is the same in every run.
+    """
+    good = prices.filter(price_rule_violations(prices).isNull())
+    latest = good.groupBy("app_id", "country").agg(
+        F.max(F.struct("scraped_when", "price", "currency", "original_price")).alias("_w"))
+    return latest.select("_w.scraped_when", "app_id", "country", "_w.currency", "_w.price", "_w.original_price")
+
+
 def export_prices(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(exported, set_aside): the six-column price dataset and the rows that break a rule."""
-    checked = prices.withColumn("rule", price_rule_violations(prices))
-    set_aside = checked.filter(F.col("rule").isNotNull())
-    good = checked.filter(F.col("rule").isNull()).drop("rule").distinct()
-    winner = good.groupBy("app_id", "country").agg(
-        F.max_by(F.struct("scraped_when", "currency", "price", "original_price"),
-                 F.struct("scraped_when", "price")).alias("_w"))
-    exported = winner.select(
-        epoch_to_ntz(F.col("_w.scraped_when")).alias("scraped_when"), "app_id", "country",
-        F.col("_w.currency").alias("currency"), F.col("_w.price").alias("price"),
-        F.col("_w.original_price").alias("original_price"))
-    return exported, set_aside
+    set_aside = prices.withColumn("rule", price_rule_violations(prices)).filter(F.col("rule").isNotNull())
+    return latest_prices(prices).withColumn("scraped_when", epoch_to_ntz(F.col("scraped_when"))), set_aside

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appsift.operators import frontier as FR
-from appsift.operators import ranking
-from appsift.sources.tables import StateTables, ensure_checkpoint_dir, new_run_dir, read_table
+from appsift.operators import ranking, reconcile
+from appsift.sources.tables import StateTables, ensure_checkpoint_dir, new_run_dir, read_table, table_path
+from appsift.sources.versions import Versions
 
 PLAY_BATCH = 1_000
 APPLE_BATCH = 10_000
@@ -120,6 +124,37 @@ def settled_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.settled_conflicts(_t(spark, tables_dir, "play_documents"), _t(spark, tables_dir, "play_tombstones"))
 
 
+def reconcile_play_state(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One state for each Play app, and the four Play tables cut down to what agrees with it.
+
+    The tables are published as one version under ``out_dir`` (see ``Versions``), with
+    ``play_states`` beside them; rows set aside are in ``set_aside/<table>.parquet`` of the
+    version, each with a reason and the number of equal rows.
+    """
+    versions = Versions(spark, out_dir or new_run_dir(spark, "reconcile_play_state"))
+    version = versions.begin()
+
+    def write(df: DataFrame, *name: str) -> None:
+        df.write.option("compression", "zstd").parquet(table_path(os.path.join(version, *name[:-1]), name[-1]))
+
+    known, documents, tombstones = _store(spark, tables_dir, "play")
+    prices = _t(spark, tables_dir, "play_prices")
+    write(reconcile.play_states(known, documents, tombstones, prices), "play_states")
+    states = read_table(spark, version, "play_states")
+    for name, judged in {
+        "play_ids": reconcile.judged_ids(known, states),
+        "play_documents": reconcile.judged_documents(documents, states),
+        "play_tombstones": reconcile.judged_tombstones(tombstones, states),
+        "play_prices": reconcile.judged_prices(prices, states),
+    }.items():
+        judged = judged.persist(StorageLevel.DISK_ONLY)  # split into two tables
+        write(judged.filter("reason is null").drop("reason", "n_rows"), name)
+        write(judged.filter("reason is not null"), "set_aside", name)
+        judged.unpersist()
+    versions.publish(version)
+    return states.drop("digest")
+
+
 # ----------------------------------------------------------------------------
 # What the jobs return, stated in DuckDB SQL over the tables registered as views
 # under their own names; tests compare each job with its statement.
@@ -256,3 +291,18 @@ SELECT app_id, CAST(nd AS BIGINT) AS n_documents, CAST(nt AS BIGINT) AS n_tombst
        least(dw, tw) AS kept_scraped_when
 FROM b WHERE nd > 1 OR (nd > 0 AND nt > 0)
 """
+
+RECONCILE_PLAY_STATE_SQL = f"""
+WITH a AS (SELECT app_id FROM play_ids UNION SELECT app_id FROM play_documents
+           UNION SELECT app_id FROM play_tombstones UNION SELECT app_id FROM play_prices),
+d AS (SELECT app_id, min(scraped_when) AS dw FROM play_documents GROUP BY app_id),
+t AS (SELECT app_id, min(scraped_when) AS tw FROM play_tombstones GROUP BY app_id),
+p AS (SELECT app_id, count(DISTINCT country) AS n FROM play_prices
+      WHERE scraped_when IS NOT NULL AND country = lower(country) AND currency IS NOT NULL AND price >= 0 GROUP BY app_id),
+s AS (SELECT app_id, least(dw, tw) AS settled_when, n,
+             CASE WHEN dw IS NULL AND tw IS NULL THEN 'pending' WHEN dw IS NULL OR tw < dw THEN 'not_found'
+                  ELSE 'scraped' END AS state
+      FROM a LEFT JOIN d USING (app_id) LEFT JOIN t USING (app_id) LEFT JOIN p USING (app_id)
+      WHERE {PLAY_ID_RULE_SQL.format(col='app_id')})
+SELECT app_id, state, settled_when, CASE WHEN state = 'scraped' THEN coalesce(n, 0) ELSE 0 END AS n_prices FROM s
+"""
