@@ -3,9 +3,10 @@
 A document is its set of distinct ``WORDS``-word shingles.  Two sets that share
 three quarters of their union share at least one of the rarest quarter of either's shingles, so
 only those are compared: they are dealt into tiles by shingle, and the documents
-that meet in a tile become candidates if their sizes allow the similarity.  A bitmap of hashed shingles
-bounds the overlap of a candidate pair from above by counting bits; what is left
-is decided by intersecting the sorted sets.
+that meet in a tile become candidates if their sizes allow the similarity.  A bitmap holds for
+each hash whether an odd number of shingles has it; two bitmaps differ in at most as many bits
+as the sets differ in shingles, so counting bits bounds the overlap of a candidate pair
+from above, however long the texts.  What is left is decided by intersecting the sorted sets.
 
 Equal sets are one node.  A large group of near copies is first linked to its
 smallest member and along a chain; after that only documents that are not
@@ -34,7 +35,7 @@ from appsift.sources.tables import read_table
 WORDS = 5
 #: Least share of the union, in percent.
 PERCENT = 75
-#: Least width of a bitmap; longer sets get the power of two that leaves four bits a shingle.
+#: Least width of a bitmap; longer sets get the power of two that leaves two bits a shingle.
 BITS = 1024
 FREQUENCY_SLOTS = 1 << 22
 WANTED_SLOTS = 1 << 22
@@ -71,9 +72,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes, sizes, bits = [], [], []
         for own in shingle_sets(batch):
-            width = max(BITS, 1 << (4 * len(own) - 1).bit_length())
-            bitmap = np.zeros(width, np.uint8)
-            bitmap[(own >> np.uint64(32)) % np.uint64(width)] = 1
+            width = max(BITS, 1 << (2 * len(own) - 1).bit_length())
+            places = ((own >> np.uint64(32)) % np.uint64(width)).astype(np.int64)
+            bitmap = (np.bincount(places, minlength=width) & 1).astype(np.uint8)
             nodes.append(node_of(own))
             sizes.append(len(own))
             bits.append(np.packbits(bitmap).view(np.int64))
@@ -137,50 +138,54 @@ def _first_pairs(meetings: DataFrame) -> DataFrame:
     return pairs.select(F.least("p.x.node", "p.y.node").alias("a"), F.greatest("p.x.node", "p.y.node").alias("b")).distinct()
 
 
+def _narrowed(bits: Column, width: int) -> Column:
+    """A bitmap as it would be at ``width`` words: its parts laid over each other."""
+    parts = F.transform(F.sequence(F.lit(1), F.size(bits), F.lit(width)), lambda at: F.slice(bits, at, width))
+    return F.aggregate(parts, F.array_repeat(F.lit(0).cast("long"), width),
+                       lambda total, part: F.zip_with(total, part, lambda x, y: x.bitwiseXOR(y)))
+
+
+def _halved(bits: Column, width: Column) -> Column:
+    """A bitmap as it would be at ``width`` words, which is its own width or half of it."""
+    return F.when(F.size(bits) > width, F.zip_with(
+        F.slice(bits, F.lit(1), width), F.slice(bits, width + 1, width), lambda x, y: x.bitwiseXOR(y))).otherwise(bits)
+
+
 def _other_pairs(meetings: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs of members in different components, but for those that short bitmaps rule out."""
+    """All pairs of members in different components, but for those that narrow bitmaps rule out."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for members in batch["members"]:
                 size, node, root = (members.values.field(c).to_numpy() for c in ("size", "node", "root"))
-                short = members.values.field("bits").is_valid().to_numpy(zero_copy_only=False)
-                bits = np.zeros((len(node), BITS // 64), np.uint64)
-                bits[short] = members.values.field("bits").flatten().to_numpy().view(np.uint64).reshape(-1, BITS // 64)
+                bits = members.values.field("bits").flatten().to_numpy().view(np.uint64).reshape(-1, BITS // 64)
                 names, at, counts = np.unique(root, return_inverse=True, return_counts=True)
                 outside = at != counts.argmax()
                 for i in np.flatnonzero(outside):
                     j = (at != at[i]) & (~outside | (np.arange(len(at)) > i))
                     j &= 100 * np.minimum(size, size[i]) >= PERCENT * np.maximum(size, size[i])
                     j = np.flatnonzero(j)
-                    apart = np.where(short[j] & short[i], np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64), 0)
                     total = size[j] + size[i]
-                    shared = (total - apart) // 2
+                    shared = (total - np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64)) // 2
                     j = j[100 * shared >= PERCENT * (total - shared)]
                     found.append(np.stack([np.minimum(node[j], node[i]), np.maximum(node[j], node[i])], axis=1))
             if found:
                 a, b = np.unique(np.concatenate(found), axis=0).T
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    known = nodes.select("node", F.when(F.size("bits") == BITS // 64, F.col("bits")).alias("bits")).join(roots, "node", "left")
+    known = nodes.select("node", _narrowed(F.col("bits"), BITS // 64).alias("bits")).join(roots, "node", "left")
     single = meetings.select("id", F.explode("members").alias("m")).select("id", "m.*").join(known, "node")
     groups = single.withColumn("root", F.coalesce("root", "node")).groupBy("id").agg(
         F.collect_list(F.struct("size", "node", "root", "bits")).alias("members"), F.min("root").alias("x"), F.max("root").alias("y"))
     return groups.filter("x < y").select("members").mapInArrow(pair, "a long, b long").distinct()
 
 
-def _narrowed(bits: Column, width: Column) -> Column:
-    """A bitmap as it would be at ``width`` words, which is its own width or half of it."""
-    return F.when(F.size(bits) > width, F.zip_with(
-        F.slice(bits, F.lit(1), width), F.slice(bits, width + 1, width), lambda x, y: x.bitwiseOR(y))).otherwise(bits)
-
-
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs that are similar enough: first by their bitmaps, then by their sets."""
     for end in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(end), F.struct("first", "size", "bits").alias(f"{end}_")), end)
     width = F.least(F.size("a_.bits"), F.size("b_.bits"))
-    apart = F.aggregate(F.zip_with(_narrowed(F.col("a_.bits"), width), _narrowed(F.col("b_.bits"), width),
+    apart = F.aggregate(F.zip_with(_halved(F.col("a_.bits"), width), _halved(F.col("b_.bits"), width),
                                    lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     total = F.col("a_.size") + F.col("b_.size")
     shared = F.floor((total - apart) / 2)
