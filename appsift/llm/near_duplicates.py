@@ -9,9 +9,10 @@ as the sets differ in shingles, so counting bits bounds the overlap of a candida
 from above, however long the texts.  What is left is decided by intersecting the sorted sets.
 
 Equal sets are one node.  A large group of near copies is first linked to its
-smallest member and along a chain; after that only documents that are not
-connected yet are paired, so groups do not expand into all their pairs and yet
-no link between components is lost.
+smallest member and along a chain.  Then each member proposes the most similar
+one that it is not connected with, until this links nothing more, which joins most components at
+little cost.  Only what is still apart is compared in full, so groups do not
+expand into all their pairs and yet no link between components is lost.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ PERCENT = 75
 BITS = 1024
 FREQUENCY_SLOTS = 1 << 22
 WANTED_SLOTS = 1 << 22
+#: Pairs that a task holds back to drop repeated ones.
+WAITING_PAIRS = 1_000_000
 #: Aim for so many bytes of text to a tile.
 TILE_BYTES = 16_000_000
 ENTRY = np.dtype([("shingle", "<u4"), ("size", "<u4"), ("node", "<i8")])
@@ -135,7 +138,7 @@ def _first_pairs(meetings: DataFrame) -> DataFrame:
     pairs = F.flatten(F.transform(F.slice(members, 2, F.size(members)), lambda m, i: F.array(
         F.struct(F.get(members, F.lit(0)).alias("x"), m.alias("y")), F.struct(F.get(members, i).alias("x"), m.alias("y")))))
     pairs = meetings.select(F.explode(pairs).alias("p")).filter(_possible(F.col("p.x.size"), F.col("p.y.size")))
-    return pairs.select(F.least("p.x.node", "p.y.node").alias("a"), F.greatest("p.x.node", "p.y.node").alias("b")).distinct()
+    return pairs.select(F.least("p.x.node", "p.y.node").alias("a"), F.greatest("p.x.node", "p.y.node").alias("b"))
 
 
 def _narrowed(bits: Column, width: int) -> Column:
@@ -151,11 +154,18 @@ def _halved(bits: Column, width: Column) -> Column:
         F.slice(bits, F.lit(1), width), F.slice(bits, width + 1, width), lambda x, y: x.bitwiseXOR(y))).otherwise(bits)
 
 
-def _other_pairs(meetings: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs of members in different components, but for those that narrow bitmaps rule out."""
+def _other_pairs(meetings: DataFrame, nodes: DataFrame, roots: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs of members in different components, but for those that narrow bitmaps rule out.
+
+    All of them, or with ``nearest`` only each member's pair with the most similar one by the bitmaps.
+    """
+    def distinct(found: list[np.ndarray]) -> pa.RecordBatch:
+        a, b = np.unique(np.concatenate(found), axis=0).T
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, waiting = [], 0  # the same two often meet again within a task
         for batch in batches:
-            found = []
             for members in batch["members"]:
                 size, node, root = (members.values.field(c).to_numpy() for c in ("size", "node", "root"))
                 bits = members.values.field("bits").flatten().to_numpy().view(np.uint64).reshape(-1, BITS // 64)
@@ -167,21 +177,29 @@ def _other_pairs(meetings: DataFrame, nodes: DataFrame, roots: DataFrame) -> Dat
                     j = np.flatnonzero(j)
                     total = size[j] + size[i]
                     shared = (total - np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64)) // 2
-                    j = j[100 * shared >= PERCENT * (total - shared)]
+                    close = 100 * shared >= PERCENT * (total - shared)
+                    j = j[close]
+                    if nearest and len(j):
+                        share = (shared / (total - shared))[close]
+                        j = j[np.lexsort((node[j], -share))[:1]]
                     found.append(np.stack([np.minimum(node[j], node[i]), np.maximum(node[j], node[i])], axis=1))
-            if found:
-                a, b = np.unique(np.concatenate(found), axis=0).T
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                    waiting += len(j)
+                    if waiting > WAITING_PAIRS:
+                        yield distinct(found)
+                        found, waiting = [], 0
+        if found:
+            yield distinct(found)
 
     known = nodes.select("node", _narrowed(F.col("bits"), BITS // 64).alias("bits")).join(roots, "node", "left")
     single = meetings.select("id", F.explode("members").alias("m")).select("id", "m.*").join(known, "node")
     groups = single.withColumn("root", F.coalesce("root", "node")).groupBy("id").agg(
         F.collect_list(F.struct("size", "node", "root", "bits")).alias("members"), F.min("root").alias("x"), F.max("root").alias("y"))
-    return groups.filter("x < y").select("members").mapInArrow(pair, "a long, b long").distinct()
+    return groups.filter("x < y").select("members").mapInArrow(pair, "a long, b long")
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs that are similar enough: first by their bitmaps, then by their sets."""
+    pairs = pairs.distinct()
     for end in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(end), F.struct("first", "size", "bits").alias(f"{end}_")), end)
     width = F.least(F.size("a_.bits"), F.size("b_.bits"))
@@ -233,8 +251,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return profiles.select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     meetings = _meetings(docs, 6 * total // TILE_BYTES + 1)
     links = _links(_first_pairs(meetings), nodes, docs)
-    links = links.unionByName(_links(_other_pairs(meetings, nodes, components(links)), nodes, docs))
-    roots = nodes.select("node", "first").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    linked = components(links)
+    for nearest in (True, False):
+        found = True
+        while found:
+            more = _links(_other_pairs(meetings, nodes, linked, nearest), nodes, docs)
+            if not more.isEmpty():
+                links = links.unionByName(more)
+                linked = components(links)
+            found = nearest and not more.isEmpty()
+    roots = nodes.select("node", "first").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = roots.groupBy("root").agg(F.min("first").alias("component_id"))
     named = roots.join(least, "root").select("node", "component_id")
     return profiles.join(named, "node", "left").select(
