@@ -10,8 +10,7 @@ from above, however long the texts.  What is left is decided by intersecting the
 
 Equal sets are one node.  A large group of near copies is first linked to its
 smallest member and along a chain.  Then each member proposes the most similar
-one that it is not connected with, until this links nothing more, which joins most components at
-little cost.  Only what is still apart is compared in full, so groups do not
+one that it is not connected with, which joins most components at little cost.  Only what is still apart is compared in full, so groups do not
 expand into all their pairs and yet no link between components is lost.
 """
 
@@ -253,13 +252,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _links(_first_pairs(meetings), nodes, docs)
     linked = components(links)
     for nearest in (True, False):
-        found = True
-        while found:
-            more = _links(_other_pairs(meetings, nodes, linked, nearest), nodes, docs)
-            if not more.isEmpty():
-                links = links.unionByName(more)
-                linked = components(links)
-            found = nearest and not more.isEmpty()
+        more = _links(_other_pairs(meetings, nodes, linked, nearest), nodes, docs)
+        if not more.isEmpty():  # goes on from the components so far
+            linked = components(more.unionByName(linked.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     roots = nodes.select("node", "first").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = roots.groupBy("root").agg(F.min("first").alias("component_id"))
     named = roots.join(least, "root").select("node", "component_id")
