@@ -106,13 +106,42 @@ def test_languages_of_held_out_texts(spark):
     assert [(got[i].lang_pred, got[i].score) for i in (120, 121)] == [("und", 0.0)] * 2
 
 
-def test_mixture_keeps_every_source_within_a_block():
-    slots = mixing.quotas({"a": 5, "b": 3, "c": 1.5, "d": 0.5}, 100)
-    order, seen = mixing.one_period(slots), Counter()
+@pytest.mark.parametrize("weights", [
+    {"a": 1, "b": 2}, {"a": 5, "b": 3, "c": 1.5, "d": 0.5}, {"a": 1 / 3, "b": 2 / 3 - 0.0005, "c": 0.0005},
+    {str(i): (i + 1) ** 0.5 for i in range(40)}])
+def test_mixture_keeps_every_source_within_a_block(weights):
+    plan = mixing.phases({s: int(60_000 * w / sum(weights.values())) + 1 for s, w in weights.items()}, weights)
+    phase = plan[0]
+    assert phase.slots > 50_000
+    order, done = phase.run(0, phase.slots)
+    total, seen = phase.total, dict.fromkeys(weights, 0)
     for now, (source, block) in enumerate(order, 1):
         assert block == seen[source]
         seen[source] += 1
-        assert all(abs(seen[s] - n * now / 100) < 1 for s, n in slots.items())
+        if now % 7 == 0 or now > phase.slots - 50:
+            assert all(abs(n * total - phase.weights[s] * now) < total for s, n in seen.items())
+    assert seen == done
+    for start in (1, 999, 20_000, 49_999):  # a stretch on its own is as in the whole run
+        assert phase.run(start, start + 500)[0] == order[start: start + 500]
+
+
+def test_mixture_schedules_every_block_once(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 50)
+    blocks = {"a": 700, "b": 90, "c": 1, "d": 333}
+    rows = mixing.schedule(spark, blocks, {"a": 1, "b": 1, "c": 0.01, "d": 2}).collect()
+    assert sorted(r.slot for r in rows) == list(range(sum(blocks.values())))
+    assert {(r.source, r.block) for r in rows} == {(s, j) for s, n in blocks.items() for j in range(n)}
+    for s in blocks:
+        own = [r.block for r in sorted(rows, key=lambda r: r.slot) if r.source == s]
+        assert own == sorted(own)
+
+
+def test_mixture_keeps_columns_whose_names_it_might_use(spark):
+    names = ["length", "base", "at", "turn", "first", "last", "quota", "block", "n", "weight", "a.b"]
+    docs = spark.createDataFrame([(i, "x", *range(len(names))) for i in range(30)], ["doc_id", "source", *names])
+    got = mixing.mixed(docs)
+    assert got.columns == [*docs.columns, "phase", "slot", "position", "target_weight"]
+    assert sorted(tuple(r)[:-4] for r in got.collect()) == sorted(tuple(r) for r in docs.collect())
 
 
 def test_mixture_places_each_document_once(spark):
