@@ -180,7 +180,11 @@ def test_scores_prefer_the_target(spark):
     assert max(got[i] for i in range(20, 40, 2)) < min(got[i] for i in range(21, 40, 2))
 
 
-def test_scores_equal_models_with_every_word_and_pair(spark, texts):
+@pytest.mark.parametrize("tile_words, frequent", [(scoring.TILE_WORDS, scoring.FREQUENT), (300, 50)])
+def test_scores_equal_models_with_every_word_and_pair(spark, texts, monkeypatch, tile_words, frequent):
+    monkeypatch.setattr(scoring, "TILE_WORDS", tile_words)
+    monkeypatch.setattr(scoring, "FREQUENT", frequent)
+
     def model(some):
         lists = [word_list(t, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+") for t in some]
         return Counter(w for ws in lists for w in ws), Counter(p for ws in lists for p in zip(ws, ws[1:]))
