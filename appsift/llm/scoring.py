@@ -9,8 +9,8 @@ The models are exact counts, however many words and word pairs there are, and no
 them whole.  Every word goes once, with the word before it, to the tile of that word, where its
 pairs are counted and scored at the same time.  The loss of a pair is a logarithm that depends on
 the pair and its second word, less one that depends on its first word alone, so each
-tile can work out its part.  Only sums for each document come back.  The pairs of very frequent words are
-dealt over all tiles; the counts of these words, limited in number, are sent along.
+tile can work out its part.  Only sums for each document come back.  Frequent words, limited in number, are known to every task with their counts:
+they travel as short numbers, and the pairs of those that would fill a tile are dealt over all tiles.
 """
 
 from __future__ import annotations
@@ -35,15 +35,18 @@ SMOOTHING = 5.0
 START = 0
 TILE_WORDS = 2_000_000
 #: Words that make up more than one in so many are frequent; there cannot be more of them than this.
-FREQUENT = 10_000
+FREQUENT = 50_000
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(numbers.astype(np.int32).tobytes())
+    """Whole numbers below 2**31: all their lowest bytes first, then the next, so that empty ones take no room."""
+    planes = np.ascontiguousarray(numbers, np.int32).view(np.uint8).reshape(-1, 4).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def _unpacked(data: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data.as_buffer()), np.int32)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data.as_buffer()), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).reshape(-1)
 
 
 def _both(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -88,6 +91,7 @@ def cross_entropy_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
     order = np.argsort(frequent_words)
     frequent_words = frequent_words[order]
     frequent_counts = np.array([(r.target, r.corpus) for r in frequent], np.int64).reshape(-1, 2)[order]
+    spread_words = frequent_words[frequent_counts.sum(axis=1) > TILE_WORDS // 4]
 
     def known(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which words are frequent, and their places among the frequent ones."""
@@ -110,24 +114,26 @@ def cross_entropy_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
                 mine = ours[part.first: part.first + len(part)]
                 # A text's place in the slice, whether it is of the target, and whether the word ends it.
                 place = row * 4 + mine[row] * 2 + last
-                tile = (np.where(known(word)[0], mix(word + before * STEP), word) % np.uint64(tiles)).astype(np.int64)
+                tile = (np.where(np.isin(word, spread_words), mix(word + before * STEP), word) % np.uint64(tiles)).astype(np.int64)
                 order = np.lexsort((word, tile))
                 tile, word, before, place = tile[order], word[order], before[order], place[order]
+                short, code = known(before)
+                code = np.where(short, code + 1, 0)
                 ends = np.searchsorted(tile, np.arange(tiles + 1))
                 rows = []
                 for t in np.flatnonzero(np.diff(ends)):
                     a, b = ends[t], ends[t + 1]
                     new = np.flatnonzero(np.append(True, word[a + 1: b] != word[a: b - 1]))
-                    rows.append((t, word[a:b][new].tobytes(), _packed(np.diff(np.append(new, b - a))), before[a:b].tobytes(), _packed(place[a:b])))
+                    rows.append((t, word[a:b][new].tobytes(), _packed(np.diff(np.append(new, b - a))),
+                                 _packed(code[a:b]), before[a:b][~short[a:b]].tobytes(), _packed(place[a:b])))
                 # The texts themselves, which get back their sums at the end.
                 ids = batch["doc_id"].slice(part.first, len(part)).filter(pa.array(~mine))
-                rows.append((number % tiles, None, _packed(np.flatnonzero(~mine)), None, _packed(n_words[~mine])))
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), (
-                    pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()), strict=True)]
+                rows.append((number % tiles, None, _packed(np.flatnonzero(~mine)), None, None, _packed(n_words[~mine])))
+                columns = [pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*rows, strict=True))]
                 own = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
                 ids = pa.concat_arrays([pa.nulls(len(rows) - 1, own.type), own])
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array([number] * len(rows), pa.int64()), ids], ["tile", "words", "sizes", "before", "places", "part", "ids"])
+                    [*columns, pa.array([number] * len(rows), pa.int64()), ids], ["tile", "words", "sizes", "codes", "before", "places", "part", "ids"])
 
     def score(table: pa.Table) -> pa.Table:
         texts = table.filter(pc.is_null(table["words"]))
@@ -137,7 +143,10 @@ def cross_entropy_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
         if len(table):
             word = np.concatenate([np.repeat(np.frombuffer(w.as_buffer(), np.uint64), _unpacked(n))
                                    for w, n in zip(table["words"], table["sizes"], strict=True)])
-            before = np.frombuffer(b"".join(b.as_buffer() for b in table["before"]), np.uint64)
+            code = np.concatenate([_unpacked(c) for c in table["codes"]])
+            before = np.empty(len(code), np.uint64)
+            before[code > 0] = frequent_words[code[code > 0] - 1]
+            before[code == 0] = np.frombuffer(b"".join(b.as_buffer() for b in table["before"]), np.uint64)
             places = [_unpacked(p) for p in table["places"]]
             ends = np.cumsum([0] + [len(p) for p in places])
             place = np.concatenate(places)
@@ -151,7 +160,7 @@ def cross_entropy_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
 
             each, at_word, own = counted(word)
             is_frequent, at = known(each)
-            own[is_frequent] = frequent_counts[at[is_frequent]]
+            own[is_frequent] = frequent_counts[at[is_frequent]]  # the other tiles' too
             _, at_pair, pairs = counted(mix(word + before * STEP))
             bits = []
             for m in range(2):
@@ -187,7 +196,7 @@ def cross_entropy_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
                          "corpus_loss": pa.array(mean[1], mask=none), "score": pa.array(mean[0] - mean[1], mask=none)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    dealt = texts.mapInArrow(deal, "tile int, words binary, sizes binary, before binary, places binary, "
+    dealt = texts.mapInArrow(deal, "tile int, words binary, sizes binary, codes binary, before binary, places binary, "
                                    f"part long, ids array<{kind}>")
     scored = dealt.groupBy("tile").applyInArrow(score, f"part long, places binary, values binary, ids array<{kind}>")
     return scored.groupBy("part").applyInArrow(
@@ -198,4 +207,5 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of ``documents`` against those labelled as of good quality."""
     docs = read_table(spark, tables_dir, "documents")
     good = read_table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id")
-    return cross_entropy_differences(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
+    # Written, as the models are built in two passes, and joining moves all texts.
+    return cross_entropy_differences(docs, written(docs.select("doc_id", "text").join(good, "doc_id", "left_semi"), "target-texts"))
