@@ -6,8 +6,9 @@ each ``p`` element.  Entities are decoded, comments dropped, and the text of
 ``script`` and ``style`` kept; a ``p`` left open is closed by the next ``p``,
 by a block element or by the end of the document, as an HTML5 parser would.
 
-Markup-free text takes a native fast path; only rows that contain ``<`` or
-``&`` are sent, in Arrow batches, to the small Python helper below.
+Text without markup, or with nothing but line breaks, paragraphs, plain inline tags and the common
+entities, takes a native path.  Only other rows are sent, in Arrow batches, to the small
+Python helper below, so that its workers hold few texts at a time.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ P_CLOSERS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul".split()
 )
 
+# Markup that needs no parser.
+_BREAK = "<br ?/?>"
+_INLINE = "</?(?:b|i|u|em|strong|small|big|span|font)>"
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": "\u00a0", "&amp;": "&"}  # the last one last
+
 _LEADING_SPACE = " \t\n\r\f"
 
 # Ship this module's code with the UDF, so Python workers need no install of
@@ -100,9 +106,17 @@ def _html_text_udf(html: pd.Series) -> pd.Series:
 def html_to_text(html: Column) -> Column:
     """Column expression: plain text of an HTML column.
 
-    Text with no markup and no entities only loses its leading white space,
-    natively; the rest goes through the Arrow-batched helper.
+    Text with simple markup at most is handled natively; the rest goes
+    through the Arrow-batched helper.
     """
-    needs_parser = html.contains("<") | html.contains("&")
-    plain = F.regexp_replace(html, r"^[ \t\n\r\f]+", "")
+    unusual = F.regexp_replace(html, "|".join([_BREAK, "</?p>", _INLINE, *_ENTITIES]), "")
+    # White space before the first text or start tag does not count.
+    plain = F.regexp_replace(html, rf"^(?:[ \t\n\r\f]|{_INLINE.replace('?', '', 1)})++", "")
+    needs_parser = unusual.contains("<") | unusual.contains("&") | plain.startswith("</p>")
+    plain = F.regexp_replace(F.regexp_replace(plain, _BREAK, "\n"), _INLINE, "")
+    # A paragraph left open ends where the next one starts, or with the text.
+    plain = F.regexp_replace(plain, r"<p>([^<]*+)(?=<p>|\z)", "$1\n")
+    plain = F.replace(F.replace(plain, F.lit("</p>"), F.lit("\n")), F.lit("<p>"), F.lit(""))
+    for entity, character in _ENTITIES.items():
+        plain = F.replace(plain, F.lit(entity), F.lit(character))
     return F.when(needs_parser, _html_text_udf(F.when(needs_parser, html))).otherwise(plain)
