@@ -206,6 +206,7 @@ def cross_entropy_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of ``documents`` against those labelled as of good quality."""
     docs = read_table(spark, tables_dir, "documents")
-    good = read_table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id")
-    # Written, as the models are built in two passes, and joining moves all texts.
+    # Written, so that its size is known before the join: the few bytes of the identifiers travel to the texts, not the texts to them.
+    good = written(read_table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id").distinct(), "target-ids")
+    # Written, as the models are built in two passes.
     return cross_entropy_differences(docs, written(docs.select("doc_id", "text").join(good, "doc_id", "left_semi"), "target-texts"))

@@ -308,3 +308,26 @@ def test_pipeline_decides_on_rows_not_identifiers(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     got = Counter((r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
     assert got == Counter({(5 if i == 12 else ids[i], text): 1 for i, text in enumerate(clean)})
+
+
+def test_target_texts_stay_where_they_are(spark, tmp_path, monkeypatch):
+    from appsift.llm import scoring
+
+    spark.range(3000).selectExpr("id AS doc_id", "concat('some words ', id) AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(3000).selectExpr("id AS doc_id", "int(id % 100 = 0) AS quality", "sha2(string(id), 512) AS note").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    plans = {}
+
+    def written(df, job):
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return kept(df, job)
+
+    kept = scoring.written
+    monkeypatch.setattr(scoring, "written", written)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        assert scoring.document_scores(spark, str(tmp_path)).count() == 3000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans["target-texts"] and "SortMergeJoin" not in plans["target-texts"]
