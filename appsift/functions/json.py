@@ -14,6 +14,7 @@ required field, when it is missing).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -25,6 +26,15 @@ END_MARKER = "end of the parsed value"
 EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often ``use`` mentions it.
+
+    Spark works out repeated parts of an expression once only where they are needed in
+    any case, so not under a condition and not within a function over arrays.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def parse_strict(text: Column) -> Column:
     """Parse ``text`` as exactly one JSON value, or NULL.
 
@@ -33,9 +43,8 @@ def parse_strict(text: Column) -> Column:
     trailing text then breaks the array or takes the marker's place.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    ended = F.try_variant_get(F.get(items, 1), "$", "string") == END_MARKER
-    return F.when((F.size(items) == 2) & ended, F.get(items, 0))
+    return once(F.try_variant_get(wrapped, "$", "array<variant>"), lambda items: F.when(
+        (F.size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "string") == END_MARKER), F.get(items, 0)))
 
 
 def json_path(path: str) -> str:

@@ -322,7 +322,7 @@ def similar_items(v: Column) -> tuple[Column, Column]:
     items = F.when(J.is_missing(raw), _empty_variant_array()).otherwise(J.as_array(raw))
 
     def item(x: Column) -> Column:
-        t = typed_fields(x, SIMILAR_FIELDS)
+        t = {name: _GETTERS[kind](x[name], "", required) for name, _, kind, required in SIMILAR_FIELDS}
         ok = F.lit(True)
         for f in t.values():
             ok = ok & f.ok
@@ -333,11 +333,12 @@ def similar_items(v: Column) -> tuple[Column, Column]:
             t["currency"].value.alias("currency"), ok.alias("ok"),
         )
 
-    parsed = F.transform(items, item)
-    ok = items.isNotNull() & F.forall(parsed, lambda s: s["ok"])
-    clean = F.transform(parsed, lambda s: F.struct(*[s[k].alias(k) for k in
-                                                     ("app_id", "title", "developer", "score", "score_text", "price", "currency")]))
-    return clean, F.coalesce(ok, F.lit(False))
+    columns = ("app_id", "title", "developer", "score", "score_text", "price", "currency")
+    found = F.transform(items, lambda x: F.struct(*[J.at(x, path).alias(name) for name, path, *_ in SIMILAR_FIELDS]))
+    both = J.once(F.transform(found, item), lambda parsed: F.struct(
+        F.transform(parsed, lambda s: F.struct(*[s[k].alias(k) for k in columns])).alias("items"),
+        F.coalesce(parsed.isNotNull() & F.forall(parsed, lambda s: s["ok"]), F.lit(False)).alias("ok")))
+    return both["items"], both["ok"]
 
 
 def play_similar(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -387,29 +388,31 @@ def _data_type(d: Column) -> Column:
 
 
 def _category(c: Column) -> Column:
-    a = J.as_array(c)
-    head = J.as_array(F.get(a, 0))
-    name, name_ok = _str_or_blank(F.get(head, 1))
-    raw_types = F.get(a, 4)
-    types = F.when(F.is_variant_null(raw_types), _empty_variant_array()).otherwise(J.as_array(raw_types))
-    parsed = F.transform(types, _data_type)
-    ok = F.coalesce(
-        (F.size(a) == 5) & (F.size(head) == 3) & name_ok & types.isNotNull() & F.forall(parsed, lambda t: t["ok"]),
-        F.lit(False),
-    )
-    data_types = F.transform(parsed, lambda t: F.struct(t["data_type"].alias("data_type"), t["optional"].alias("optional"),
-                                                         t["purposes"].alias("purposes")))
-    return F.struct(name.alias("category"), data_types.alias("data_types"), ok.alias("ok"))
+    def category(a: Column, head: Column, parsed: Column) -> Column:
+        name, name_ok = _str_or_blank(F.get(head, 1))
+        ok = F.coalesce(
+            (F.size(a) == 5) & (F.size(head) == 3) & name_ok & parsed.isNotNull() & F.forall(parsed, lambda t: t["ok"]),
+            F.lit(False),
+        )
+        data_types = F.transform(parsed, lambda t: F.struct(t["data_type"].alias("data_type"), t["optional"].alias("optional"),
+                                                             t["purposes"].alias("purposes")))
+        return F.struct(name.alias("category"), data_types.alias("data_types"), ok.alias("ok"))
+
+    def data_types(raw: Column) -> Column:
+        types = F.when(F.is_variant_null(raw), _empty_variant_array()).otherwise(J.as_array(raw))
+        return F.transform(types, _data_type)
+
+    return J.once(J.as_array(c), lambda a: J.once(J.as_array(F.get(a, 0)), lambda head: J.once(
+        data_types(F.get(a, 4)), lambda parsed: category(a, head, parsed))))
 
 
 def _section(root: Column, path: str) -> tuple[Column, Column]:
     raw = J.at(root, path)
     cats = F.when(J.is_missing(raw), _empty_variant_array()).otherwise(J.as_array(raw))
-    parsed = F.transform(cats, _category)
-    ok = F.coalesce(cats.isNotNull() & F.forall(parsed, lambda c: c["ok"]), F.lit(False))
-    value = F.when(raw.isNotNull(), F.transform(parsed, lambda c: F.struct(c["category"].alias("category"),
-                                                                           c["data_types"].alias("data_types"))))
-    return value, ok
+    both = J.once(F.transform(cats, _category), lambda parsed: F.struct(
+        F.transform(parsed, lambda c: F.struct(c["category"].alias("category"), c["data_types"].alias("data_types"))).alias("value"),
+        F.coalesce(parsed.isNotNull() & F.forall(parsed, lambda c: c["ok"]), F.lit(False)).alias("ok")))
+    return F.when(raw.isNotNull(), both["value"]), both["ok"]
 
 
 def data_safety_sections(v: Column) -> dict[str, Column]:

@@ -102,8 +102,7 @@ def parsed_entries(body_v: Column) -> Column:
     ``bad`` marks an entry whose slot is no number or whose payload is neither
     null nor JSON in a string; one such entry makes its whole response unusable.
     """
-    def entry(e: Column, i: Column) -> Column:
-        items = J.as_array(e)
+    def entry(items: Column, i: Column) -> Column:
         keep = F.coalesce(
             (F.size(items) == 7) & J.is_string(F.get(items, 0)) & (F.try_variant_get(F.get(items, 0), "$", "string") == F.lit("wrb.fr")),
             F.lit(False),
@@ -111,16 +110,21 @@ def parsed_entries(body_v: Column) -> Column:
         raw_payload = F.get(items, 2)
         payload = F.when(F.is_variant_null(raw_payload), F.lit("")).otherwise(
             F.when(J.is_string(raw_payload), F.try_variant_get(raw_payload, "$", "string")))
-        payload_v = F.when(payload != "", J.parse_strict(payload))
-        slot = _slot_value(F.get(items, 6))
-        bad = slot.isNull() | payload.isNull() | ((payload != "") & payload_v.isNull())
         rpc_id = F.when(J.is_string(F.get(items, 1)), F.try_variant_get(F.get(items, 1), "$", "string"))
-        return F.struct(
-            i.alias("pos"), keep.alias("keep"), rpc_id.alias("rpc_id"), slot.alias("slot"),
-            payload.alias("payload"), payload_v.alias("payload_v"), bad.alias("bad"),
-        )
+        return F.struct(i.alias("pos"), keep.alias("keep"), rpc_id.alias("rpc_id"), _slot_value(F.get(items, 6)).alias("slot"),
+                        payload.alias("payload"))
+
+    def parsed(e: Column) -> Column:
+        known = [e[c].alias(c) for c in ("pos", "keep", "rpc_id", "slot", "payload")]
+        return F.struct(*known, F.when(e["payload"] != "", J.parse_strict(e["payload"])).alias("payload_v"))
+
+    def checked(e: Column) -> Column:
+        bad = e["slot"].isNull() | e["payload"].isNull() | ((e["payload"] != "") & e["payload_v"].isNull())
+        return F.struct(*[e[c].alias(c) for c in ("pos", "keep", "rpc_id", "slot", "payload", "payload_v")], bad.alias("bad"))
 
-    return F.filter(F.transform(J.as_array(body_v), entry), lambda s: s["keep"])
+    # One step after the other, so that each works out its part once.
+    entries = F.filter(F.transform(F.transform(J.as_array(body_v), J.as_array), entry), lambda e: e["keep"])
+    return F.transform(F.transform(entries, parsed), checked)
 
 
 def envelope_rows(play_responses: DataFrame, keep_empty: bool = False) -> DataFrame:

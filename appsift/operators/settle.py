@@ -30,18 +30,29 @@ def _failure(entry: Column, status: Column | str, source: Column | str, message:
         (F.lit(None).cast("string") if message is None else message).alias("message"))
 
 
-def _entry_failure(entry: Column, slot: int, detail_errors: Column | None = None) -> Column:
+def _content(v: Column, slot: int) -> Column:
+    """All that a record takes from the payload of a known slot, and whether it can be read."""
+    if slot == SLOT_DETAILS:
+        details, errors = P.details_columns(v)
+        return F.struct(*[c.alias(name) for name, c in details.items() if name != "description"], errors.alias("errors"))
+    if slot == SLOT_SIMILAR:
+        similar, ok = P.similar_items(v)
+        return F.struct(similar.alias("similar"), ok.alias("ok"))
+    safety, (practices, practices_ok) = P.data_safety_sections(v), P.security_practices(v)
+    return F.struct(*[safety[name].alias(name) for name in ("present", "collection", "sharing")],
+                    practices.alias("security_practices"), (safety["ok"] & practices_ok).alias("ok"))
+
+
+def _entry_failure(entry: Column, slot: int, content: Column) -> Column:
     """How the entry's result for a known slot fails, or NULL; also NULL for no entry."""
-    v, message = entry["payload_v"], None
     source: Column | str = SLOT_NAMES[slot]
+    message = None
     if slot == SLOT_DETAILS:
-        errors = P.details_columns(v)[1] if detail_errors is None else detail_errors
-        ok, message = F.size(errors) == 0, F.array_join(errors, "; ")
-    elif slot == SLOT_SIMILAR:
-        similar, ok = P.similar_items(v)
-        source = F.when(similar.isNull(), F.lit("similar_list")).otherwise(F.lit("similar"))
+        ok, message = F.size(content["errors"]) == 0, F.array_join(content["errors"], "; ")
     else:
-        ok = P.data_safety_sections(v)["ok"] & P.security_practices(v)[1]
+        ok = content["ok"]
+    if slot == SLOT_SIMILAR:
+        source = F.when(content["similar"].isNull(), F.lit("similar_list")).otherwise(F.lit("similar"))
     return F.when(entry["payload"] == "", _failure(entry, "not_found", SLOT_NAMES[slot])).when(
         entry["pos"].isNotNull() & ~ok, _failure(entry, "error", source, message))
 
@@ -73,22 +84,23 @@ def assembled_captures(responses: DataFrame) -> DataFrame:
         return F.try_element_at(F.filter("_all", lambda e: e["slot"] == slot), F.lit(-1))
 
     slots = found.select(*keep, "_body", "_all", *[last(slot).alias(f"_{name}") for slot, name in SLOT_NAMES.items()])
+    # Both the status and the record need what the payloads hold.
+    slots = computed_once(slots.select("*", *[
+        _content(F.col(f"_{name}.payload_v"), slot).alias(f"_{name}_content") for slot, name in SLOT_NAMES.items()]))
 
     # The last result of a slot counts, but any earlier failure decides the status. Repeated and
     # unknown slots are rare, so only they are checked one by one.
     def other_failure(e: Column) -> Column:
         known = F.lit(None).cast("struct<pos:int,status:string,source:string,message:string>")
         for slot in SLOT_NAMES:
-            known = F.when(e["slot"] == slot, _entry_failure(e, slot)).otherwise(known)
+            known = F.when(e["slot"] == slot, _entry_failure(e, slot, _content(e["payload_v"], slot))).otherwise(known)
         return F.when(~e["slot"].isin(*SLOT_NAMES), _failure(e, "invalid", "slot")).otherwise(known)
 
-    details, detail_errors = P.details_columns(F.col("_details.payload_v"))
     others = F.filter("_all", lambda e: ~F.coalesce(
         e["pos"].isin(*[F.col(f"_{name}.pos") for name in SLOT_NAMES.values()]), F.lit(False)))
     failures = F.array_compact(F.concat(
-        F.transform(others, other_failure), F.array(
-            _entry_failure(F.col("_details"), SLOT_DETAILS, detail_errors), _entry_failure(F.col("_similar"), SLOT_SIMILAR),
-            _entry_failure(F.col("_data_safety"), SLOT_DATA_SAFETY))))
+        F.transform(others, other_failure),
+        F.array(*[_entry_failure(F.col(f"_{name}"), slot, F.col(f"_{name}_content")) for slot, name in SLOT_NAMES.items()])))
     unusable = (F.size("_all") == 0) | F.exists("_all", lambda e: e["bad"])
     first_failure = F.when(F.col("_body") != "ok", F.struct(
         F.lit(0).alias("pos"), F.col("_body").alias("status"), F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("message"))
@@ -99,16 +111,13 @@ def assembled_captures(responses: DataFrame) -> DataFrame:
     complete = F.col("_details").isNotNull() & F.col("_similar").isNotNull()
     status = F.coalesce(F.col("_fail.status"), F.when(complete, F.lit("scraped")).otherwise(F.lit("invalid")))
 
-    safety_v = F.col("_data_safety.payload_v")
-    safety = P.data_safety_sections(safety_v)
+    details, safety = F.col("_details_content"), F.col("_data_safety_content")
     # Descriptions are stored as text.
-    details["description"] = html_to_text(F.when(F.col("status") == "scraped", details["description_html"]))
+    description = html_to_text(F.when(F.col("status") == "scraped", details["description_html"]))
     record = F.struct(
-        "app_id", "country", "language", *[details[c].alias(c) for c in P.DETAIL_COLUMNS],
-        P.similar_items(F.col("_similar.payload_v"))[0].alias("similar"),
-        F.when(safety["present"], F.struct(
-            safety["collection"].alias("collection"), safety["sharing"].alias("sharing"),
-            P.security_practices(safety_v)[0].alias("security_practices"))).alias("data_safety"))
+        "app_id", "country", "language", *[(description if c == "description" else details[c]).alias(c) for c in P.DETAIL_COLUMNS],
+        F.col("_similar_content.similar").alias("similar"),
+        F.when(safety["present"], F.struct(*[safety[c].alias(c) for c in ("collection", "sharing", "security_practices")])).alias("data_safety"))
     return checked.withColumn("status", status).select(
         *keep, "status", F.col("_fail.source").alias("error_source"), F.col("_fail.message").alias("error"),
         F.when(F.col("status") == "scraped", record).alias("record"))

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
+from appsift.functions import json as J
 from appsift.operators import play as P
 from appsift.operators import responses as R
 
@@ -215,3 +218,10 @@ def test_play_round_earliest_settlement_wins(spark):
     tombs = spark.createDataFrame([], "app_id string, scraped_when bigint")
     got = {r.app_id: (r.outcome, r.response_id) for r in play_round(resp, docs, tombs, country_prices(resp)).collect()}
     assert got == {"com.example.a": ("not_found", 3), "com.example.b": ("scraped", 4)}
+
+
+def test_each_json_text_is_parsed_once(spark):
+    """However many parts of a response's entries depend on it: the body once, and the payload of each entry once."""
+    bodies = spark.createDataFrame([], "body string").select(R.parsed_entries(R.play_body_value(F.col("body"))).alias("entries"))
+    plan = bodies._jdf.queryExecution().analyzed().toString()
+    assert plan.count(J.END_MARKER + '"]') == 2
